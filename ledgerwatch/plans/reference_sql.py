@@ -341,3 +341,51 @@ BY_QUERY = {
     "lake_ingest_lag": LAKE_INGEST_LAG_SQL,
     "normalize_events": NORMALIZED_EVENTS_SQL,
 }
+
+# Streaming jobs: once the whole topic is read, each equals a batch answer.
+
+LANDED_TRANSACTIONS_SQL = CLASSIFIED_MESSAGES_CTE + """
+SELECT transaction_id, account_id, amount, currency, merchant_category, "timestamp" FROM accepted
+"""
+
+BRONZE_MESSAGES_SQL = """
+SELECT "partition", "offset", "key", "value", timezone('UTC', "timestamp") AS arrival,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS arrival_date
+FROM tx_messages
+"""
+
+TOPIC_LAKE_ROWS_SQL = CLASSIFIED_MESSAGES_CTE + """
+SELECT transaction_id, account_id, amount, currency, merchant_category, event_time AS "timestamp",
+       CAST(year(arrival) AS INTEGER) AS "year", CAST(month(arrival) AS INTEGER) AS "month",
+       CAST(day(arrival) AS INTEGER) AS "day", CAST(hour(arrival) AS INTEGER) AS "hour"
+FROM accepted
+"""
+
+TOPIC_PARTITION_COUNTS_SQL = """
+SELECT "partition", count(*) AS message_count, min("offset") AS min_offset, max("offset") AS max_offset,
+       timezone('UTC', min("timestamp")) AS first_arrival, timezone('UTC', max("timestamp")) AS last_arrival
+FROM tx_messages GROUP BY "partition"
+"""
+
+ACCOUNT_EXPOSURE_SQL = _with_totals() + """
+SELECT account_id, count(*) AS alert_count, CAST(sum(total_amount) AS DECIMAL(22,2)) AS at_risk_volume,
+       CAST(sum(transaction_count) AS BIGINT) AS total_transactions, max(detected_at) AS last_detected
+FROM alerts GROUP BY account_id
+"""
+
+FANOUT_COUNTS_SQL = _with_totals() + """
+SELECT 'alerts' AS branch, (SELECT count(*) FROM tx_messages) AS input_rows, (SELECT count(*) FROM alerts) AS output_rows
+UNION ALL
+SELECT 'landing', (SELECT count(*) FROM tx_messages), (SELECT count(*) FROM accepted)
+"""
+
+BY_QUERY.update({
+    "fraud_detector_job": ARRIVAL_ALERTS_SQL,
+    "landing_zone_sink_job": LANDED_TRANSACTIONS_SQL,
+    "stream_alerts_event_time": EVENT_TIME_ALERTS_SQL,
+    "topic_to_bronze": BRONZE_MESSAGES_SQL,
+    "topic_to_lake": TOPIC_LAKE_ROWS_SQL,
+    "read_topic": TOPIC_PARTITION_COUNTS_SQL,
+    "stream_account_exposure": ACCOUNT_EXPOSURE_SQL,
+    "stream_fanout_counts": FANOUT_COUNTS_SQL,
+})

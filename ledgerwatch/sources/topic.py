@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch import fs
 from ledgerwatch.schemas import MESSAGE
 
 DEFAULT_TOPIC = "transactions"
@@ -43,10 +44,27 @@ def read_topic(
 def stream_topic_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay Parquet files of topic messages as a stream.
 
-    ``path`` is a folder (or a single file) of messages in the broker layout.
-    Each file is read once per checkpoint, in order of modification time.
+    ``path`` is a folder of messages in the broker layout, or one such file
+    (read through its folder with a file-name filter). Each file is read
+    once per checkpoint, in order of modification time.
     """
     reader = spark.readStream.schema(MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if not fs.is_dir(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
+
+
+def replay_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """:func:`stream_topic_files`, spread over the cores when the files have few splits.
+
+    A replay of one small file would otherwise decode in a single task; a
+    large replay has a split per row group and is read as it is.
+    """
+    stream = stream_topic_files(spark, path, max_files_per_trigger)
+    cores = spark.sparkContext.defaultParallelism
+    if spark.read.schema(MESSAGE).parquet(path).rdd.getNumPartitions() < cores:
+        return stream.repartition(cores)
+    return stream
