@@ -11,6 +11,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """The fully qualified URI of ``path`` (``file:/...``, ``hdfs://...``)."""
+    fs, p = _fs(spark, path)
+    return str(fs.makeQualified(p).toString())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
@@ -46,6 +52,13 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [str(s.getPath().getName()) for s in fs.listStatus(p)]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small control file (a pointer or a marker), replacing it."""
     fs, p = _fs(spark, path)

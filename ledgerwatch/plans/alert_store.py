@@ -72,3 +72,23 @@ def headline_totals(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -
 def alert_counts(spark: SparkSession, root: str) -> DataFrame:
     """All-time alerts per account."""
     return rp.alert_counts(stored_alerts(spark, root))
+
+
+def alert_store_export(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the alert table into a Parquet table partitioned by detection date; return it read back."""
+    from ledgerwatch.session import work_dir
+    from ledgerwatch.sinks.export import export_alerts, read_export
+
+    target = f"{work_dir(spark, 'alert-export')}/alerts"
+    export_alerts(stored_alerts(spark, root), target)
+    return read_export(spark, target).select(
+        "id", "account_id", "total_amount", "transaction_count", "window_start", "window_end",
+        "detected_at", "detected_date",
+    )
+
+
+def alert_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Stored alerts against alerts recomputed from the topic: every missing, extra or changed one."""
+    from ledgerwatch.plans.topic import fraud_alerts
+
+    return al.reconcile(stored_alerts(spark, root), fraud_alerts(spark, root))

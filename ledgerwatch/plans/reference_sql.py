@@ -389,3 +389,82 @@ BY_QUERY.update({
     "stream_account_exposure": ACCOUNT_EXPOSURE_SQL,
     "stream_fanout_counts": FANOUT_COUNTS_SQL,
 })
+
+# Landing snapshot (listing and lines) queries.
+
+_TOP_LEVEL_JSONL = ("path LIKE 'landing-zone/%' AND NOT contains(substr(path, 14), '/') "
+                    "AND ends_with(path, '.jsonl')")
+_SETTLED = f"{_TOP_LEVEL_JSONL} AND timezone('UTC', modified_at) <= TIMESTAMP '2026-03-08 23:59:50'"
+
+_CLASSIFIED_LINES = r"""
+, classified_lines AS (
+    SELECT path, t, t = '' AS blank,
+           t <> '' AND NOT (CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END) AS bad
+    FROM (SELECT l.path, regexp_replace(l.line, '\r$', '') AS t FROM landing_lines l JOIN files f USING (path))
+)
+"""
+
+SETTLED_LANDING_FILES_SQL = f"""
+SELECT path, size_bytes, timezone('UTC', modified_at) AS modified_at, size_bytes = 0 AS empty
+FROM landing_files WHERE {_SETTLED}
+"""
+
+LANDING_INVENTORY_SQL = r"""
+WITH files AS (SELECT * FROM landing_files)
+""" + _CLASSIFIED_LINES + f"""
+SELECT f.path, f.size_bytes, timezone('UTC', f.modified_at) AS modified_at,
+       CAST(coalesce(c.lines, 0) AS BIGINT) AS lines, CAST(coalesce(c.blank_lines, 0) AS BIGINT) AS blank_lines,
+       CAST(coalesce(c.bad_lines, 0) AS BIGINT) AS bad_lines,
+       coalesce(({_SETTLED.replace('path', 'f.path').replace('modified_at', 'f.modified_at')}), false) AS eligible
+FROM landing_files f LEFT JOIN (
+    SELECT path, count(*) AS lines, count(*) FILTER (WHERE blank) AS blank_lines,
+           count(*) FILTER (WHERE bad) AS bad_lines
+    FROM classified_lines GROUP BY path) c USING (path)
+"""
+
+BAD_LANDING_FILES_SQL = f"""
+WITH files AS (SELECT * FROM landing_files WHERE {_SETTLED} AND size_bytes > 0)
+""" + _CLASSIFIED_LINES + """
+SELECT path, count(*) AS lines, count(*) FILTER (WHERE bad) AS bad_lines
+FROM classified_lines GROUP BY path HAVING count(*) FILTER (WHERE bad) > 0
+"""
+
+ROWS_READ_PER_FILE_SQL = f"""
+WITH files AS (SELECT * FROM landing_files WHERE {_SETTLED})
+""" + _CLASSIFIED_LINES + """
+SELECT path, count(*) FILTER (WHERE NOT blank) AS "rows"
+FROM classified_lines GROUP BY path
+HAVING count(*) FILTER (WHERE bad) = 0 AND count(*) FILTER (WHERE NOT blank) > 0
+"""
+
+ALERT_EXPORT_SQL = """
+SELECT id, account_id, total_amount, transaction_count, timezone('UTC', window_start) AS window_start,
+       timezone('UTC', window_end) AS window_end, timezone('UTC', detected_at) AS detected_at,
+       CAST(timezone('UTC', detected_at) AS DATE) AS detected_date
+FROM alert_rows
+"""
+
+ALERT_RECONCILIATION_SQL = _with_totals() + """
+, s AS (
+    SELECT account_id, timezone('UTC', window_start) AS window_start, arg_min(id, id) AS stored_id,
+           arg_min(total_amount, id) AS stored_total, arg_min(transaction_count, id) AS stored_count
+    FROM alert_rows GROUP BY account_id, timezone('UTC', window_start)
+)
+SELECT coalesce(s.account_id, c.account_id) AS account_id, coalesce(s.window_start, c.window_start) AS window_start,
+       CASE WHEN s.stored_id IS NULL THEN 'missing' WHEN c.account_id IS NULL THEN 'extra' ELSE 'changed' END AS status,
+       s.stored_id, CAST(s.stored_total AS DECIMAL(12,2)) AS stored_total,
+       CAST(c.total_amount AS DECIMAL(12,2)) AS computed_total,
+       CAST(s.stored_count AS INTEGER) AS stored_count, CAST(c.transaction_count AS INTEGER) AS computed_count
+FROM s FULL OUTER JOIN alerts c ON s.account_id = c.account_id AND s.window_start = c.window_start
+WHERE s.stored_id IS NULL OR c.account_id IS NULL
+   OR s.stored_total <> c.total_amount OR s.stored_count <> c.transaction_count
+"""
+
+BY_QUERY.update({
+    "settled_landing_files": SETTLED_LANDING_FILES_SQL,
+    "landing_inventory": LANDING_INVENTORY_SQL,
+    "bad_landing_files": BAD_LANDING_FILES_SQL,
+    "rows_read_per_file": ROWS_READ_PER_FILE_SQL,
+    "alert_store_export": ALERT_EXPORT_SQL,
+    "alert_reconciliation": ALERT_RECONCILIATION_SQL,
+})

@@ -19,27 +19,50 @@ import time
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerwatch import fs
-from ledgerwatch.operators.alerts import unseen_alerts, with_new_ids
+from ledgerwatch.operators.alerts import merge_alerts, unseen_alerts, with_new_ids
 from ledgerwatch.schemas import ALERT_COLUMNS, STORED_ALERT, STORED_ALERT_COLUMNS
 
 DEFAULT_RETRIES = 3
 
 
 class AlertStore:
-    """Alerts stored as Parquet under ``path``."""
+    """Alerts stored as Parquet under ``root``, in numbered versions.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``<root>/v<N>/`` holds the rows of version N; a pointer file
+    ``<root>/_version=<N>`` is created once that folder is complete, and
+    readers take the highest pointer. Appends add files to the current
+    version; a merge writes a whole new version and then adds its pointer,
+    so readers switch from the old table to the new one in one step.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.root = root.rstrip("/")
+
+    def version(self) -> int:
+        names = fs.list_names(self.spark, self.root)
+        found = [int(n.split("=", 1)[1]) for n in names if n.startswith("_version=")]
+        return max(found) if found else 0
+
+    @property
+    def path(self) -> str:
+        """Folder of the current version's files."""
+        return f"{self.root}/v{self.version():010d}"
 
     def read(self) -> DataFrame:
-        if not fs.exists(self.spark, self.path):
+        path = self.path
+        if not fs.exists(self.spark, path):
             return self.spark.createDataFrame([], STORED_ALERT)
-        return self.spark.read.schema(STORED_ALERT).parquet(self.path)
+        return self.spark.read.schema(STORED_ALERT).parquet(path)
+
+    def _publish(self, version: int) -> None:
+        fs.write_text(self.spark, f"{self.root}/_version={version}", "")
 
     def seed(self, rows: DataFrame) -> None:
         """Start the store with existing stored rows, ids and repeats kept."""
-        rows.select(*STORED_ALERT_COLUMNS).write.mode("overwrite").parquet(self.path)
+        version = self.version() + 1
+        rows.select(*STORED_ALERT_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/v{version:010d}")
+        self._publish(version)
 
     def append(self, alerts: DataFrame, retries: int = DEFAULT_RETRIES) -> int:
         """Store the alerts whose account and window are not stored yet; returns rows added."""
@@ -59,6 +82,13 @@ class AlertStore:
                 time.sleep(min(2 ** attempt, 30))
         return 0
 
+    def merge(self, computed: DataFrame) -> None:
+        """Upsert computed alerts (see :func:`ledgerwatch.operators.alerts.merge_alerts`) as a new version."""
+        version = self.version() + 1
+        merged = merge_alerts(self.read(), computed.select(*ALERT_COLUMNS))
+        merged.write.mode("overwrite").parquet(f"{self.root}/v{version:010d}")
+        self._publish(version)
+
     def sink(self, retries: int = DEFAULT_RETRIES):
         """A ``foreachBatch`` function appending each micro-batch of alerts."""
 
