@@ -59,6 +59,24 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(p)]
 
 
+def list_files(spark: SparkSession, path: str, pattern: str = "*") -> list[tuple[str, int, int]]:
+    """(qualified path, bytes, modification epoch millis) of every file under ``path`` whose name matches."""
+    import fnmatch
+
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    out = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        name = str(st.getPath().getName())
+        if name.startswith((".", "_")) or not fnmatch.fnmatchcase(name, pattern):
+            continue
+        out.append((str(st.getPath().toString()), int(st.getLen()), int(st.getModificationTime())))
+    return out
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small control file (a pointer or a marker), replacing it."""
     fs, p = _fs(spark, path)

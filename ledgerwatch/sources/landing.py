@@ -24,16 +24,15 @@ def scan_landing(spark: SparkSession, folder: str, pattern: str = "*.jsonl") ->
     if not fs.exists(spark, folder):
         empty_listing = spark.createDataFrame([], "path string, size_bytes bigint, modified_at timestamp")
         return empty_listing, spark.createDataFrame([], "path string, line string")
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select(
-            _relative(F.col("path"), parent).alias("path"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-        )
+    # File metadata comes from the file system listing: a scan would skip
+    # empty files, and reading contents is not needed to list them.
+    files = fs.list_files(spark, folder, pattern)
+    listing = spark.createDataFrame(
+        [(p, size, millis) for p, size, millis in files], "path string, size_bytes bigint, millis bigint"
+    ).select(
+        _relative(F.col("path"), parent).alias("path"),
+        "size_bytes",
+        F.timestamp_millis("millis").alias("modified_at"),
     )
     lines = (
         spark.read.option("lineSep", "\n")
