@@ -106,15 +106,16 @@ def first_copies(stored: DataFrame, key: tuple[str, ...] = ALERT_KEY) -> DataFra
 def unseen_alerts(computed: DataFrame, stored: DataFrame) -> DataFrame:
     """Computed alerts whose account and window the store does not hold yet.
 
-    The anti join reads only the store's key columns, restricted to the
-    computed alerts' window range so that Parquet statistics skip old files.
+    The anti join reads only the store's key columns, restricted by literal
+    bounds to the computed alerts' window range, so Parquet statistics (or a
+    JDBC ``WHERE``) skip everything older.
     """
-    bounds = computed.agg(F.min("window_start").alias("lo"), F.max("window_end").alias("hi"))
-    keys = (
-        stored.select(*ALERT_KEY)
-        .join(F.broadcast(bounds), (F.col("window_start") >= F.col("lo")) & (F.col("window_end") <= F.col("hi")))
-        .select(*ALERT_KEY)
-    )
+    lo, hi = computed.agg(F.min("window_start"), F.max("window_end")).first()
+    if lo is None:
+        return computed.where(F.lit(False))
+    keys = stored.where(
+        (F.col("window_start") >= F.lit(lo)) & (F.col("window_end") <= F.lit(hi))
+    ).select(*ALERT_KEY)
     return computed.join(keys, list(ALERT_KEY), "left_anti")
 
 

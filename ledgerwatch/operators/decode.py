@@ -96,10 +96,14 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         F.when(ok, _text(F.col("_v"), "merchant_category")).alias("merchant_category"),
         F.when(ok, payload_ts).alias("timestamp"),
     ).withColumn("event_time", parse_instant(F.col("timestamp")))
-    # A one-row generator: filters on the outcome stay above it instead of
-    # being pushed into the scan with the whole parse inlined into them,
-    # which would parse every payload once per reference.
-    return fields.select(F.inline(F.array(F.struct(*fields.columns))))
+    # A one-row generator over the decoded fields: filters on the outcome
+    # stay above it instead of being pushed into the scan with the whole
+    # parse inlined into them (which would parse every payload once per
+    # reference). Raw columns pass beside the generator, so columns no
+    # consumer uses are still pruned from the scan.
+    raw = [c for c in messages.columns if c != "timestamp"] + ["arrival"]
+    decoded = [c for c in fields.columns if c not in raw]
+    return fields.select(*raw, F.inline(F.array(F.struct(*decoded))))
 
 
 DECODED_COLUMNS = (

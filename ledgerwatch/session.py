@@ -58,3 +58,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return f"{root.rstrip('/')}/{name}.parquet"
+
+
+def empty_frame(spark: SparkSession, schema):
+    """An empty DataFrame of ``schema`` (a StructType or DDL text), built in the JVM."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StructType, _parse_datatype_string
+
+    if not isinstance(schema, StructType):
+        schema = _parse_datatype_string(schema)
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

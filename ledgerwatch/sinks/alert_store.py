@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ledgerwatch import fs
 from ledgerwatch.operators.alerts import merge_alerts, unseen_alerts, with_new_ids
 from ledgerwatch.schemas import ALERT_COLUMNS, STORED_ALERT, STORED_ALERT_COLUMNS
+from ledgerwatch.session import empty_frame
 
 DEFAULT_RETRIES = 3
 
@@ -52,7 +53,7 @@ class AlertStore:
     def read(self) -> DataFrame:
         path = self.path
         if not fs.exists(self.spark, path):
-            return self.spark.createDataFrame([], STORED_ALERT)
+            return empty_frame(self.spark, STORED_ALERT)
         return self.spark.read.schema(STORED_ALERT).parquet(path)
 
     def _publish(self, version: int) -> None:
@@ -97,7 +98,8 @@ class AlertStore:
             # micro-batch runs once, however many passes the append makes.
             batch = batch.persist()
             try:
-                self.append(batch, retries)
+                if batch.count():
+                    self.append(batch, retries)
             finally:
                 batch.unpersist()
 

@@ -20,6 +20,7 @@ from ledgerwatch.operators import landing as ld
 from ledgerwatch.operators.reports import instant
 from ledgerwatch.sinks.lake import write_lake
 from ledgerwatch.sources.landing import scan_landing
+from ledgerwatch.session import empty_frame
 
 LEDGER_SCHEMA = "path string, size_bytes bigint, modified_at timestamp, rows bigint, ingested_at timestamp"
 
@@ -35,7 +36,7 @@ class SyncReport:
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     if not fs.exists(spark, path):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+        return empty_frame(spark, LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerwatch import fs
+from ledgerwatch.session import empty_frame
 
 
 def _relative(path_col, base: str):
@@ -22,8 +23,8 @@ def scan_landing(spark: SparkSession, folder: str, pattern: str = "*.jsonl") ->
     qualified = fs.qualify(spark, folder)
     parent = qualified.rstrip("/").rpartition("/")[0]
     if not fs.exists(spark, folder):
-        empty_listing = spark.createDataFrame([], "path string, size_bytes bigint, modified_at timestamp")
-        return empty_listing, spark.createDataFrame([], "path string, line string")
+        empty_listing = empty_frame(spark, "path string, size_bytes bigint, modified_at timestamp")
+        return empty_listing, empty_frame(spark, "path string, line string")
     # File metadata comes from the file system listing: a scan would skip
     # empty files, and reading contents is not needed to list them.
     files = fs.list_files(spark, folder, pattern)

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch import fs
 from ledgerwatch.schemas import MONEY_SUM, STORED_ALERT
+from ledgerwatch.session import empty_frame
 
 SUMMARY_COLUMNS = ("account_id", "alert_count", "at_risk_volume", "total_transactions", "last_detected")
 
@@ -22,7 +23,7 @@ def read_summary(spark: SparkSession, path: str) -> DataFrame:
     if pointer is None:
         schema = "account_id string, alert_count bigint, at_risk_volume decimal(22,2), " \
                  "total_transactions bigint, last_detected timestamp"
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     return spark.read.parquet(f"{path}/{pointer.strip()}")
 
 
