@@ -94,13 +94,21 @@ def window_of(col: str, size: str) -> F.Column:
     return F.window(col, size).start
 
 
-def alert_drilldown(tx: DataFrame, alerts: DataFrame, size: str = "1 minute", time_col: str = "arrival") -> DataFrame:
-    """The transactions behind every alert: an equi-join on account and window start."""
+def alert_drilldown(tx: DataFrame, threshold: float = DEFAULT_THRESHOLD, size: str = "1 minute",
+                    time_col: str = "arrival") -> DataFrame:
+    """The transactions behind every alert, one row per transaction.
+
+    The window total is a window aggregate over (account, window start) on
+    the transactions themselves, so the input is read and decoded once and
+    shuffled once, with no join back to a separately computed alert table.
+    A partition holds one account's traffic in one window.
+    """
+    w = Window.partitionBy("account_id", "window_start")
     keyed = tx.withColumn("window_start", window_of(time_col, size))
-    a = alerts.select("account_id", "window_start", "total_amount")
-    return keyed.join(a, ["account_id", "window_start"]).select(
-        "account_id", "window_start", "total_amount", "partition", "offset", "arrival",
-        "transaction_id", "amount", "currency", "merchant_category",
+    total = round_cents(F.sum(F.coalesce("amount", F.lit(0.0))).over(w))
+    return keyed.withColumn("_total", total).where(F.col("_total") > F.lit(float(threshold))).select(
+        "account_id", "window_start", to_money(F.col("_total")).alias("total_amount"), "partition", "offset",
+        "arrival", "transaction_id", "amount", "currency", "merchant_category",
     )
 
 
@@ -124,7 +132,6 @@ def mixed_currency_alerts(tx: DataFrame, threshold: float = DEFAULT_THRESHOLD, s
 
 def straddling_bursts(
     tx: DataFrame,
-    alerts: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
     span: str = "60 seconds",
     size: str = "1 minute",
@@ -133,43 +140,49 @@ def straddling_bursts(
     """Messages opening a burst over the threshold that no window alert covers.
 
     For a message ``m`` the burst is the same account's messages arriving in
-    ``[arrival(m), arrival(m) + span)``. The range window runs per account
-    and time bucket: rows of a bucket's first ``span`` are copied into the
-    previous bucket as look-ahead context, so a hot account is split into
-    one task per bucket at a cost of ``span / bucket`` extra rows.
+    ``[arrival(m), arrival(m) + span)``; it escapes when neither the window
+    holding ``m`` nor the next one raised an alert. Everything runs in one
+    shuffle, partitioned by account and time bucket: rows of a bucket's first
+    ``span`` are copied into the previous bucket as look-ahead context, so a
+    hot account is split into one task per bucket at a cost of
+    ``span / bucket`` extra rows. The window totals that decide the alerts are
+    window aggregates over the same partitions (the next window of a bucket's
+    last window is exactly its look-ahead), so the input is decoded once.
     """
     span_us = _seconds(span) * 1_000_000
+    size_us = _seconds(size) * 1_000_000
     bucket_us = _seconds(bucket) * 1_000_000
+    if span_us > size_us or bucket_us % size_us:
+        raise ValueError("span must not exceed the window size, and buckets must hold whole windows")
     t = F.unix_micros("arrival")
-    base = tx.select(
+    b = F.floor(t / F.lit(bucket_us))
+    # Each row goes to its own bucket and, when it falls in its bucket's first
+    # window, also to the previous bucket as look-ahead: one generator, so
+    # the input is read once.
+    copies = F.when(
+        t - b * F.lit(bucket_us) < F.lit(size_us),
+        F.array(F.struct(b.alias("_b"), F.lit(True).alias("_own")),
+                F.struct((b - 1).alias("_b"), F.lit(False).alias("_own"))),
+    ).otherwise(F.array(F.struct(b.alias("_b"), F.lit(True).alias("_own"))))
+    rows_in = tx.select(
         "account_id", "partition", "offset", "arrival", F.coalesce("amount", F.lit(0.0)).alias("amount"),
-        t.alias("_t"), F.floor(t / F.lit(bucket_us)).alias("_b"),
-    )
-    own = base.withColumn("_own", F.lit(True))
-    context = base.where(F.col("_t") - F.col("_b") * F.lit(bucket_us) < F.lit(span_us)).select(
-        "account_id", "partition", "offset", "arrival", "amount", "_t",
-        (F.col("_b") - 1).alias("_b"), F.lit(False).alias("_own"),
+        t.alias("_t"), F.floor(t / F.lit(size_us)).alias("_m"), F.inline(copies),
     )
-    w = Window.partitionBy("account_id", "_b").orderBy("_t").rangeBetween(0, span_us - 1)
-    bursts = (
-        own.unionByName(context)
-        .select("*", F.sum("amount").over(w).alias("_sum"), F.count(F.lit(1)).over(w).alias("burst_count"))
-        .where(F.col("_own"))
-        .withColumn("_total", round_cents(F.col("_sum")))
-        .where(F.col("_total") > F.lit(float(threshold)))
-    )
-    size_us = _seconds(size) * 1_000_000
-    here = F.timestamp_micros(F.floor(F.col("_t") / F.lit(size_us)) * F.lit(size_us))
-    keys = alerts.select("account_id", F.col("window_start").alias("_ws"))
-    escaped = (
-        bursts.withColumn("_ws", here)
-        .join(keys, ["account_id", "_ws"], "left_anti")
-        .withColumn("_ws", here + F.expr(f"INTERVAL {_seconds(size)} SECONDS"))
-        .join(keys, ["account_id", "_ws"], "left_anti")
+    part = ["account_id", "_b"]
+    burst = Window.partitionBy(*part).orderBy("_t").rangeBetween(0, span_us - 1)
+    minute = Window.partitionBy(*part, "_m")
+    alerted = round_cents(F.sum("amount").over(minute)) > F.lit(float(threshold))
+    this_or_next = Window.partitionBy(*part).orderBy("_m").rangeBetween(0, 1)
+    rows = (
+        rows_in
+        .select("*", F.sum("amount").over(burst).alias("_sum"), F.count(F.lit(1)).over(burst).alias("burst_count"),
+                alerted.cast("int").alias("_alert"))
+        .withColumn("_covered", F.max("_alert").over(this_or_next))
     )
-    return escaped.select(
+    total = round_cents(F.col("_sum"))
+    return rows.where(F.col("_own") & (total > F.lit(float(threshold))) & (F.col("_covered") == 0)).select(
         "account_id", "partition", "offset", "arrival",
-        to_money(F.col("_total")).alias("burst_total"), F.col("burst_count").cast("bigint"),
+        to_money(total).alias("burst_total"), F.col("burst_count").cast("bigint"),
     )
 
 
@@ -188,7 +201,13 @@ def late_under_watermark(tx: DataFrame, time_col: str = "event_time", delay: str
         "partition", "offset", "arrival", "account_id", F.col(time_col).alias("event_time"),
         F.floor(F.unix_micros("arrival") / F.lit(bucket_us)).alias("_b"),
     )
-    per_bucket = timed.groupBy("_b").agg(F.max("event_time").alias("_bmax"))
+    # Both the per-bucket maxima and the ordered scan read this one shuffle,
+    # which Spark reuses, so the input is decoded once. The maximum is taken
+    # over a struct of every column the scan reads, so both branches read the
+    # same columns and the two exchanges are identical.
+    timed = timed.repartition("_b")
+    latest = F.max(F.struct("event_time", "partition", "offset", "arrival", "account_id"))
+    per_bucket = timed.groupBy("_b").agg(latest.event_time.alias("_bmax"))
     earlier = per_bucket.select(
         "_b",
         F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
@@ -196,7 +215,7 @@ def late_under_watermark(tx: DataFrame, time_col: str = "event_time", delay: str
     order = Window.partitionBy("_b").orderBy("arrival", "partition", "offset").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    seen = timed.withColumn("_inside", F.max("event_time").over(order)).join(earlier, "_b")
+    seen = timed.withColumn("_inside", F.max("event_time").over(order)).join(earlier, "_b", "left")
     high = F.greatest(F.col("_before"), F.col("_inside"))
     lateness = (F.unix_micros(high) - F.unix_micros("event_time")) / F.lit(1e6)
     return seen.where(F.unix_micros("event_time") < F.unix_micros(high) - F.lit(delay_us)).select(

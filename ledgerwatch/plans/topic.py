@@ -80,8 +80,7 @@ def alert_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_transactions_drilldown(spark: SparkSession, root: str) -> DataFrame:
     """The accepted transactions behind every alert."""
-    tx = accepted_transactions(spark, root)
-    return wa.alert_drilldown(tx, detect_alerts(tx))
+    return wa.alert_drilldown(accepted_transactions(spark, root))
 
 
 def mixed_currency_alert_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -91,8 +90,7 @@ def mixed_currency_alert_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def straddling_bursts(spark: SparkSession, root: str) -> DataFrame:
     """Bursts over the threshold within 60 s that no window alert covers."""
-    tx = accepted_transactions(spark, root)
-    return wa.straddling_bursts(tx, detect_alerts(tx))
+    return wa.straddling_bursts(accepted_transactions(spark, root))
 
 
 def detect_and_report(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
