@@ -107,28 +107,61 @@ class AlertStore:
 
 
 def append_jdbc(alerts: DataFrame, url: str, table: str = "fraud_alerts", properties: dict | None = None,
-                retries: int = DEFAULT_RETRIES) -> None:
-    """Append alerts to a JDBC table, skipping windows it already holds.
-
-    Existing keys are read back with a pushed-down window range, so a
-    replayed batch inserts nothing twice; the table's ``id`` is left to the
-    database.
+                retries: int = DEFAULT_RETRIES) -> int:
+    """Append alerts to a JDBC table, skipping windows it already holds; returns rows added.
+
+    Existing keys in the batch's window range are read back with the range
+    in the pushed query, so a replayed batch inserts nothing twice. The
+    table's ``id`` (a serial column) is left to the database; a table created
+    here gets ``account_id VARCHAR(20)``. Concurrent writers still need a
+    unique constraint on (account_id, window_start, window_end).
     """
     spark = alerts.sparkSession
     props = dict(properties or {})
-    for attempt in range(retries + 1):
-        try:
-            bounds = alerts.agg(F.min("window_start"), F.max("window_end")).first()
-            if bounds[0] is None:
-                return
-            where = f"window_start >= '{bounds[0]}' AND window_end <= '{bounds[1]}'"
-            stored = spark.read.jdbc(url, f"(SELECT account_id, window_start, window_end FROM {table} WHERE {where}) k",
-                                     properties=props)
-            new = alerts.select(*ALERT_COLUMNS).join(stored, ["account_id", "window_start", "window_end"], "left_anti")
-            new.write.mode("append").option("createTableColumnTypes",
-                                             "account_id VARCHAR(20)").jdbc(url, table, properties=props)
-            return
-        except Exception:
-            if attempt == retries:
-                raise
-            time.sleep(min(2 ** attempt, 30))
+    alerts = alerts.select(*ALERT_COLUMNS).where(F.col("account_id").isNotNull()).persist()
+    try:
+        lo, hi = alerts.agg(F.min("window_start"), F.max("window_end")).first()
+        if lo is None:
+            return 0
+        for attempt in range(retries + 1):
+            try:
+                new = alerts
+                if _jdbc_table_exists(spark, url, table, props):
+                    query = (f'(SELECT "account_id", "window_start", "window_end" FROM {table} '
+                             f"""WHERE "window_start" >= {{ts '{lo}'}} AND "window_end" <= {{ts '{hi}'}}) k""")
+                    stored = spark.read.jdbc(url, query, properties=props)
+                    new = alerts.join(stored, ["account_id", "window_start", "window_end"], "left_anti")
+                new = new.persist()
+                added = new.count()
+                if added:
+                    new.write.mode("append").option("createTableColumnTypes", "account_id VARCHAR(20)").jdbc(
+                        url, table, properties=props)
+                new.unpersist()
+                return added
+            except Exception:
+                if attempt == retries:
+                    raise
+                time.sleep(min(2 ** attempt, 30))
+        return 0
+    finally:
+        alerts.unpersist()
+
+
+def _jdbc_table_exists(spark: SparkSession, url: str, table: str, props: dict) -> bool:
+    jvm = spark.sparkContext._jvm
+    info = jvm.java.util.Properties()
+    for k, v in props.items():
+        info.setProperty(k, v)
+    conn = jvm.java.sql.DriverManager.getConnection(url, info)
+    try:
+        meta = conn.getMetaData()
+        for name in (table, table.upper(), table.lower()):
+            rs = meta.getTables(None, None, name, None)
+            try:
+                if rs.next():
+                    return True
+            finally:
+                rs.close()
+        return False
+    finally:
+        conn.close()
