@@ -11,6 +11,7 @@ what it wrote, read back.
 from __future__ import annotations
 
 import time
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -32,26 +33,42 @@ def _start(spark: SparkSession, root: str, name: str):
     return work_dir(spark, name), table_path(root, TOPIC_TABLE)
 
 
+@dataclass
+class DetectorRun:
+    """The alert store a detector run wrote to, and the run's metrics."""
+
+    store: AlertStore
+    messages_read: int
+    alerts_raised: int
+    rows_dropped_late: int
+
+
 def run_detector(spark: SparkSession, topic_path: str, work: str, *, time_col: str = "arrival",
                  size: str = "1 minute", delay: str = "0 seconds", on_error: str = "quarantine",
-                 land: bool = True, max_files_per_trigger: int | None = None) -> AlertStore:
+                 land: bool = True, max_files_per_trigger: int | None = None) -> DetectorRun:
     """Run the detector with its quarantine and landing branches until the topic is read.
 
-    Returns the alert store. Each branch has its own checkpoint under
-    ``work``; rerunning with the same ``work`` resumes from the checkpoints.
+    Each branch has its own checkpoint under ``work``; rerunning with the
+    same ``work`` resumes from the checkpoints. Metrics are summed from every
+    progress event of the alert query.
     """
     store = AlertStore(spark, f"{work}/alerts")
+    listener = MetricTotals()
+    spark.streams.addListener(listener)
+    name = f"alerts-{work.rstrip('/').rpartition('/')[2]}"
     alerts = det.alert_query(
         replay_topic(spark, topic_path, max_files_per_trigger), store, f"{work}/checkpoints/alerts",
-        time_col=time_col, size=size, delay=delay, on_error=on_error, flush_folder=f"{work}/flush",
+        time_col=time_col, size=size, delay=delay, on_error=on_error, flush_folder=f"{work}/flush", name=name,
     )
     branches = []
     if on_error == "quarantine":
         branches.append(det.quarantine_query(replay_topic(spark, topic_path, max_files_per_trigger),
-                                             f"{work}/quarantine", f"{work}/checkpoints/quarantine"))
+                                             f"{work}/quarantine", f"{work}/checkpoints/quarantine",
+                                             name=f"quarantine-{name}"))
     if land:
         branches.append(det.landing_query(replay_topic(spark, topic_path, max_files_per_trigger),
-                                          f"{work}/landing", f"{work}/checkpoints/landing"))
+                                          f"{work}/landing", f"{work}/checkpoints/landing",
+                                          name=f"landing-{name}"))
     try:
         alerts.processAllAvailable()
         margin = det.flush_margin(size)
@@ -65,14 +82,21 @@ def run_detector(spark: SparkSession, topic_path: str, work: str, *, time_col: s
         alerts.stop()
         for q in branches:
             q.stop()
-    return store
+        listener.wait_for(alerts)
+        spark.streams.removeListener(listener)
+    return DetectorRun(
+        store=store,
+        messages_read=int(listener.get(name, "messages_read.rows")),
+        alerts_raised=int(listener.get(name, "alerts_raised.rows")),
+        rows_dropped_late=int(listener.dropped_late.get(name, 0)),
+    )
 
 
 def fraud_detector_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the topic, store an alert per account and one-minute arrival window over 10,000,
     land every accepted transaction and quarantine rejects; return the alert store."""
     work, topic = _start(spark, root, "fraud-detector")
-    return run_detector(spark, topic, work).read().select(*ALERT_COLUMNS)
+    return run_detector(spark, topic, work).store.read().select(*ALERT_COLUMNS)
 
 
 def landing_zone_sink_job(spark: SparkSession, root: str) -> DataFrame:
@@ -85,8 +109,8 @@ def landing_zone_sink_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_alerts_event_time(spark: SparkSession, root: str, delay: str = "24 hours") -> DataFrame:
     """Alerts on one-minute windows of payload time with a watermark, flushed at the end of input."""
     work, topic = _start(spark, root, "event-time-alerts")
-    store = run_detector(spark, topic, work, time_col="event_time", delay=delay, land=False)
-    return store.read().select(*ALERT_COLUMNS)
+    run = run_detector(spark, topic, work, time_col="event_time", delay=delay, land=False)
+    return run.store.read().select(*ALERT_COLUMNS)
 
 
 def topic_to_bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -116,7 +140,7 @@ def read_topic(spark: SparkSession, root: str) -> DataFrame:
 def stream_account_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Run the detector and keep a running at-risk summary per account over its alerts."""
     work, topic = _start(spark, root, "exposure")
-    store = run_detector(spark, topic, work, land=False)
+    store = run_detector(spark, topic, work, land=False).store
     run_to_end(exposure_query(spark, store.path, f"{work}/summary", f"{work}/checkpoints/exposure"))
     return read_summary(spark, f"{work}/summary")
 

@@ -82,6 +82,7 @@ class MetricTotals(StreamingQueryListener):
         self.totals: dict[tuple[str, str], float] = {}
         self.input_rows: dict[str, int] = {}
         self.last_batch: dict[str, int] = {}
+        self.dropped_late: dict[str, int] = {}
 
     def onQueryStarted(self, event):
         pass
@@ -95,6 +96,8 @@ class MetricTotals(StreamingQueryListener):
                 self.totals[key] = self.totals.get(key, 0) + (value or 0)
         self.input_rows[name] = self.input_rows.get(name, 0) + int(p.numInputRows or 0)
         self.last_batch[name] = max(self.last_batch.get(name, -1), p.batchId)
+        for op in p.stateOperators or []:
+            self.dropped_late[name] = self.dropped_late.get(name, 0) + int(op.numRowsDroppedByWatermark or 0)
 
     def onQueryIdle(self, event):
         pass
