@@ -1,10 +1,44 @@
-"""Shaping a generic event table into transactions."""
+"""Shaping other tables into six-field transactions."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerwatch.functions.money import round_cents
+from ledgerwatch.schemas import TRANSACTION_FIELDS
+
+
+def to_transactions(df: DataFrame, mapping: dict[str, Column | str | None], currency: str = "MYR") -> DataFrame:
+    """Six-field transactions from any table, one row per input row.
+
+    ``mapping`` gives a column or expression for each field. ``amount`` is
+    rounded to cents; a missing ``transaction_id`` becomes a random UUID, a
+    missing ``timestamp`` the query's clock, and a missing ``currency`` the
+    given label. Other missing fields are null.
+    """
+
+    def col(name: str) -> Column | None:
+        v = mapping.get(name)
+        return F.col(v) if isinstance(v, str) else v
+
+    defaults = {
+        "transaction_id": F.expr("uuid()"),
+        "currency": F.lit(currency),
+        "timestamp": F.current_timestamp(),
+    }
+    out = []
+    for name in TRANSACTION_FIELDS:
+        c = col(name)
+        if c is None:
+            c = defaults.get(name, F.lit(None).cast("string"))
+        if name == "amount":
+            c = round_cents(c.cast("double"))
+        elif name == "timestamp":
+            c = c.cast("timestamp")
+        else:
+            c = c.cast("string")
+        out.append(c.alias(name))
+    return df.select(*out)
 
 
 def normalize_events(
@@ -23,11 +57,10 @@ def normalize_events(
     session must be in UTC, see :func:`ledgerwatch.session.configure`).
     """
     user = F.col(user_col)
-    return events.select(
-        F.col(id_col).cast("string").alias("transaction_id"),
-        F.when(user.isNotNull(), F.format_string("ACC-%03d", user)).alias("account_id"),
-        round_cents(F.col(value_col)).alias("amount"),
-        F.lit(currency).alias("currency"),
-        F.col(type_col).alias("merchant_category"),
-        F.col(time_col).cast("timestamp").alias("timestamp"),
-    )
+    return to_transactions(events, {
+        "transaction_id": F.col(id_col).cast("string"),
+        "account_id": F.when(user.isNotNull(), F.format_string("ACC-%03d", user)),
+        "amount": value_col,
+        "merchant_category": type_col,
+        "timestamp": time_col,
+    }, currency=currency)

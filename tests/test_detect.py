@@ -82,3 +82,12 @@ def test_batch_detection_has_one_exchange_and_no_python(spark):
     local = tx.sparkSession.createDataFrame(tx.collect(), tx.schema)
     plan2 = detect_alerts(local)._jdf.queryExecution().executedPlan().toString()
     assert plan2.count("Exchange hashpartitioning") == 1
+
+
+def test_to_transactions_fills_id_time_and_currency(spark):
+    from ledgerwatch.operators.events import to_transactions
+
+    df = spark.createDataFrame([("A", 1.005), ("B", None)], "who string, amt double")
+    rows = to_transactions(df, {"account_id": "who", "amount": "amt"}).collect()
+    assert [r["amount"] for r in rows] == [1.0, None]
+    assert all(len(r["transaction_id"]) == 36 and r["timestamp"] is not None and r["currency"] == "MYR" for r in rows)
