@@ -11,6 +11,7 @@ retries it.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from ledgerwatch import fs
 from ledgerwatch.operators import landing as ld
 from ledgerwatch.operators.reports import instant
-from ledgerwatch.sinks.lake import write_lake
+from ledgerwatch.schemas import LAKE_PARTITIONS, TRANSACTION_FIELDS
+from ledgerwatch.sinks import commit
 from ledgerwatch.sources.landing import scan_landing
 from ledgerwatch.session import empty_frame
 
@@ -35,6 +37,7 @@ class SyncReport:
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """Converted files of committed runs (see :mod:`ledgerwatch.sinks.commit`)."""
     if not fs.exists(spark, path):
         return empty_frame(spark, LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
@@ -49,8 +52,20 @@ def sync_landing(
     ingested_at=None,
     idle_seconds: int = ld.DEFAULT_IDLE_SECONDS,
     pattern: str = "*.jsonl",
+    run: str | None = None,
 ) -> SyncReport:
-    """One sync run; ``as_of`` and ``ingested_at`` default to the query's clock."""
+    """One sync run; ``as_of`` and ``ingested_at`` default to the query's clock.
+
+    The lake rows and the ledger entries of the run are staged, then one
+    commit marker (in the ledger folder) makes both count, then both are
+    published. Runs left committed but unpublished by an earlier failure
+    are published first, so no file is converted twice or lost.
+    """
+    run = run or f"run-{uuid.uuid4().hex[:16]}"
+    for root in (lake_root, ledger):
+        for done in commit.committed_runs(spark, ledger):
+            if fs.exists(spark, commit.staging(root, done)):
+                commit.publish(spark, root, done)
     listing, lines = scan_landing(spark, landing, pattern)
     folder = landing.rstrip("/").rpartition("/")[2]
     candidates = ld.settled(listing, as_of, folder, idle_seconds, pattern.lstrip("*"))
@@ -60,7 +75,8 @@ def sync_landing(
         withheld = withheld.cache()
         rows = ld.with_ingest_partition(ld.parse_landed(good).drop("path"), ingested_at)
         metrics = Observation("sync_rows")
-        write_lake(rows.observe(metrics, F.count(F.lit(1)).alias("rows")), lake_root)
+        commit.stage(rows.select(*TRANSACTION_FIELDS, *LAKE_PARTITIONS).observe(
+            metrics, F.count(F.lit(1)).alias("rows")), lake_root, run, list(LAKE_PARTITIONS))
         written = int(metrics.get.get("rows", 0))
         converted = candidates.join(withheld.select("path"), "path", "left_anti").join(
             per_file, "path", "left"
@@ -69,7 +85,10 @@ def sync_landing(
             F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
             instant(ingested_at).alias("ingested_at"),
         )
-        converted.write.mode("append").parquet(ledger)
+        commit.stage(converted, ledger, run)
+        commit.commit(spark, ledger, run)
+        commit.publish(spark, lake_root, run, created_here=True)
+        commit.publish(spark, ledger, run, created_here=True)
         done = read_ledger(spark, ledger).join(candidates.select("path", "modified_at"), ["path", "modified_at"], "left_semi")
         return SyncReport(converted=done.select("path", "rows"), withheld=withheld, rows_written=written)
     finally:

@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch import fs
 from ledgerwatch.operators import landing as ld
-from ledgerwatch.sinks.lake import write_lake
+from ledgerwatch.schemas import LAKE_PARTITIONS, TRANSACTION_FIELDS
+from ledgerwatch.sinks import commit
 
 
 def landing_stream(spark: SparkSession, folder: str, pattern: str = "*.jsonl",
@@ -44,13 +45,23 @@ def landing_lake_query(spark: SparkSession, folder: str, lake_root: str, withhel
     )
 
     def convert(batch: DataFrame, batch_id: int) -> None:
+        # foreachBatch may run a batch again after a failure; the commit
+        # marker of the batch makes its lake files and its report appear once.
+        run = f"{name}-batch-{batch_id:012d}"
+        if commit.is_committed(spark, lake_root, run):
+            commit.publish(spark, lake_root, run)
+            commit.publish(spark, withheld_path, run)
+            return
         batch = batch.persist()
         try:
             files = batch.select("path").distinct()
             good, withheld, _ = ld.split_files(files, batch)
-            withheld.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(withheld_path)
             rows = ld.with_ingest_partition(ld.parse_landed(good).drop("path"), F.current_timestamp())
-            write_lake(rows, lake_root)
+            commit.stage(rows.select(*TRANSACTION_FIELDS, *LAKE_PARTITIONS), lake_root, run, list(LAKE_PARTITIONS))
+            commit.stage(withheld.withColumn("batch_id", F.lit(batch_id)), withheld_path, run)
+            commit.commit(spark, lake_root, run)
+            commit.publish(spark, lake_root, run, created_here=True)
+            commit.publish(spark, withheld_path, run, created_here=True)
         finally:
             batch.unpersist()
 

@@ -87,3 +87,26 @@ def test_file_stream_reads_each_file_once(spark):
     assert lake.count() == 6 and lake.where("transaction_id = 'n1'").count() == 1
     withheld = spark.read.parquet(f"{work}/withheld")
     assert withheld.select("path").distinct().collect()[0][0] == "landing-zone/bad.jsonl"
+
+
+def test_committed_run_is_published_after_a_stop(spark):
+    from ledgerwatch.sinks import commit
+
+    folder = _landing(spark)
+    work = work_dir(spark, "test-sync-recovery")
+    lake, ledger = f"{work}/lake", f"{work}/ledger"
+    # A run that committed but stopped before publishing: stage and commit by hand.
+    sync_landing(spark, folder, lake, ledger, as_of=AS_OF.replace(tzinfo=None), ingested_at="2026-02-21 09:05:00",
+                 run="first")
+    rows = read_lake(spark, lake).count()
+    spark.createDataFrame(
+        [("t9", "ACC-9", 1.0, "MYR", "retail", None, 2026, 2, 21, 9)],
+        "transaction_id string, account_id string, amount double, currency string, merchant_category string, "
+        "timestamp timestamp, year int, month int, day int, hour int",
+    ).write.partitionBy("year", "month", "day", "hour").parquet(commit.staging(lake, "stopped"))
+    commit.commit(spark, ledger, "stopped")
+    assert read_lake(spark, lake).count() == rows
+    sync_landing(spark, folder, lake, ledger, as_of=AS_OF.replace(tzinfo=None), ingested_at="2026-02-21 10:05:00")
+    assert read_lake(spark, lake).count() == rows + 1
+    sync_landing(spark, folder, lake, ledger, as_of=AS_OF.replace(tzinfo=None), ingested_at="2026-02-21 10:05:00")
+    assert read_lake(spark, lake).count() == rows + 1
