@@ -4,8 +4,11 @@ import os
 
 import pytest
 
-from ledgerwatch.plans import alert_store, events, lake, topic
+from ledgerwatch.plans import alert_store, events, lake, landing, streams, topic
 from ledgerwatch.plans.reference_sql import (
+    ACCOUNT_EXPOSURE_SQL, ALERT_EXPORT_SQL, ALERT_RECONCILIATION_SQL, ARRIVAL_ALERTS_SQL, BAD_LANDING_FILES_SQL,
+    BRONZE_MESSAGES_SQL, FANOUT_COUNTS_SQL, LANDED_TRANSACTIONS_SQL, LANDING_INVENTORY_SQL, ROWS_READ_PER_FILE_SQL,
+    SETTLED_LANDING_FILES_SQL, TOPIC_LAKE_ROWS_SQL, TOPIC_PARTITION_COUNTS_SQL,
     ALERT_COUNTS_SQL, ALERT_DRILLDOWN_SQL, ALERT_EPISODES_SQL, ALERT_LATENCY_BY_HOUR_SQL,
     ALERT_VOLUME_BY_HOUR_SQL, ALERTS_DETECTED_BETWEEN_SQL, CONFORMED_ALERT_IDS_SQL,
     DAILY_ACCOUNT_TOTALS_SQL, DAILY_ARRIVAL_ALERTS_SQL, DECODED_TRANSACTIONS_SQL,
@@ -47,6 +50,24 @@ CASES = [
     (lake.lake_hourly_volume, LAKE_HOURLY_VOLUME_SQL),
     (lake.lake_ingest_lag, LAKE_INGEST_LAG_SQL),
     (events.normalize_events, NORMALIZED_EVENTS_SQL),
+    (landing.settled_landing_files, SETTLED_LANDING_FILES_SQL),
+    (landing.landing_inventory, LANDING_INVENTORY_SQL),
+    (landing.bad_landing_files, BAD_LANDING_FILES_SQL),
+    (landing.rows_read_per_file, ROWS_READ_PER_FILE_SQL),
+    (alert_store.alert_store_export, ALERT_EXPORT_SQL),
+    (alert_store.alert_reconciliation, ALERT_RECONCILIATION_SQL),
+]
+
+# Streaming jobs, run until the topic is read, equal the batch answer.
+STREAM_CASES = [
+    (streams.fraud_detector_job, ARRIVAL_ALERTS_SQL),
+    (streams.stream_alerts_event_time, EVENT_TIME_ALERTS_SQL),
+    (streams.landing_zone_sink_job, LANDED_TRANSACTIONS_SQL),
+    (streams.topic_to_bronze, BRONZE_MESSAGES_SQL),
+    (streams.topic_to_lake, TOPIC_LAKE_ROWS_SQL),
+    (streams.read_topic, TOPIC_PARTITION_COUNTS_SQL),
+    (streams.stream_account_exposure, ACCOUNT_EXPOSURE_SQL),
+    (streams.stream_fanout_counts, FANOUT_COUNTS_SQL),
 ]
 
 
@@ -57,3 +78,10 @@ def test_job_equals_reference(spark, data_root, scale, job, sql):
     # Totals may move by a cent where addition order decides a rounding tie.
     problems = compare(job(spark, root), root, sql, money_slack=0.011)
     assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_stream_equals_batch_reference(spark, data_root, job, sql):
+    root = os.path.join(data_root, "sf0.01")
+    problems = compare(job(spark, root), root, sql, money_slack=0.011)
+    assert not problems, "\n".join(problems)
