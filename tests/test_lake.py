@@ -96,3 +96,18 @@ def test_keyed_messages_round_trip(spark):
     want = sorted((t or "", a if a is not None else -1.0,
                    ts_.strftime("%Y-%m-%dT%H:%M:%S.%fZ") if ts_ else "") for t, _, a, _, _, ts_, *_ in ROWS)
     assert got == want
+
+
+def test_a_half_done_swap_is_finished(spark):
+    from ledgerwatch import fs
+
+    root = _lake(spark, copies=1)
+    before = _multiset(read_lake(spark, root))
+    # Simulate a rewrite that retired a partition and stopped before renaming its replacement in.
+    part = "year=2026/month=3/day=6/hour=0"
+    spark.read.parquet(f"{root}/{part}").write.parquet(f"{root}/_staging/stopped/{part}")
+    fs.mkdirs(spark, f"{root}/_retired/stopped/year=2026/month=3/day=6")
+    fs.rename(spark, f"{root}/{part}", f"{root}/_retired/stopped/{part}")
+    assert read_lake(spark, root).where("day = 6").count() == 0
+    compact_lake(spark, root)
+    assert _multiset(read_lake(spark, root)) == before
