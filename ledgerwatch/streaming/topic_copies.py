@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerwatch.functions.instants import hour_parts
 from ledgerwatch.operators.decode import accepted
 from ledgerwatch.schemas import LAKE_PARTITIONS
+from ledgerwatch.sinks import commit
+from ledgerwatch.sinks.lake import spread_over_hours
 from ledgerwatch.streaming.detector import decoded_stream
 from ledgerwatch.streaming.runner import count_metric
 
@@ -33,18 +35,39 @@ def bronze_query(messages: DataFrame, path: str, checkpoint: str, name: str = "b
     )
 
 
-def lake_rows_query(messages: DataFrame, path: str, checkpoint: str, name: str = "topic-lake") -> StreamingQuery:
-    """Decode and write each accepted message once into the lake, by hour of arrival."""
+def lake_rows_query(messages: DataFrame, path: str, checkpoint: str, name: str = "topic-lake",
+                    writers: int | None = None) -> StreamingQuery:
+    """Decode and write each accepted message once into the lake, by hour of arrival.
+
+    Each micro-batch spreads its rows over ``writers`` tasks across the hours
+    it holds (default: the session's shuffle partitions) and is published
+    through a commit marker named after the batch, so a replayed batch adds
+    nothing twice.
+    """
+    spark = messages.sparkSession
     tx = accepted(decoded_stream(messages, "quarantine"))
     rows = tx.select(
         "transaction_id", "account_id", "amount", "currency", "merchant_category",
         F.col("event_time").alias("timestamp"),
         *hour_parts(F.col("arrival")),
     )
+    n = writers or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        run = f"{name}-batch-{batch_id:012d}"
+        if commit.is_committed(spark, path, run):
+            commit.publish(spark, path, run)
+            return
+        batch = batch.persist()
+        try:
+            commit.stage(spread_over_hours(batch, n), path, run, list(LAKE_PARTITIONS))
+            commit.commit(spark, path, run)
+            commit.publish(spark, path, run, created_here=True)
+        finally:
+            batch.unpersist()
+
     return (
-        rows.writeStream.format("parquet")
-        .partitionBy(*LAKE_PARTITIONS)
-        .option("path", path)
+        rows.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
         .start()
