@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerwatch.schemas import ALERT_COLUMNS, LAKE_ROW
+from ledgerwatch.schemas import ALERT_COLUMNS
 from ledgerwatch.session import configure, table_path, work_dir
 from ledgerwatch.sinks.alert_store import AlertStore
 from ledgerwatch.sinks.lake import read_lake

@@ -1,7 +1,5 @@
 """Lake rewrites: compaction keeps every row, de-duplication is idempotent, scans prune."""
 
-import decimal
-
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import lake as lk
@@ -26,8 +24,7 @@ ROWS = [
 
 def _lake(spark, copies=3):
     root = f"{work_dir(spark, 'test-lake')}/lake"
-    df = spark.createDataFrame(ROWS * copies if copies > 1 else ROWS, LAKE_ROW)
-    for part in range(copies):
+    for _ in range(copies):
         write_lake(spark.createDataFrame(ROWS, LAKE_ROW), root)
     return root
 

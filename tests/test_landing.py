@@ -3,8 +3,6 @@
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from ledgerwatch.session import work_dir
 from ledgerwatch.sinks.lake import read_lake
 from ledgerwatch.sinks.landing_sync import sync_landing

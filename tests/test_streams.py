@@ -2,8 +2,6 @@
 
 import time
 
-from pyspark.sql import functions as F
-
 from ledgerwatch.operators.decode import decode_transactions
 from ledgerwatch.operators.detect import detect_alerts
 from ledgerwatch.session import work_dir
