@@ -41,6 +41,23 @@ def _text(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "string")
 
 
+# A numeric account id as written in the payload: the first "account_id" key
+# followed by a JSON number.
+_NUMERIC_ACCOUNT = r'"account_id"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+
+
+def _account_text(text: Column) -> Column:
+    """``account_id`` as text: strings as they are, numbers and booleans as written.
+
+    The variant keeps a number's value, not its spelling (0.0 would read back
+    as 0), so a numeric id is taken from the payload text itself.
+    """
+    numeric = F.col("_acc_t").rlike(_NUMBER_TYPE)
+    literal = F.regexp_extract(text, _NUMERIC_ACCOUNT, 1)
+    as_variant = F.variant_get("_acc", "$", "string")
+    return F.when(numeric & (literal != ""), literal).otherwise(as_variant)
+
+
 def classify_messages(messages: DataFrame) -> DataFrame:
     """Add ``outcome`` and the decoded fields to every message.
 
@@ -90,7 +107,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         "arrival",
         "outcome",
         F.when(ok, _text(F.col("_v"), "transaction_id")).alias("transaction_id"),
-        F.when(ok, F.variant_get("_acc", "$", "string")).alias("account_id"),
+        F.when(ok, _account_text(text)).alias("account_id"),
         F.when(ok, F.coalesce(amt_num, F.lit(0.0))).alias("amount"),
         F.when(ok, _text(F.col("_v"), "currency")).alias("currency"),
         F.when(ok, _text(F.col("_v"), "merchant_category")).alias("merchant_category"),
