@@ -10,10 +10,11 @@ what it wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.schemas import ALERT_COLUMNS
 from ledgerwatch.session import configure, table_path, work_dir
@@ -23,7 +24,9 @@ from ledgerwatch.sources.topic import replay_topic
 from ledgerwatch.streaming import detector as det
 from ledgerwatch.streaming.exposure import exposure_query, read_summary
 from ledgerwatch.streaming.processing_time import processing_time_alerts
-from ledgerwatch.streaming.runner import MetricTotals, flush_windows, run_to_end
+from ledgerwatch.streaming.runner import (
+    MetricTotals, flush_windows, latest_event_time, parse_progress_time, run_to_end,
+)
 from ledgerwatch.streaming.topic_copies import bronze_query, lake_rows_query, partition_counts_query
 
 TOPIC_TABLE = "tx_messages"
@@ -192,23 +195,22 @@ def stream_alerts_processing_time(spark: SparkSession, root: str, size: str = "1
     )
     try:
         query.processAllAvailable()
-        started = time.time()
-        # The data arrived in the first batches; wait until the watermark has
-        # passed the end of the window they were stamped into.
-        first = None
-        for p in query.recentProgress:
-            if p.numInputRows and p.eventTime.get("max"):
-                first = p.eventTime["max"]
-                break
-        end = F.lit(first).cast("timestamp") if first else None
-        while first and time.time() - started < timeout_seconds:
-            wm = (query.lastProgress or {}).eventTime.get("watermark") if query.lastProgress else None
-            if wm and spark.range(1).select(
-                (F.window(end, size).end <= F.lit(wm).cast("timestamp")).alias("closed")
-            ).first()["closed"]:
-                query.processAllAvailable()
-                break
-            time.sleep(1.0)
+        # Everything present has been read and stamped; wait until the
+        # watermark passes the end of the window of the latest stamp, so every
+        # window holding topic rows has closed and been stored.
+        last = latest_event_time(query)
+        if last is not None:
+            seconds = det.window_seconds(size)
+            epoch = int(last.replace(tzinfo=dt.timezone.utc).timestamp())
+            window_end = dt.datetime.fromtimestamp((epoch // seconds + 1) * seconds, dt.timezone.utc).replace(tzinfo=None)
+            deadline = time.time() + timeout_seconds
+            while time.time() < deadline:
+                progress = query.lastProgress
+                mark = (progress.eventTime or {}).get("watermark") if progress else None
+                if mark and parse_progress_time(mark) >= window_end:
+                    query.processAllAvailable()
+                    break
+                time.sleep(1.0)
     finally:
         query.stop()
     return store.read().select(*ALERT_COLUMNS)

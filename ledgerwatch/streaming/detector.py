@@ -131,7 +131,12 @@ def read_landed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LANDED).json(path)
 
 
-def flush_margin(size: str) -> dt.timedelta:
+def window_seconds(size: str) -> int:
+    """Length of a window such as '1 minute' or '24 hours' in seconds."""
     n, unit = size.split()
-    seconds = int(n) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return dt.timedelta(seconds=seconds + 1)
+    return int(n) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+
+
+def flush_margin(size: str) -> dt.timedelta:
+    """How far past the last event time a flush row must be to close its window."""
+    return dt.timedelta(seconds=window_seconds(size) + 1)

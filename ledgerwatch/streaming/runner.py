@@ -35,7 +35,8 @@ def append_flush_row(spark: SparkSession, folder: str, t: dt.datetime) -> None:
     spark.createDataFrame([(None, 0.0, t)], FLUSH).coalesce(1).write.mode("append").parquet(folder)
 
 
-def _parse(ts: str) -> dt.datetime:
+def parse_progress_time(ts: str) -> dt.datetime:
+    """A time from streaming progress (ISO-8601 with 'Z') as a naive UTC datetime."""
     return dt.datetime.fromisoformat(ts.replace("Z", "+00:00")).astimezone(dt.timezone.utc).replace(tzinfo=None)
 
 
@@ -46,7 +47,7 @@ def latest_event_time(query: StreamingQuery) -> dt.datetime | None:
         et = p.eventTime or {}
         for k in ("max", "watermark"):
             if et.get(k):
-                v = _parse(et[k])
+                v = parse_progress_time(et[k])
                 if v.year > 1970 and (best is None or v > best):
                     best = v
     return best
