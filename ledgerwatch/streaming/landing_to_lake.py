@@ -37,8 +37,13 @@ def landing_stream(spark: SparkSession, folder: str, pattern: str = "*.jsonl",
 
 def landing_lake_query(spark: SparkSession, folder: str, lake_root: str, withheld_path: str, checkpoint: str,
                        pattern: str = "*.jsonl", max_files_per_trigger: int | None = None,
-                       name: str = "landing-lake") -> StreamingQuery:
-    """Start the stream; top-level files only, bad files reported, good rows to the lake."""
+                       name: str = "landing-lake", trigger: dict | None = None) -> StreamingQuery:
+    """Start the stream; top-level files only, bad files reported, good rows to the lake.
+
+    ``trigger`` is passed to ``DataStreamWriter.trigger``: a deployment polls
+    with ``{"processingTime": "30 seconds"}``; ``{"availableNow": True}``
+    processes what is present and stops.
+    """
     name_of_folder = folder.rstrip("/").rpartition("/")[2]
     lines = landing_stream(spark, folder, pattern, max_files_per_trigger).where(
         ld.top_level(F.col("path"), name_of_folder, pattern.lstrip("*"))
@@ -65,9 +70,7 @@ def landing_lake_query(spark: SparkSession, folder: str, lake_root: str, withhel
         finally:
             batch.unpersist()
 
-    return (
-        lines.writeStream.foreachBatch(convert)
-        .option("checkpointLocation", checkpoint)
-        .queryName(name)
-        .start()
-    )
+    writer = lines.writeStream.foreachBatch(convert).option("checkpointLocation", checkpoint).queryName(name)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
