@@ -19,7 +19,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerwatch import fs
-from ledgerwatch.operators.alerts import merge_alerts, unseen_alerts, with_new_ids
+from ledgerwatch.operators.alerts import conform_alerts, merge_alerts, unseen_alerts, with_new_ids
 from ledgerwatch.schemas import ALERT_COLUMNS, STORED_ALERT, STORED_ALERT_COLUMNS
 from ledgerwatch.session import empty_frame
 
@@ -36,9 +36,10 @@ class AlertStore:
     so readers switch from the old table to the new one in one step.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, on_error: str = "fail"):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.on_error = on_error
 
     def version(self) -> int:
         names = fs.list_names(self.spark, self.root)
@@ -65,9 +66,22 @@ class AlertStore:
         rows.select(*STORED_ALERT_COLUMNS).write.mode("overwrite").parquet(f"{self.root}/v{version:010d}")
         self._publish(version)
 
+    @property
+    def rejected_path(self) -> str:
+        """Alerts that broke the table contract, with the rule, when ``on_error`` is quarantine."""
+        return f"{self.root}/rejected"
+
     def append(self, alerts: DataFrame, retries: int = DEFAULT_RETRIES) -> int:
-        """Store the alerts whose account and window are not stored yet; returns rows added."""
-        alerts = alerts.select(*ALERT_COLUMNS).where(F.col("account_id").isNotNull())
+        """Store the alerts whose account and window are not stored yet; returns rows added.
+
+        Alerts are first checked against the table contract: by default a
+        violation stops the write; with ``on_error="quarantine"`` violating
+        alerts go to :attr:`rejected_path` instead.
+        """
+        accepted, rejected = conform_alerts(alerts.select(*ALERT_COLUMNS), self.on_error)
+        if rejected is not None:
+            rejected.write.mode("append").parquet(self.rejected_path)
+        alerts = accepted.select(*ALERT_COLUMNS)
         for attempt in range(retries + 1):
             try:
                 stored = self.read()

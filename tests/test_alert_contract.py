@@ -96,3 +96,16 @@ def test_ids_are_dense_and_start_above(spark):
     ids = sorted(r["id"] for r in assign_ids(df.withColumnRenamed("id", "x"), 41).collect())
     assert ids == list(range(42, 1042))
     assert assign_ids(df.withColumnRenamed("id", "x").where(F.lit(False)), 5).count() == 0
+
+
+def test_store_quarantines_alerts_that_break_the_contract(spark):
+    store = AlertStore(spark, work_dir(spark, "test-store-contract"), on_error="quarantine")
+    alerts = spark.createDataFrame(
+        [("A", 20000.0, 3, W0, W1, W1), ("B" * 21, 20000.0, 3, W0, W1, W1), ("C", 1e11, 3, W0, W1, W1)],
+        "account_id string, total_amount double, transaction_count int, window_start timestamp, "
+        "window_end timestamp, detected_at timestamp")
+    assert store.append(alerts) == 1
+    rules = sorted(r["rule"] for r in spark.read.parquet(store.rejected_path).collect())
+    assert rules == ["account_id_too_long", "total_amount_out_of_range"]
+    with pytest.raises(Exception):
+        AlertStore(spark, work_dir(spark, "test-store-fail")).append(alerts)
