@@ -62,18 +62,18 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def flush_windows(spark: SparkSession, query: StreamingQuery, folder: str, past: dt.timedelta) -> None:
-    """Close every window still open: two flush rows past the last event time.
+    """Close every window still open: one flush row past the last event time.
 
-    The first moves the watermark; the second runs a batch under the new
-    watermark, which emits the windows it closed.
+    Its batch moves the watermark; the engine then runs a batch without data
+    under the new watermark, which emits the windows it closed, before
+    ``processAllAvailable`` returns. After a flush the watermark stands at the
+    flush time, so a later restart must not bring rows older than it.
     """
     last = latest_event_time(query)
     if last is None:
         return
-    t = last + past
-    for step in range(2):
-        append_flush_row(spark, folder, t + dt.timedelta(microseconds=step))
-        query.processAllAvailable()
+    append_flush_row(spark, folder, last + past)
+    query.processAllAvailable()
 
 
 class MetricTotals(StreamingQueryListener):
