@@ -15,8 +15,9 @@ against concurrent writers.
 from __future__ import annotations
 
 import time
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 
 from ledgerwatch import fs
 from ledgerwatch.operators.alerts import conform_alerts, merge_alerts, unseen_alerts, with_new_ids
@@ -86,11 +87,10 @@ class AlertStore:
             try:
                 stored = self.read()
                 new = unseen_alerts(alerts, stored)
-                staged = with_new_ids(new, stored)
-                added = staged.count()
-                if added:
-                    staged.write.mode("append").parquet(self.path)
-                return added
+                metrics = Observation(f"alert_append_{uuid.uuid4().hex[:8]}")
+                staged = with_new_ids(new, stored).observe(metrics, F.count(F.lit(1)).alias("rows"))
+                staged.write.mode("append").parquet(self.path)
+                return int(metrics.get.get("rows", 0))
             except Exception:
                 if attempt == retries:
                     raise
