@@ -112,3 +112,23 @@ def to_messages(tx: DataFrame) -> DataFrame:
         F.encode("account_id", "UTF-8").alias("key"),
         F.encode(value, "UTF-8").alias("value"),
     )
+
+
+def topic_lake_coverage(tx: DataFrame, lake: DataFrame) -> DataFrame:
+    """Per UTC day of arrival: accepted messages, those with an id, and how many reached the lake.
+
+    Lake transaction ids are made distinct first (an aggregate), then joined
+    to the messages on the id; both sides shuffle on the id, so no account or
+    day gathers in one task.
+    """
+    ids = lake.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct().withColumn(
+        "_in_lake", F.lit(True)
+    )
+    joined = tx.select("transaction_id", "arrival").join(ids, "transaction_id", "left")
+    has_id = F.col("transaction_id").isNotNull()
+    return joined.groupBy(F.to_date("arrival").alias("day")).agg(
+        F.count(F.lit(1)).alias("accepted"),
+        F.count_if(has_id).alias("with_id"),
+        F.count_if(has_id & F.col("_in_lake").isNotNull()).alias("in_lake"),
+        F.count_if(has_id & F.col("_in_lake").isNull()).alias("missing_from_lake"),
+    )

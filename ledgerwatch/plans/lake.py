@@ -40,3 +40,10 @@ def lake_alert_backfill(spark: SparkSession, root: str) -> DataFrame:
 def keyed_messages(spark: SparkSession, root: str) -> DataFrame:
     """Lake rows as keyed JSON messages ready to publish."""
     return lk.to_messages(lake_rows(spark, root))
+
+
+def topic_lake_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of arrival, how many accepted topic transactions reached the lake."""
+    from ledgerwatch.plans.topic import accepted_transactions
+
+    return lk.topic_lake_coverage(accepted_transactions(spark, root), lake_rows(spark, root))

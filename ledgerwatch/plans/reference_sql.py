@@ -468,3 +468,13 @@ BY_QUERY.update({
     "alert_store_export": ALERT_EXPORT_SQL,
     "alert_reconciliation": ALERT_RECONCILIATION_SQL,
 })
+
+TOPIC_LAKE_COVERAGE_SQL = CLASSIFIED_MESSAGES_CTE + """
+, ids AS (SELECT DISTINCT transaction_id FROM lake_transactions WHERE transaction_id IS NOT NULL)
+SELECT CAST(arrival AS DATE) AS day, count(*) AS accepted, count(a.transaction_id) AS with_id,
+       count(*) FILTER (WHERE a.transaction_id IS NOT NULL AND a.transaction_id IN (SELECT transaction_id FROM ids)) AS in_lake,
+       count(*) FILTER (WHERE a.transaction_id IS NOT NULL AND a.transaction_id NOT IN (SELECT transaction_id FROM ids)) AS missing_from_lake
+FROM accepted a GROUP BY ALL
+"""
+
+BY_QUERY["topic_lake_coverage"] = TOPIC_LAKE_COVERAGE_SQL

@@ -16,7 +16,7 @@ from ledgerwatch.plans.reference_sql import (
     HEADLINE_TOTALS_SQL, HOURLY_DASHBOARD_SQL, KEY_MISMATCHES_SQL, LAKE_BACKFILL_ALERTS_SQL,
     LAKE_HOURLY_VOLUME_SQL, LAKE_INGEST_LAG_SQL, LATE_ARRIVALS_BY_HOUR_SQL, MIXED_CURRENCY_ALERTS_SQL,
     NORMALIZED_EVENTS_SQL, OUTCOMES_BY_HOUR_SQL, REJECTED_MESSAGES_SQL, STRADDLING_BURSTS_SQL,
-    THRESHOLD_SWEEP_SQL, TOP_EXPOSURE_ACCOUNTS_SQL, WINDOW_TOTALS_SQL,
+    THRESHOLD_SWEEP_SQL, TOP_EXPOSURE_ACCOUNTS_SQL, TOPIC_LAKE_COVERAGE_SQL, WINDOW_TOTALS_SQL,
 )
 from tests.oracle import compare
 
@@ -50,6 +50,7 @@ CASES = [
     (lake.lake_hourly_volume, LAKE_HOURLY_VOLUME_SQL),
     (lake.lake_ingest_lag, LAKE_INGEST_LAG_SQL),
     (events.normalize_events, NORMALIZED_EVENTS_SQL),
+    (lake.topic_lake_coverage, TOPIC_LAKE_COVERAGE_SQL),
     (landing.settled_landing_files, SETTLED_LANDING_FILES_SQL),
     (landing.landing_inventory, LANDING_INVENTORY_SQL),
     (landing.bad_landing_files, BAD_LANDING_FILES_SQL),
