@@ -60,9 +60,11 @@ def test_decoding_matches_the_rules(spark, payloads):
         if outcome == "accepted":
             assert row["account_id"] == account, text
             assert row["amount"] == amount, text
+            # The text fields are defined for strings and null; other JSON
+            # values there have no specified spelling.
+            for name in ("transaction_id", "currency", "merchant_category", "timestamp"):
+                value = p.get(name)
+                if value is None or isinstance(value, str):
+                    assert row[name] == value, text
             ts = p.get("timestamp")
-            want_ts = ts if isinstance(ts, str) else (None if ts is None else json.dumps(ts))
-            if isinstance(ts, (dict, list)):
-                continue
-            assert row["timestamp"] == want_ts, text
             assert (row["event_time"] is not None) == bool(isinstance(ts, str) and INSTANT.match(ts)), text
