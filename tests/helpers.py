@@ -25,10 +25,10 @@ def messages(spark, payloads, start="2026-02-21 10:00:00", step_seconds=1.0, key
     return spark.createDataFrame(rows, MESSAGE)
 
 
-def timed_messages(spark, items):
-    """Messages from (arrival text, payload) pairs."""
+def timed_messages(spark, items, first_offset=0):
+    """Messages from (arrival text, payload) pairs, numbered from ``first_offset``."""
     rows = []
-    for i, (arrival, p) in enumerate(items):
+    for i, (arrival, p) in enumerate(items, start=first_offset):
         value = p.encode("utf-8") if isinstance(p, str) else p
         rows.append((b"k", value, "transactions", i % 3, i, ts(arrival), 0))
     return spark.createDataFrame(rows, MESSAGE)

@@ -2,6 +2,8 @@
 
 import time
 
+from pyspark.sql import functions as F
+
 from ledgerwatch.operators.decode import decode_transactions
 from ledgerwatch.operators.detect import detect_alerts
 from ledgerwatch.session import work_dir
@@ -112,3 +114,30 @@ def test_landing_branch_writes_every_accepted_row_with_nulls(spark):
     assert all('"currency":' in r["value"] for r in text)
     landed = sorted((r["account_id"], r["amount"], r["currency"]) for r in det.read_landed(spark, f"{work}/landing").collect())
     assert landed == [("ACC-1", 0.0, None), ("ACC-2", 5.5, "MYR")]
+
+
+def test_topic_copies_survive_a_restart(spark):
+    from ledgerwatch.sinks.lake import read_lake
+    from ledgerwatch.streaming.runner import run_to_end
+    from ledgerwatch.streaming.topic_copies import bronze_query, lake_rows_query, partition_counts_query
+
+    work = work_dir(spark, "test-copies")
+    source = f"{work}/topic"
+    items = _traffic() + [("2026-02-21 10:06:00", "{bad"), ("2026-02-21 10:06:01", "null")]
+    first, second = items[:20], items[20:]
+
+    def run():
+        run_to_end(bronze_query(stream_topic_files(spark, source), f"{work}/bronze", f"{work}/ck-bronze"))
+        run_to_end(lake_rows_query(stream_topic_files(spark, source), f"{work}/lake", f"{work}/ck-lake"))
+        run_to_end(partition_counts_query(stream_topic_files(spark, source), f"{work}/counts", f"{work}/ck-counts"))
+
+    timed_messages(spark, first).write.mode("append").parquet(source)
+    run()
+    run()
+    timed_messages(spark, second, first_offset=len(first)).write.mode("append").parquet(source)
+    run()
+    bronze = spark.read.parquet(f"{work}/bronze")
+    assert bronze.count() == len(items) and bronze.select("partition", "offset").distinct().count() == len(items)
+    assert read_lake(spark, f"{work}/lake").count() == len(items) - 2
+    counts = spark.read.parquet(f"{work}/counts").agg(F.sum("message_count")).first()[0]
+    assert counts == len(items)
