@@ -108,3 +108,14 @@ def test_committed_run_is_published_after_a_stop(spark):
     assert read_lake(spark, lake).count() == rows + 1
     sync_landing(spark, folder, lake, ledger, as_of=AS_OF.replace(tzinfo=None), ingested_at="2026-02-21 10:05:00")
     assert read_lake(spark, lake).count() == rows + 1
+
+
+def test_command_line_sync(spark, capsys):
+    from ledgerwatch.__main__ import main
+
+    folder = _landing(spark)
+    work = work_dir(spark, "test-cli-sync")
+    # Files are aged against the fixed AS_OF, so every file is long settled by the clock now.
+    main(["sync", "--landing", folder, "--lake", f"{work}/lake", "--ledger", f"{work}/ledger"])
+    assert "rows written: 5" in capsys.readouterr().out
+    assert read_lake(spark, f"{work}/lake").count() == 5
