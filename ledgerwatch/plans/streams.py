@@ -25,7 +25,7 @@ from ledgerwatch.streaming import detector as det
 from ledgerwatch.streaming.exposure import exposure_query, read_summary
 from ledgerwatch.streaming.processing_time import processing_time_alerts
 from ledgerwatch.streaming.runner import (
-    MetricTotals, flush_windows, latest_event_time, parse_progress_time, run_to_end,
+    MetricTotals, flush_windows, latest_event_time, parse_progress_time, run_to_end, with_state_partitions,
 )
 from ledgerwatch.streaming.topic_copies import bronze_query, lake_rows_query, partition_counts_query
 
@@ -96,6 +96,7 @@ def run_detector(spark: SparkSession, topic_path: str, work: str, *, time_col: s
     )
 
 
+@with_state_partitions
 def fraud_detector_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the topic, store an alert per account and one-minute arrival window over 10,000,
     land every accepted transaction and quarantine rejects; return the alert store."""
@@ -103,6 +104,7 @@ def fraud_detector_job(spark: SparkSession, root: str) -> DataFrame:
     return run_detector(spark, topic, work).store.read().select(*ALERT_COLUMNS)
 
 
+@with_state_partitions
 def landing_zone_sink_job(spark: SparkSession, root: str) -> DataFrame:
     """Land every accepted transaction as JSON lines; return the landing folder read back."""
     work, topic = _start(spark, root, "landing-sink")
@@ -110,6 +112,7 @@ def landing_zone_sink_job(spark: SparkSession, root: str) -> DataFrame:
     return det.read_landed(spark, f"{work}/landing")
 
 
+@with_state_partitions
 def stream_alerts_event_time(spark: SparkSession, root: str, delay: str = "24 hours") -> DataFrame:
     """Alerts on one-minute windows of payload time with a watermark, flushed at the end of input."""
     work, topic = _start(spark, root, "event-time-alerts")
@@ -117,6 +120,7 @@ def stream_alerts_event_time(spark: SparkSession, root: str, delay: str = "24 ho
     return run.store.read().select(*ALERT_COLUMNS)
 
 
+@with_state_partitions
 def topic_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Copy the raw topic into a bronze table partitioned by arrival date; return it read back."""
     work, topic = _start(spark, root, "bronze")
@@ -126,6 +130,7 @@ def topic_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@with_state_partitions
 def topic_to_lake(spark: SparkSession, root: str) -> DataFrame:
     """Decode the topic straight into the lake, partitioned by hour of arrival; return it read back."""
     work, topic = _start(spark, root, "topic-lake")
@@ -133,6 +138,7 @@ def topic_to_lake(spark: SparkSession, root: str) -> DataFrame:
     return read_lake(spark, f"{work}/lake")
 
 
+@with_state_partitions
 def read_topic(spark: SparkSession, root: str) -> DataFrame:
     """Read the whole topic as a restartable stream and count messages per partition."""
     work, topic = _start(spark, root, "read-topic")
@@ -141,6 +147,7 @@ def read_topic(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/partitions")
 
 
+@with_state_partitions
 def stream_account_exposure(spark: SparkSession, root: str) -> DataFrame:
     """Run the detector and keep a running at-risk summary per account over its alerts."""
     work, topic = _start(spark, root, "exposure")
@@ -149,6 +156,7 @@ def stream_account_exposure(spark: SparkSession, root: str) -> DataFrame:
     return read_summary(spark, f"{work}/summary")
 
 
+@with_state_partitions
 def stream_fanout_counts(spark: SparkSession, root: str) -> DataFrame:
     """One topic stream feeding the alert and the landing branch; rows read and written per branch."""
     work, topic = _start(spark, root, "fanout")
@@ -181,6 +189,7 @@ def stream_fanout_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "branch string, input_rows bigint, output_rows bigint")
 
 
+@with_state_partitions
 def stream_alerts_processing_time(spark: SparkSession, root: str, size: str = "1 minute",
                                   timeout_seconds: float = 600.0) -> DataFrame:
     """Alerts on windows of processing time, closed by heartbeats; returns the alerts of the run."""

@@ -124,6 +124,29 @@ class MetricTotals(StreamingQueryListener):
         return self.totals.get((query_name, metric), 0)
 
 
+def with_state_partitions(job):
+    """Run a streaming job with one shuffle (and state) partition per core.
+
+    A query fixes its number of state partitions when it first starts, from
+    ``spark.sql.shuffle.partitions``; the session default (often 200) would
+    give every micro-batch hundreds of nearly empty state tasks. The caller's
+    setting is restored when the job returns.
+    """
+    import functools
+
+    @functools.wraps(job)
+    def run(spark, *args, **kwargs):
+        key = "spark.sql.shuffle.partitions"
+        before = spark.conf.get(key)
+        spark.conf.set(key, str(spark.sparkContext.defaultParallelism))
+        try:
+            return job(spark, *args, **kwargs)
+        finally:
+            spark.conf.set(key, before)
+
+    return run
+
+
 def count_metric(df: DataFrame, name: str) -> DataFrame:
     """Observe the number of rows passing this point under ``name.rows``."""
     return df.observe(name, F.count(F.lit(1)).alias("rows"))
