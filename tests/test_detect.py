@@ -91,3 +91,16 @@ def test_to_transactions_fills_id_time_and_currency(spark):
     rows = to_transactions(df, {"account_id": "who", "amount": "amt"}).collect()
     assert [r["amount"] for r in rows] == [1.0, None]
     assert all(len(r["transaction_id"]) == 36 and r["timestamp"] is not None and r["currency"] == "MYR" for r in rows)
+
+
+def test_window_totals_scan_reads_only_payload_and_time(spark, data_root):
+    import os
+
+    from ledgerwatch.plans import topic
+
+    df = topic.window_totals(spark, os.path.join(data_root, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert len(scans) == 1
+    assert "[value#" in scans[0] and "timestamp#" in scans[0] and "key#" not in scans[0]
+    assert plan.count("parseJson") + plan.count("try_parse_json") == 1
