@@ -86,3 +86,12 @@ def test_stream_equals_batch_reference(spark, data_root, job, sql):
     root = os.path.join(data_root, "sf0.01")
     problems = compare(job(spark, root), root, sql, money_slack=0.011)
     assert not problems, "\n".join(problems)
+
+
+PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+
+
+@pytest.mark.parametrize("job", [c[0] for c in CASES], ids=[c[0].__name__ for c in CASES])
+def test_batch_plans_run_no_python(spark, data_root, job):
+    plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in PYTHON_NODES)
