@@ -125,8 +125,8 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _still_apart(most: int):
     """Compares the texts of each group that are in different components.
 
-    For each text and other component the ``most`` likeliest partners are given;
-    ``more`` says whether there were others.
+    Each component needs one link to grow, so only its ``most`` likeliest pairs are
+    given; ``more`` says whether there were others.
     """
     limit = largest_difference()
 
@@ -149,7 +149,7 @@ def _still_apart(most: int):
                     found.append((x[fit], y[fit], apart[fit]))
             x, y, apart = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int),) * 3
             pairs = pd.DataFrame({"a": ids[x], "b": ids[y], "ca": comp[x], "cb": comp[y], "apart": apart}).drop_duplicates(["a", "b"])
-            rank = np.minimum(*(pairs.sort_values("apart").groupby(c).cumcount().reindex(pairs.index) for c in (["a", "cb"], ["b", "ca"])))
+            rank = np.minimum(*(pairs.sort_values("apart").groupby(c).cumcount().reindex(pairs.index) for c in ("ca", "cb")))
             pairs["more"] = (rank >= most).any()
             yield pa.RecordBatch.from_pandas(pairs.loc[rank < most, ["a", "b", "more"]], preserve_index=False)
 
@@ -190,15 +190,17 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     texts = staged(plain.join(banded.select("id").distinct(), "id"), "texts")
     links = staged(confirm(stars, texts), "links")
-    most = 4
+    most = 1
     while True:
         groups = staged(components(links), "components")
         pairs = staged(_leftovers(banded, groups, sketches, most), "pairs")
-        new = staged(confirm(pairs.select("a", "b").distinct(), texts), "links")
-        if new.isEmpty():
-            if pairs.filter("more").isEmpty():
-                break
-        links, most = links.union(new), most * 8
+        if pairs.isEmpty():
+            break
+        links = links.union(staged(confirm(pairs.select("a", "b").distinct(), texts), "links"))
+        if pairs.filter("more").isEmpty():
+            groups = components(links)
+            break
+        most *= 4
 
     joined = classes.select(*same, F.col("id").alias("_class")).join(groups.withColumnRenamed("id", "_class"), "_class", "left")
     joined = joined.select(*same, F.coalesce("component_id", "_class").alias("component_id"))
