@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, functions as F
 
 SPACE = "▁"
 WORD = re.compile(" *[^ ]+| +$")
-#: Most words and piece pairs remembered by a worker; beyond it the memory starts afresh.
+#: Most words remembered by a worker, and a quarter of the most piece pairs; beyond it the memory starts afresh.
 REMEMBERED = 300_000
 
 
@@ -52,27 +52,30 @@ class PieceCodec:
         self.matcher.make_automaton()
         self.rank = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.words: dict[str, tuple[list[int], str]] = {}
-        self.neighbours: dict[tuple[int, int], bool] = {}
+        self.neighbours: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbouring parts, best rank first and leftmost among equals, until none merges."""
-        parts = list(text)
-        while len(parts) > 1:
-            joined = [a + b for a, b in zip(parts, parts[1:])]
-            best = max(range(len(joined)), key=lambda k: (self.rank.get(joined[k], float("-inf")), -k))
-            if joined[best] not in self.rank:
-                break
-            parts[best : best + 2] = [joined[best]]
-        return parts
+        parts, rank = list(text), self.rank
+        while True:
+            best, at = float("-inf"), -1
+            for k in range(len(parts) - 1):
+                own = rank.get(parts[k] + parts[k + 1])
+                if own is not None and own > best:
+                    best, at = own, k
+            if at < 0:
+                return parts
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether merging the joined text of two pieces gives these two; ``left`` -1 is the start."""
-        known = self.neighbours.get((left, right))
+        pair = left << 32 | right
+        known = self.neighbours.get(pair)
         if known is None:
-            if len(self.neighbours) > REMEMBERED:
+            if len(self.neighbours) > 4 * REMEMBERED:
                 self.neighbours.clear()
             own = ([self.texts[left]] if left >= 0 else []) + [self.texts[right]]
-            known = self.neighbours[left, right] = self.merged("".join(own)) == own
+            known = self.neighbours[pair] = self.merged("".join(own)) == own
         return known
 
     def encode_word(self, word: str) -> list[int]:
@@ -132,6 +135,8 @@ class PieceCodec:
         return self._text(ids).removeprefix(" ")
 
     def _text(self, ids: list[int]) -> str:
+        if self.byte_of.keys().isdisjoint(ids):
+            return "".join([self.texts[i] for i in ids]).replace(SPACE, " ")
         out = bytearray()
         for i in ids:
             if i in self.byte_of:
