@@ -16,6 +16,7 @@ different components are compared further, inside tasks of bounded size.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -31,6 +32,8 @@ BANDS, ROWS = 45, 5
 SKETCH_WORDS = 16
 #: Estimated similarity below which a candidate is dropped: four standard errors of the signature under the threshold.
 SURELY_BELOW = 0.63
+#: Pairs that a component offers per band and round; the next number is used once the last one brings no new link.
+TRIES = (1, 5)
 BLOCK = 2048
 SALT_ROWS = 1000
 
@@ -122,38 +125,37 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def _still_apart(most: int):
-    """Compares the texts of each group that are in different components.
+def _still_apart(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Likely pairs among the texts of each group that are in different components.
 
-    Each component needs one link to grow, so only its ``most`` likeliest pairs are
-    given; ``more`` says whether there were others.
+    A component needs one link to grow. So for each of them only its ``most``
+    likeliest pairs are given, and as many with the group's largest component.
     """
     limit = largest_difference()
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_groups(batches, ["bucket", "left", "right"]):
-            ids, comp, size = (table.column(c).to_numpy() for c in ("id", "component_id", "n_shingles"))
-            sketch = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_WORDS)
-            found = []
-            for lo, hi in zip(starts, [*starts[1:], len(ids)]):
-                for k in range(lo, hi - 1, 256):
-                    rows = np.arange(k, min(k + 256, hi - 1))
-                    x, y = np.nonzero((comp[rows][:, None] != comp[lo:hi]) & (rows[:, None] < np.arange(lo, hi)))
-                    x, y = x + k, y + lo
-                    fit = 100 * np.minimum(size[x], size[y]) >= PERCENT * np.maximum(size[x], size[y])
-                    x, y = x[fit], y[fit]
-                    apart = np.zeros(len(x), np.int64)
-                    for w in range(SKETCH_WORDS):
-                        apart += np.bitwise_count(sketch[x, w] ^ sketch[y, w])
-                    fit = apart <= limit
-                    found.append((x[fit], y[fit], apart[fit]))
-            x, y, apart = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int),) * 3
-            pairs = pd.DataFrame({"a": ids[x], "b": ids[y], "ca": comp[x], "cb": comp[y], "apart": apart}).drop_duplicates(["a", "b"])
-            rank = np.minimum(*(pairs.sort_values("apart").groupby(c).cumcount().reindex(pairs.index) for c in ("ca", "cb")))
-            pairs["more"] = (rank >= most).any()
-            yield pa.RecordBatch.from_pandas(pairs.loc[rank < most, ["a", "b", "more"]], preserve_index=False)
-
-    return compare
+    for table, starts in whole_groups(batches, ["bucket", "left", "right"]):
+        ids, comp, size = (table.column(c).to_numpy() for c in ("id", "component_id", "n_shingles"))
+        sketch = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_WORDS)
+        found = []
+        for lo, hi in zip(starts, [*starts[1:], len(ids)]):
+            names, n = np.unique(comp[lo:hi], return_counts=True)
+            largest = names[n.argmax()]
+            for k in range(lo, hi - 1, 256):
+                rows = np.arange(k, min(k + 256, hi - 1))
+                x, y = np.nonzero((comp[rows][:, None] != comp[lo:hi]) & (rows[:, None] < np.arange(lo, hi)))
+                x, y = x + k, y + lo
+                fit = 100 * np.minimum(size[x], size[y]) >= PERCENT * np.maximum(size[x], size[y])
+                x, y = x[fit], y[fit]
+                apart = np.zeros(len(x), np.int64)
+                for w in range(SKETCH_WORDS):
+                    apart += np.bitwise_count(sketch[x, w] ^ sketch[y, w])
+                fit = apart <= limit
+                x, y = x[fit], y[fit]
+                found.append((x, y, apart[fit], (comp[x] == largest) | (comp[y] == largest)))
+        x, y, apart, large = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int),) * 4
+        pairs = pd.DataFrame({"a": ids[x], "b": ids[y], "ca": comp[x], "cb": comp[y], "apart": apart, "large": large})
+        pairs = pairs.sort_values("apart", kind="stable").drop_duplicates(["a", "b"])
+        best = (pairs.groupby(["ca", "large"]).cumcount() < most) | (pairs.groupby(["cb", "large"]).cumcount() < most)
+        yield pa.RecordBatch.from_pandas(pairs.loc[best, ["a", "b"]], preserve_index=False)
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -190,17 +192,15 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
     texts = staged(plain.join(banded.select("id").distinct(), "id"), "texts")
     links = staged(confirm(stars, texts), "links")
-    most = 1
-    while True:
-        groups = staged(components(links), "components")
-        pairs = staged(_leftovers(banded, groups, sketches, most), "pairs")
-        if pairs.isEmpty():
-            break
-        links = links.union(staged(confirm(pairs.select("a", "b").distinct(), texts), "links"))
-        if pairs.filter("more").isEmpty():
-            groups = components(links)
-            break
-        most *= 4
+    # Until the likeliest pairs of all components, over all bands, bring no new link.
+    groups, tries = staged(components(links), "components"), list(TRIES)
+    while tries:
+        new = staged(confirm(_leftovers(banded, groups, sketches, tries[0]).distinct(), texts), "links")
+        if new.isEmpty():
+            tries.pop(0)
+        else:
+            links = links.union(new)
+            groups = staged(components(links), "components")
 
     joined = classes.select(*same, F.col("id").alias("_class")).join(groups.withColumnRenamed("id", "_class"), "_class", "left")
     joined = joined.select(*same, F.coalesce("component_id", "_class").alias("component_id"))
@@ -231,4 +231,4 @@ def _leftovers(banded: DataFrame, groups: DataFrame, sketches: DataFrame, most:
         .select("bucket", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "id", "component_id", "n_shingles", "sketch")
     )
     rows = rows.repartition("bucket", "left", "right").sortWithinPartitions("bucket", "left", "right")
-    return rows.mapInArrow(_still_apart(most), "a bigint, b bigint, more boolean")
+    return rows.mapInArrow(partial(_still_apart, most=most), "a bigint, b bigint")
