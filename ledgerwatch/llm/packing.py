@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 from ledgerwatch.llm.batches import staged
 from ledgerwatch.llm.byte_codec import byte_codec
 
-ROUNDS, LEARNING_RATE = 60, 0.02
+ROUNDS, LEARNING_RATE = 5, 0.3
 #: Tokens that a sequence planned by the linear program may leave free; pieces of others are packed best fit.
-SLACK = 3
+SLACK = 0
 RANK_BUCKETS = 256
 Plan = list[tuple[tuple[int, ...], int]]
 
