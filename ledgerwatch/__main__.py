@@ -20,11 +20,11 @@ def _detect(spark: SparkSession, args) -> None:
     from ledgerwatch.streaming import detector as det
 
     root = args.work.rstrip("/")
-    store = AlertStore(spark, f"{root}/alerts")
+    store = AlertStore(spark, f"{root}/alerts", args.on_error)
     trigger = {"processingTime": args.trigger}
     queries = [
         det.alert_query(read_topic(spark, args.brokers, args.topic, args.starting), store, f"{root}/checkpoints/alerts",
-                        threshold=args.threshold, size=args.window, on_error=args.on_error,
+                        threshold=args.threshold, size=args.window, delay=args.delay, on_error=args.on_error,
                         flush_folder=f"{root}/flush", trigger=trigger),
         det.landing_query(read_topic(spark, args.brokers, args.topic, args.starting), f"{root}/landing",
                           f"{root}/checkpoints/landing"),
@@ -46,11 +46,11 @@ def _sync(spark: SparkSession, args) -> None:
 
 def _report(spark: SparkSession, args) -> None:
     from ledgerwatch.operators.reports import hourly_dashboard
-    from ledgerwatch.sources.alerts import read_alerts_parquet
+    from ledgerwatch.sinks.alert_store import AlertStore
 
-    rows, totals = hourly_dashboard(read_alerts_parquet(spark, args.alerts), args.as_of)
+    rows, totals = hourly_dashboard(AlertStore(spark, args.alerts).read(), args.as_of)
     totals.show(truncate=False)
-    rows.show(args.rows, truncate=False)
+    rows.show(args.rows or max(rows.count(), 1), truncate=False)
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -63,6 +63,7 @@ def main(argv: list[str] | None = None) -> None:
     d.add_argument("--work", required=True, help="shared folder for the store, landing and checkpoints")
     d.add_argument("--threshold", type=float, default=10_000.0)
     d.add_argument("--window", default="1 minute")
+    d.add_argument("--delay", default="10 minutes", help="how late a message may come and still count")
     d.add_argument("--on-error", default="fail", choices=["fail", "quarantine"])
     d.add_argument("--trigger", default="10 seconds")
     s = sub.add_parser("sync")
@@ -71,9 +72,9 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--ledger", required=True)
     s.add_argument("--idle", type=int, default=10)
     r = sub.add_parser("report")
-    r.add_argument("--alerts", required=True, help="folder of a stored alert version")
+    r.add_argument("--alerts", required=True, help="root folder of the alert store")
     r.add_argument("--as-of", default=None)
-    r.add_argument("--rows", type=int, default=50)
+    r.add_argument("--rows", type=int, default=None, help="accounts to print; all by default")
     args = parser.parse_args(argv)
 
     from ledgerwatch.session import configure

@@ -33,6 +33,19 @@ REASONS = ("no_value", "malformed", "bad_account", "bad_amount")
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
+# Text that counts as a number: decimal digits with an optional sign, point and exponent.
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def _as_array(text: Column) -> Column:
+    """``text`` read as the only element of a JSON array.
+
+    The parser stops after the first value. Inside an array, whatever follows it
+    breaks the array or is a second element.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
 def _field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
@@ -41,8 +54,7 @@ def _text(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "string")
 
 
-# A numeric account id as written in the payload: the first "account_id" key
-# followed by a JSON number.
+# Numeric account ids as written in the payload.
 _NUMERIC_ACCOUNT = r'"account_id"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 
 
@@ -53,9 +65,11 @@ def _account_text(text: Column) -> Column:
     as 0), so a numeric id is taken from the payload text itself.
     """
     numeric = F.col("_acc_t").rlike(_NUMBER_TYPE)
-    literal = F.regexp_extract(text, _NUMERIC_ACCOUNT, 1)
     as_variant = F.variant_get("_acc", "$", "string")
-    return F.when(numeric & (literal != ""), literal).otherwise(as_variant)
+    # Nested objects can have the key too: the spelling must have the field's own value.
+    same = lambda found: found.try_cast("double") == as_variant.try_cast("double")
+    literal = F.get(F.filter(F.regexp_extract_all(text, F.lit(_NUMERIC_ACCOUNT), F.lit(1)), same), F.lit(0))
+    return F.when(numeric, F.coalesce(literal, as_variant)).otherwise(as_variant)
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -71,7 +85,10 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     parsed = messages.withColumnRenamed("timestamp", "arrival").select(
         "*",
-        F.when(F.is_valid_utf8(text), F.try_parse_json(text)).alias("_v"),
+        F.when(F.is_valid_utf8(text), _as_array(text)).alias("_all"),
+    ).select(
+        "*",
+        F.when(F.variant_get("_all", "$[1]", "variant").isNull(), F.variant_get("_all", "$[0]", "variant")).alias("_v"),
     )
     typed = parsed.select(
         "*",
@@ -88,7 +105,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     amt_num = F.col("_amt_num")
     finite = amt_num.isNotNull() & ~F.isnan(amt_num) & (F.abs(amt_num) != F.lit(float("inf")))
     amount_ok = amt_t.isNull() | (amt_t == "VOID") | (
-        (amt_t.rlike(_NUMBER_TYPE) | (amt_t == "STRING")) & finite
+        (amt_t.rlike(_NUMBER_TYPE) | ((amt_t == "STRING") & F.try_variant_get("_amt", "$", "string").rlike(_DECIMAL))) & finite
     )
     acc_t = F.col("_acc_t")
     account_ok = acc_t.isNotNull() & ~acc_t.isin("VOID") & ~acc_t.startswith("OBJECT") & ~acc_t.startswith("ARRAY")

@@ -33,7 +33,7 @@ def threshold_sweep(totals: DataFrame, thresholds=SWEEP_THRESHOLDS) -> DataFrame
     above ``t``. One row per threshold, zeros included.
     """
     r = round_cents(F.col("amount_sum"))
-    money = to_money(r)
+    money = r.cast("decimal(22,2)")  # totals beyond an alert row's width count too
     per_account = totals.groupBy("account_id").agg(
         F.max(r).alias("top"),
         *[F.count_if(r > F.lit(float(t))).alias(f"n{i}") for i, t in enumerate(thresholds)],

@@ -20,7 +20,7 @@ from ledgerwatch.schemas import ALERT_COLUMNS
 from ledgerwatch.session import configure, table_path, work_dir
 from ledgerwatch.sinks.alert_store import AlertStore
 from ledgerwatch.sinks.lake import read_lake
-from ledgerwatch.sources.topic import replay_topic
+from ledgerwatch.sources.topic import stream_topic_files
 from ledgerwatch.streaming import detector as det
 from ledgerwatch.streaming.exposure import exposure_query, read_summary
 from ledgerwatch.streaming.processing_time import processing_time_alerts
@@ -48,38 +48,36 @@ class DetectorRun:
 
 
 def run_detector(spark: SparkSession, topic_path: str, work: str, *, time_col: str = "arrival",
-                 size: str = "1 minute", delay: str = "0 seconds", on_error: str = "quarantine",
+                 size: str = "1 minute", delay: str = det.DEFAULT_DELAY, on_error: str = "quarantine", input_ended: bool = True,
                  land: bool = True, max_files_per_trigger: int | None = None) -> DetectorRun:
     """Run the detector with its quarantine and landing branches until the topic is read.
 
     Each branch has its own checkpoint under ``work``; rerunning with the
     same ``work`` resumes from the checkpoints. Metrics are summed from every
-    progress event of the alert query.
+    progress event of the alert query. Windows still filling are closed only if
+    ``input_ended``: pass False when a later run is to go on with the topic.
     """
-    store = AlertStore(spark, f"{work}/alerts")
+    store = AlertStore(spark, f"{work}/alerts", on_error)
     listener = MetricTotals()
     spark.streams.addListener(listener)
     name = f"alerts-{work.rstrip('/').rpartition('/')[2]}"
     alerts = det.alert_query(
-        replay_topic(spark, topic_path, max_files_per_trigger), store, f"{work}/checkpoints/alerts",
+        stream_topic_files(spark, topic_path, max_files_per_trigger), store, f"{work}/checkpoints/alerts",
         time_col=time_col, size=size, delay=delay, on_error=on_error, flush_folder=f"{work}/flush", name=name,
     )
     branches = []
     if on_error == "quarantine":
-        branches.append(det.quarantine_query(replay_topic(spark, topic_path, max_files_per_trigger),
+        branches.append(det.quarantine_query(stream_topic_files(spark, topic_path, max_files_per_trigger),
                                              f"{work}/quarantine", f"{work}/checkpoints/quarantine",
                                              name=f"quarantine-{name}"))
     if land:
-        branches.append(det.landing_query(replay_topic(spark, topic_path, max_files_per_trigger),
+        branches.append(det.landing_query(stream_topic_files(spark, topic_path, max_files_per_trigger),
                                           f"{work}/landing", f"{work}/checkpoints/landing",
                                           name=f"landing-{name}"))
     try:
         alerts.processAllAvailable()
-        margin = det.flush_margin(size)
-        if delay.split()[0] != "0":
-            n, unit = delay.split()
-            margin += det.flush_margin(f"{n} {unit}")
-        flush_windows(spark, alerts, f"{work}/flush", margin)
+        if input_ended:
+            flush_windows(spark, alerts, f"{work}/flush", det.flush_margin(size, delay))
         for q in branches:
             q.processAllAvailable()
     finally:
@@ -108,7 +106,7 @@ def fraud_detector_job(spark: SparkSession, root: str) -> DataFrame:
 def landing_zone_sink_job(spark: SparkSession, root: str) -> DataFrame:
     """Land every accepted transaction as JSON lines; return the landing folder read back."""
     work, topic = _start(spark, root, "landing-sink")
-    run_to_end(det.landing_query(replay_topic(spark, topic), f"{work}/landing", f"{work}/checkpoints/landing"))
+    run_to_end(det.landing_query(stream_topic_files(spark, topic), f"{work}/landing", f"{work}/checkpoints/landing"))
     return det.read_landed(spark, f"{work}/landing")
 
 
@@ -124,7 +122,7 @@ def stream_alerts_event_time(spark: SparkSession, root: str, delay: str = "24 ho
 def topic_to_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Copy the raw topic into a bronze table partitioned by arrival date; return it read back."""
     work, topic = _start(spark, root, "bronze")
-    run_to_end(bronze_query(replay_topic(spark, topic), f"{work}/bronze", f"{work}/checkpoints/bronze"))
+    run_to_end(bronze_query(stream_topic_files(spark, topic), f"{work}/bronze", f"{work}/checkpoints/bronze"))
     return spark.read.parquet(f"{work}/bronze").select(
         "partition", "offset", "key", "value", "arrival", "arrival_date"
     )
@@ -134,7 +132,7 @@ def topic_to_bronze(spark: SparkSession, root: str) -> DataFrame:
 def topic_to_lake(spark: SparkSession, root: str) -> DataFrame:
     """Decode the topic straight into the lake, partitioned by hour of arrival; return it read back."""
     work, topic = _start(spark, root, "topic-lake")
-    run_to_end(lake_rows_query(replay_topic(spark, topic), f"{work}/lake", f"{work}/checkpoints/lake"))
+    run_to_end(lake_rows_query(stream_topic_files(spark, topic), f"{work}/lake", f"{work}/checkpoints/lake"))
     return read_lake(spark, f"{work}/lake")
 
 
@@ -142,7 +140,7 @@ def topic_to_lake(spark: SparkSession, root: str) -> DataFrame:
 def read_topic(spark: SparkSession, root: str) -> DataFrame:
     """Read the whole topic as a restartable stream and count messages per partition."""
     work, topic = _start(spark, root, "read-topic")
-    run_to_end(partition_counts_query(replay_topic(spark, topic), f"{work}/partitions",
+    run_to_end(partition_counts_query(stream_topic_files(spark, topic), f"{work}/partitions",
                                       f"{work}/checkpoints/partitions"))
     return spark.read.parquet(f"{work}/partitions")
 
@@ -163,7 +161,7 @@ def stream_fanout_counts(spark: SparkSession, root: str) -> DataFrame:
     listener = MetricTotals()
     spark.streams.addListener(listener)
     try:
-        source = replay_topic(spark, topic)
+        source = stream_topic_files(spark, topic)
         store = AlertStore(spark, f"{work}/alerts")
         alerts = det.alert_query(source, store, f"{work}/checkpoints/alerts", on_error="quarantine",
                                  flush_folder=f"{work}/flush", name=f"alerts-{work[-12:]}")
@@ -196,7 +194,7 @@ def stream_alerts_processing_time(spark: SparkSession, root: str, size: str = "1
     work, topic = _start(spark, root, "processing-time")
     store = AlertStore(spark, f"{work}/alerts")
     query = (
-        processing_time_alerts(replay_topic(spark, topic), size=size)
+        processing_time_alerts(stream_topic_files(spark, topic), size=size)
         .writeStream.outputMode("append")
         .foreachBatch(store.sink())
         .option("checkpointLocation", f"{work}/checkpoints/alerts")
@@ -220,6 +218,8 @@ def stream_alerts_processing_time(spark: SparkSession, root: str, size: str = "1
                     query.processAllAvailable()
                     break
                 time.sleep(1.0)
+            else:
+                raise TimeoutError(f"windows up to {window_end} were still open after {timeout_seconds:g} s")
     finally:
         query.stop()
     return store.read().select(*ALERT_COLUMNS)

@@ -23,6 +23,8 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC and make sure a checkpoint folder is known."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A payload that repeats a key is still an object; its last value counts.
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     checkpoint_root(spark)
     return spark
 

@@ -43,6 +43,10 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
+#: A file written again under its old name counts as a new one.
+FILE = ["path", "size_bytes", "modified_at"]
+
+
 def sync_landing(
     spark: SparkSession,
     landing: str,
@@ -69,7 +73,7 @@ def sync_landing(
     listing, lines = scan_landing(spark, landing, pattern)
     folder = landing.rstrip("/").rpartition("/")[2]
     candidates = ld.settled(listing, as_of, folder, idle_seconds, pattern.lstrip("*"))
-    candidates = candidates.join(read_ledger(spark, ledger).select("path"), "path", "left_anti").cache()
+    candidates = candidates.join(read_ledger(spark, ledger).select(*FILE), FILE, "left_anti").cache()
     try:
         good, withheld, per_file = ld.split_files(candidates, lines)
         withheld = withheld.cache()
@@ -89,7 +93,7 @@ def sync_landing(
         commit.commit(spark, ledger, run)
         commit.publish(spark, lake_root, run, created_here=True)
         commit.publish(spark, ledger, run, created_here=True)
-        done = read_ledger(spark, ledger).join(candidates.select("path", "modified_at"), ["path", "modified_at"], "left_semi")
+        done = read_ledger(spark, ledger).join(candidates.select(*FILE), FILE, "left_semi")
         return SyncReport(converted=done.select("path", "rows"), withheld=withheld, rows_written=written)
     finally:
         candidates.unpersist()

@@ -8,23 +8,8 @@ from ledgerwatch.session import table_path
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
-    """Table ``name`` of folder ``root`` (``<root>/<name>.parquet``).
-
-    A scan with fewer splits than the cluster has cores (a small file with one
-    row group, say) is spread round-robin over the cores, so decoding and the
-    partial aggregates run in parallel. Large tables already have a split per
-    row group and are read as they are.
-    """
+    """Table ``name`` of folder ``root`` (``<root>/<name>.parquet``)."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.parquet(table_path(root, name))
-    return spread(df)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartition of a DataFrame whose scan has too few partitions."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return reader.parquet(table_path(root, name))

@@ -55,16 +55,3 @@ def stream_topic_files(spark: SparkSession, path: str, max_files_per_trigger: in
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
-
-
-def replay_topic(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """:func:`stream_topic_files`, spread over the cores when the files have few splits.
-
-    A replay of one small file would otherwise decode in a single task; a
-    large replay has a split per row group and is read as it is.
-    """
-    stream = stream_topic_files(spark, path, max_files_per_trigger)
-    cores = spark.sparkContext.defaultParallelism
-    if spark.read.schema(MESSAGE).parquet(path).rdd.getNumPartitions() < cores:
-        return stream.repartition(cores)
-    return stream

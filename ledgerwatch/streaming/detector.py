@@ -22,7 +22,8 @@ from ledgerwatch.schemas import LANDED
 from ledgerwatch.sinks.alert_store import AlertStore
 from ledgerwatch.streaming.runner import count_metric, flush_source
 
-ZERO = "0 seconds"
+#: How far behind the latest message others may come and still count.
+DEFAULT_DELAY = "10 minutes"
 
 
 def decoded_stream(messages: DataFrame, on_error: str = "fail") -> DataFrame:
@@ -40,7 +41,7 @@ def window_alerts(
     time_col: str = "arrival",
     size: str = DEFAULT_WINDOW,
     threshold: float = DEFAULT_THRESHOLD,
-    delay: str = ZERO,
+    delay: str = DEFAULT_DELAY,
     flush: DataFrame | None = None,
 ) -> DataFrame:
     """Streaming alerts: watermark, tumbling-window totals, threshold.
@@ -67,7 +68,7 @@ def alert_query(
     time_col: str = "arrival",
     size: str = DEFAULT_WINDOW,
     threshold: float = DEFAULT_THRESHOLD,
-    delay: str = ZERO,
+    delay: str = DEFAULT_DELAY,
     on_error: str = "fail",
     flush_folder: str | None = None,
     name: str = "alerts",
@@ -137,6 +138,7 @@ def window_seconds(size: str) -> int:
     return int(n) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
 
 
-def flush_margin(size: str) -> dt.timedelta:
+def flush_margin(size: str, delay: str = DEFAULT_DELAY) -> dt.timedelta:
     """How far past the last event time a flush row must be to close its window."""
-    return dt.timedelta(seconds=window_seconds(size) + 1)
+    late = 0 if delay.split()[0] == "0" else window_seconds(delay)
+    return dt.timedelta(seconds=window_seconds(size) + late + 1)

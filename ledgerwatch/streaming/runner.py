@@ -119,6 +119,7 @@ class MetricTotals(StreamingQueryListener):
             if self.last_batch.get(name, -1) >= last.batchId:
                 return
             time.sleep(0.1)
+        raise TimeoutError(f"no progress event of batch {last.batchId} of {name} within {timeout_seconds:g} s")
 
     def get(self, query_name: str, metric: str) -> float:
         return self.totals.get((query_name, metric), 0)

@@ -5,6 +5,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql.utils import CapturedException
 
 from ledgerwatch.operators import decode as dec
+from ledgerwatch.session import configure
 from tests.helpers import messages
 
 # Made-up payloads covering each decoding rule.
@@ -79,3 +80,19 @@ def test_quarantine_keeps_raw_bytes(spark):
     raw = b'{"account_id":"ACC-\xff"}'
     rej = dec.rejected(dec.classify_messages(messages(spark, [raw]))).collect()
     assert rej[0]["raw_value"] == bytearray(raw) and rej[0]["reason"] == "malformed"
+
+
+@pytest.mark.parametrize("payload, outcome, account, amount", [
+    ('{"account_id": "a", "amount": 1} {"account_id": "b"}', "malformed", None, None),
+    ('{"account_id": "a", "amount": 1}garbage', "malformed", None, None),
+    ('{"account_id": "a", "amount": 1, "memo": {"k": 1, "k": 2}}', "accepted", "a", 1.0),
+    ('{"device": {"account_id": 5}, "account_id": 123, "amount": 2}', "accepted", "123", 2.0),
+    ('{"account_id": "a", "amount": "12.5d"}', "bad_amount", None, None),
+    ('{"account_id": "a", "amount": "0x1p3"}', "bad_amount", None, None),
+    ('{"account_id": "a", "amount": " 12.5 "}', "accepted", "a", 12.5),
+])
+def test_exact_reading(spark, payload, outcome, account, amount):
+    """Made-up payloads: text after the object, repeated keys, nested ids, numbers in other notations."""
+    configure(spark)
+    row = dec.classify_messages(messages(spark, [payload])).first()
+    assert (row.outcome, row.account_id, row.amount) == (outcome, account, amount)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators.decode import decode_transactions
 from ledgerwatch.operators.detect import detect_alerts
+from ledgerwatch.plans.streams import run_detector
 from ledgerwatch.session import work_dir
 from ledgerwatch.sinks.alert_store import AlertStore
 from ledgerwatch.sources.topic import stream_topic_files
@@ -65,7 +66,7 @@ def test_event_time_late_row_is_dropped(spark):
     def run(items, flush):
         timed_messages(spark, items).write.mode("append").parquet(source)
         q = det.alert_query(stream_topic_files(spark, source), store, f"{work}/ck", time_col="event_time",
-                            on_error="quarantine", threshold=10000.0)
+                            on_error="quarantine", threshold=10000.0, delay="0 seconds")
         try:
             q.processAllAvailable()
             return [p.stateOperators[0].numRowsDroppedByWatermark for p in q.recentProgress if p.stateOperators]
@@ -141,3 +142,22 @@ def test_topic_copies_survive_a_restart(spark):
     assert read_lake(spark, f"{work}/lake").count() == len(items) - 2
     counts = spark.read.parquet(f"{work}/counts").agg(F.sum("message_count")).first()[0]
     assert counts == len(items)
+
+
+def test_windows_stay_open_between_runs_and_files_may_come_out_of_order(spark):
+    """Made-up messages: a minute's amounts arrive over two runs, then a file from an earlier minute."""
+    work = work_dir(spark, "test-resume")
+    source = f"{work}/topic"
+
+    def run(items, ended):
+        timed_messages(spark, items).coalesce(1).write.mode("append").parquet(source)
+        return run_detector(spark, source, f"{work}/job", input_ended=ended, land=False, max_files_per_trigger=1).store.read()
+
+    run([("2026-02-21 10:03:05", payload("ACC-1", 6000.0))], False)
+    run([("2026-02-21 10:03:40", payload("ACC-1", 6000.0))], False)
+    run([("2026-02-21 10:01:00", payload("ACC-2", 11000.0))], False)
+    # An amount that no alert row can hold is set aside and does not stop the stream.
+    stored = run([("2026-02-21 10:04:00", payload("ACC-3", 2e10)), ("2026-02-21 10:04:01", payload("ACC-4", 12000.0))], True)
+    assert sorted((r.account_id, float(r.total_amount)) for r in stored.collect()) == [
+        ("ACC-1", 12000.0), ("ACC-2", 11000.0), ("ACC-4", 12000.0),
+    ]
