@@ -104,17 +104,17 @@ def lattice(pieces: Pieces, data: np.ndarray, starts: np.ndarray, ends: np.ndarr
     return Lattice(first, first + sizes, node, node + length, piece, word[begin])
 
 
-def _sweep(score: np.ndarray, source: np.ndarray, target: np.ndarray, step: np.ndarray, log_p: np.ndarray) -> None:
+def _sweep(score: np.ndarray, source: np.ndarray, target: np.ndarray, step: np.ndarray, piece: np.ndarray, log_p: np.ndarray) -> None:
     """Fill in ``score`` at the targets, which depend on sources of smaller steps only."""
-    order = np.lexsort((target, step))
-    source, target, step, log_p = source[order], target[order], step[order], log_p[order]
+    order = np.argsort(step * (int(target.max()) + 1) + target)
+    source, target, step, piece = source[order], target[order], step[order], piece[order]
     new = np.flatnonzero(np.diff(target, prepend=-1) | np.diff(step, prepend=-1))
     bounds = np.flatnonzero(np.diff(step[new], prepend=-1, append=-1))
     new = np.append(new, len(target))
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         a, b = new[lo], new[hi]
         runs = new[lo:hi] - a
-        value = score[source[a:b]] + log_p[a:b]
+        value = score.take(source[a:b], axis=0) + log_p.take(piece[a:b], axis=0)
         top = np.maximum.reduceat(value, runs)
         value = np.exp(value - np.repeat(top, np.diff(np.append(runs, b - a)), axis=0))
         score[target[a + runs]] = top + np.log(np.add.reduceat(value, runs))
@@ -123,7 +123,7 @@ def _sweep(score: np.ndarray, source: np.ndarray, target: np.ndarray, step: np.n
 def forward(arcs: Lattice, log_p: np.ndarray) -> np.ndarray:
     """Log probability of reaching each node. ``log_p`` has a row per piece and a column per model."""
     score = np.zeros((arcs.last[-1] + 1, log_p.shape[1]))
-    _sweep(score, arcs.start, arcs.end, arcs.end - arcs.first[arcs.word], log_p[arcs.piece])
+    _sweep(score, arcs.start, arcs.end, arcs.end - arcs.first[arcs.word], arcs.piece, log_p)
     return score
 
 
@@ -134,7 +134,7 @@ def expected_uses(pieces: Pieces, words: Words, counts: np.ndarray, log_p: np.nd
         arcs = lattice(pieces, words.data, words.starts[lo:hi], words.ends[lo:hi])
         ahead = forward(arcs, log_p[:, None])[:, 0]
         behind = np.zeros((len(ahead), 1))
-        _sweep(behind, arcs.end, arcs.start, arcs.last[arcs.word] - arcs.start, log_p[arcs.piece][:, None])
+        _sweep(behind, arcs.end, arcs.start, arcs.last[arcs.word] - arcs.start, arcs.piece, log_p[:, None])
         share = np.exp(ahead[arcs.start] + log_p[arcs.piece] + behind[arcs.end, 0] - ahead[arcs.last][arcs.word])
         uses += np.bincount(arcs.piece, share * counts[lo:hi][arcs.word], pieces.size)
     return uses

@@ -48,8 +48,12 @@ class PieceCodec:
                 if SPACE in piece.lstrip(SPACE):
                     raise ValueError(f"piece {piece!r} holds a space inside: words can't be encoded on their own")
                 self.ids[piece] = i
-                self.matcher.add_word(piece, (len(piece), i))
+                self.matcher.add_word(piece, (len(piece) - 1, i))
         self.matcher.make_automaton()
+        self.sizes = [len(piece) for piece in self.texts]
+        # The longest other piece that each piece begins with.
+        starts = ((i, next((piece[:k] for k in range(len(piece) - 1, 0, -1) if piece[:k] in self.ids), None)) for piece, i in self.ids.items())
+        self.shorter = {i: self.ids.get(start, -1) for i, start in starts}
         self.rank = {piece: model.get_score(i) for piece, i in self.ids.items()}
         self.words: dict[str, tuple[list[int], str]] = {}
         self.neighbours: dict[int, bool] = {}
@@ -80,35 +84,35 @@ class PieceCodec:
 
     def encode_word(self, word: str) -> list[int]:
         """Ids of a stretch of text whose spaces are already ``▁``."""
-        matches: list[list[tuple[int, int]]] = [[] for _ in word]
-        for end, (length, piece) in self.matcher.iter(word):
-            matches[end - length + 1].append((length, piece))
-        failed, at, path, tried = 0, 0, [], [0]
-        # tried[k]: how many of the matches at the k-th piece's start, longest first, are used up.
+        longest = {end - back: piece for end, (back, piece) in self.matcher.iter(word)}
+        sizes, shorter, known = self.sizes, self.shorter, self.neighbours.get
+        failed, at, previous, path = 0, 0, -1, []
+        piece = longest.get(0, -1)
         while at < len(word):
-            options = matches[at]
-            previous = path[-1][1] if path else -1
-            if not options:  # not in the vocabulary: stands alone as its bytes
-                path.append((1, -1))
-                tried.append(0)
-                at += 1
-                continue
-            for k in range(tried[-1], len(options)):
-                length, piece = options[-1 - k]
-                if not failed >> (at + length) & 1 and self.may_follow(previous, piece):
-                    tried[-1] = k + 1
-                    path.append((length, piece))
-                    tried.append(0)
-                    at += length
+            while piece >= 0:
+                follows = known(previous << 32 | piece)
+                if (self.may_follow(previous, piece) if follows is None else follows) and not failed >> (at + sizes[piece]) & 1:
                     break
+                piece = shorter[piece]
+            if piece >= 0:
+                path.append(piece)
+                at += sizes[piece]
+                previous, piece = piece, longest.get(at, -1)
+            elif at not in longest:  # not in the vocabulary: stands alone as its bytes
+                path.append(-1)
+                at += 1
+                previous, piece = -1, longest.get(at, -1)
             else:
                 failed |= 1 << at
-                tried.pop()
-                at -= path.pop()[0]
+                last = path.pop()
+                at -= sizes[last]
+                previous, piece = path[-1] if path else -1, shorter[last]
+        if -1 not in path:
+            return path
         ids, at = [], 0
-        for length, piece in path:
+        for piece in path:
             ids += [piece] if piece >= 0 else [self.byte_ids[b] for b in word[at].encode()]
-            at += length
+            at += sizes[piece] if piece >= 0 else 1
         return ids
 
     def words_of(self, text: str) -> list[tuple[tuple[int, ...], str, str]]:
