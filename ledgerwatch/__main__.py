@@ -15,17 +15,25 @@ from pyspark.sql import SparkSession
 
 
 def _detect(spark: SparkSession, args) -> None:
-    from ledgerwatch.sinks.alert_store import AlertStore
+    from ledgerwatch.sinks.alert_store import AlertStore, AlertTable
     from ledgerwatch.sources.topic import read_topic
     from ledgerwatch.streaming import detector as det
+    from ledgerwatch.streaming.processing_time import processing_time_alerts
 
     root = args.work.rstrip("/")
-    store = AlertStore(spark, f"{root}/alerts", args.on_error)
+    store = AlertTable(args.database) if args.database else AlertStore(spark, f"{root}/alerts", args.on_error)
     trigger = {"processingTime": args.trigger}
+    messages = read_topic(spark, args.brokers, args.topic, args.starting)
+    if args.clock == "processing":
+        alerts = processing_time_alerts(messages, args.window, args.threshold, args.on_error)
+        first = (alerts.writeStream.outputMode("append").foreachBatch(store.sink()).queryName("alerts")
+                 .option("checkpointLocation", f"{root}/checkpoints/clock-alerts").trigger(**trigger).start())
+    else:
+        first = det.alert_query(messages, store, f"{root}/checkpoints/alerts", threshold=args.threshold,
+                                size=args.window, delay=args.delay, on_error=args.on_error,
+                                flush_folder=f"{root}/flush", trigger=trigger)
     queries = [
-        det.alert_query(read_topic(spark, args.brokers, args.topic, args.starting), store, f"{root}/checkpoints/alerts",
-                        threshold=args.threshold, size=args.window, delay=args.delay, on_error=args.on_error,
-                        flush_folder=f"{root}/flush", trigger=trigger),
+        first,
         det.landing_query(read_topic(spark, args.brokers, args.topic, args.starting), f"{root}/landing",
                           f"{root}/checkpoints/landing"),
     ]
@@ -38,7 +46,7 @@ def _detect(spark: SparkSession, args) -> None:
 def _sync(spark: SparkSession, args) -> None:
     from ledgerwatch.sinks.landing_sync import sync_landing
 
-    report = sync_landing(spark, args.landing, args.lake, args.ledger, idle_seconds=args.idle)
+    report = sync_landing(spark, args.landing, args.lake, args.ledger, idle_seconds=args.idle, pattern=args.pattern)
     print(f"rows written: {report.rows_written}")
     report.converted.show(truncate=False)
     report.withheld.show(truncate=False)
@@ -66,11 +74,15 @@ def main(argv: list[str] | None = None) -> None:
     d.add_argument("--delay", default="10 minutes", help="how late a message may come and still count")
     d.add_argument("--on-error", default="fail", choices=["fail", "quarantine"])
     d.add_argument("--trigger", default="10 seconds")
+    d.add_argument("--clock", default="arrival", choices=["arrival", "processing"],
+                   help="windows of arrival at the topic, or of processing, which close while the topic is idle")
+    d.add_argument("--database", help="JDBC URL of the database whose table fraud_alerts takes the alerts")
     s = sub.add_parser("sync")
     s.add_argument("--landing", required=True)
     s.add_argument("--lake", required=True)
     s.add_argument("--ledger", required=True)
     s.add_argument("--idle", type=int, default=10)
+    s.add_argument("--pattern", default="*.jsonl", help="files to take; '*.json' for those that detect lands")
     r = sub.add_parser("report")
     r.add_argument("--alerts", required=True, help="root folder of the alert store")
     r.add_argument("--as-of", default=None)

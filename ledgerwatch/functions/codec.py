@@ -19,3 +19,20 @@ def transaction_json(cols: dict[str, Column] | None = None) -> Column:
 def utf8_text(b: Column) -> Column:
     """Bytes read as UTF-8 text; null for null bytes."""
     return b.cast("string")
+
+
+#: Text that counts as a number: decimal digits with an optional sign, point and exponent.
+DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def only_value(text: Column) -> Column:
+    """The JSON value that makes up the whole of ``text`` as a variant, else null.
+
+    The parser stops after the first value. So the text is read as an array's first
+    element with its own hash as the second, which is lost if anything ends the
+    array before it.
+    """
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = (F.try_variant_get(both, "$[1]", "bigint") == mark) & F.variant_get(both, "$[2]", "variant").isNull()
+    return F.when(whole, F.variant_get(both, "$[0]", "variant"))

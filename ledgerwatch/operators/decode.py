@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from ledgerwatch.functions.codec import DECIMAL_TEXT, only_value
 from ledgerwatch.functions.instants import parse_instant
 
 ACCEPTED = "accepted"
@@ -33,19 +34,6 @@ REASONS = ("no_value", "malformed", "bad_account", "bad_amount")
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(.*\))$"
 
 
-# Text that counts as a number: decimal digits with an optional sign, point and exponent.
-_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
-
-
-def _as_array(text: Column) -> Column:
-    """``text`` read as the only element of a JSON array.
-
-    The parser stops after the first value. Inside an array, whatever follows it
-    breaks the array or is a second element.
-    """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-
-
 def _field(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
@@ -85,10 +73,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     parsed = messages.withColumnRenamed("timestamp", "arrival").select(
         "*",
-        F.when(F.is_valid_utf8(text), _as_array(text)).alias("_all"),
-    ).select(
-        "*",
-        F.when(F.variant_get("_all", "$[1]", "variant").isNull(), F.variant_get("_all", "$[0]", "variant")).alias("_v"),
+        F.when(F.is_valid_utf8(text), only_value(text)).alias("_v"),
     )
     typed = parsed.select(
         "*",
@@ -105,7 +90,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     amt_num = F.col("_amt_num")
     finite = amt_num.isNotNull() & ~F.isnan(amt_num) & (F.abs(amt_num) != F.lit(float("inf")))
     amount_ok = amt_t.isNull() | (amt_t == "VOID") | (
-        (amt_t.rlike(_NUMBER_TYPE) | ((amt_t == "STRING") & F.try_variant_get("_amt", "$", "string").rlike(_DECIMAL))) & finite
+        (amt_t.rlike(_NUMBER_TYPE) | ((amt_t == "STRING") & F.try_variant_get("_amt", "$", "string").rlike(DECIMAL_TEXT))) & finite
     )
     acc_t = F.col("_acc_t")
     account_ok = acc_t.isNotNull() & ~acc_t.isin("VOID") & ~acc_t.startswith("OBJECT") & ~acc_t.startswith("ARRAY")

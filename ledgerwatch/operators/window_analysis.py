@@ -9,7 +9,7 @@ number of rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ledgerwatch.functions.money import round_cents, to_money
 from ledgerwatch.operators.detect import DEFAULT_THRESHOLD, to_alerts, window_totals
@@ -169,15 +169,23 @@ def straddling_bursts(
         t.alias("_t"), F.floor(t / F.lit(size_us)).alias("_m"), F.inline(copies),
     )
     part = ["account_id", "_b"]
-    burst = Window.partitionBy(*part).orderBy("_t").rangeBetween(0, span_us - 1)
+    # A sliding frame adds its rows anew for every message. Frames that only grow
+    # are added to once per row, and two of them differ by what slid between.
+    def between(of: Column, order: str, last: int) -> Column:
+        frames = Window.partitionBy(*part).orderBy(order)
+        before = F.coalesce(of.over(frames.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        return of.over(frames.rangeBetween(Window.unboundedPreceding, last)) - before
+
+    # Decimals, so that differences are exact. The bound is far beyond any total that is reported.
+    exact = F.greatest(F.least("amount", F.lit(1e20)), F.lit(-1e20)).cast("decimal(31,10)")
     minute = Window.partitionBy(*part, "_m")
     alerted = round_cents(F.sum("amount").over(minute)) > F.lit(float(threshold))
-    this_or_next = Window.partitionBy(*part).orderBy("_m").rangeBetween(0, 1)
     rows = (
         rows_in
-        .select("*", F.sum("amount").over(burst).alias("_sum"), F.count(F.lit(1)).over(burst).alias("burst_count"),
-                alerted.cast("int").alias("_alert"))
-        .withColumn("_covered", F.max("_alert").over(this_or_next))
+        .select("*", exact.alias("_exact"), alerted.cast("int").alias("_alert"))
+        .select("*", between(F.sum("_exact"), "_t", span_us - 1).cast("double").alias("_sum"),
+                between(F.count(F.lit(1)), "_t", span_us - 1).alias("burst_count"),
+                between(F.sum("_alert"), "_m", 1).alias("_covered"))
     )
     total = round_cents(F.col("_sum"))
     return rows.where(F.col("_own") & (total > F.lit(float(threshold))) & (F.col("_covered") == 0)).select(
@@ -208,10 +216,14 @@ def late_under_watermark(tx: DataFrame, time_col: str = "event_time", delay: str
     timed = timed.repartition("_b")
     latest = F.max(F.struct("event_time", "partition", "offset", "arrival", "account_id"))
     per_bucket = timed.groupBy("_b").agg(latest.event_time.alias("_bmax"))
-    earlier = per_bucket.select(
-        "_b",
-        F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+    # Maxima of whole stretches first, so that no task orders every bucket of the span.
+    per_bucket = per_bucket.withColumn("_s", F.floor(F.col("_b") / F.lit(86_400)))
+    so_far = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    stretches = per_bucket.groupBy("_s").agg(F.max("_bmax").alias("_smax")).select(
+        "_s", F.max("_smax").over(so_far(Window.orderBy("_s"))).alias("_sbefore")
     )
+    earlier = per_bucket.withColumn("_in", F.max("_bmax").over(so_far(Window.partitionBy("_s").orderBy("_b")))).join(
+        stretches, "_s").select("_b", F.greatest("_sbefore", "_in").alias("_before"))
     order = Window.partitionBy("_b").orderBy("arrival", "partition", "offset").rowsBetween(
         Window.unboundedPreceding, -1
     )

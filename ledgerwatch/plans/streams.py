@@ -14,9 +14,10 @@ import datetime as dt
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerwatch.schemas import ALERT_COLUMNS
+from ledgerwatch.operators.decode import accepted, classify_messages
+from ledgerwatch.schemas import ALERT_COLUMNS, MESSAGE
 from ledgerwatch.session import configure, table_path, work_dir
 from ledgerwatch.sinks.alert_store import AlertStore
 from ledgerwatch.sinks.lake import read_lake
@@ -37,6 +38,13 @@ def _start(spark: SparkSession, root: str, name: str):
     return work_dir(spark, name), table_path(root, TOPIC_TABLE)
 
 
+def _last_time(spark: SparkSession, topic_path: str, time_col: str) -> dt.datetime | None:
+    """Greatest arrival or payload time of the topic's accepted transactions."""
+    tx = accepted(classify_messages(spark.read.schema(MESSAGE).parquet(topic_path)))
+    last = tx.agg(F.date_format(F.max(time_col), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")).first()[0]
+    return dt.datetime.fromisoformat(last) if last else None
+
+
 @dataclass
 class DetectorRun:
     """The alert store a detector run wrote to, and the run's metrics."""
@@ -77,7 +85,8 @@ def run_detector(spark: SparkSession, topic_path: str, work: str, *, time_col: s
     try:
         alerts.processAllAvailable()
         if input_ended:
-            flush_windows(spark, alerts, f"{work}/flush", det.flush_margin(size, delay))
+            flush_windows(spark, alerts, f"{work}/flush", det.flush_margin(size, delay),
+                          lambda: _last_time(spark, topic_path, time_col))
         for q in branches:
             q.processAllAvailable()
     finally:

@@ -120,6 +120,17 @@ class AlertStore:
         return write_batch
 
 
+class AlertTable:
+    """A database table as the detector's store: each account and window once."""
+
+    def __init__(self, url: str, table: str = "fraud_alerts", properties: dict | None = None):
+        self.url, self.table, self.properties = url, table, properties
+
+    def sink(self, retries: int = DEFAULT_RETRIES):
+        """A ``foreachBatch`` function appending each micro-batch of alerts."""
+        return lambda batch, batch_id: append_jdbc(batch, self.url, self.table, self.properties, retries)
+
+
 def append_jdbc(alerts: DataFrame, url: str, table: str = "fraud_alerts", properties: dict | None = None,
                 retries: int = DEFAULT_RETRIES) -> int:
     """Append alerts to a JDBC table, skipping windows it already holds; returns rows added.

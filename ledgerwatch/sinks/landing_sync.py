@@ -74,6 +74,8 @@ def sync_landing(
     folder = landing.rstrip("/").rpartition("/")[2]
     candidates = ld.settled(listing, as_of, folder, idle_seconds, pattern.lstrip("*"))
     candidates = candidates.join(read_ledger(spark, ledger).select(*FILE), FILE, "left_anti").cache()
+    # The listing is in the driver already. With the paths as values, Spark opens no other file.
+    lines = lines.where(F.col("path").isin([r.path for r in candidates.select("path").collect()]))
     try:
         good, withheld, per_file = ld.split_files(candidates, lines)
         withheld = withheld.cache()

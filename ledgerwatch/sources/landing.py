@@ -12,6 +12,14 @@ def _relative(path_col, base: str):
     return F.substring(path_col, len(base) + 2, 1 << 30)
 
 
+def read_path(base: str):
+    """The path of the file a row was read from, relative to ``base``, with its name as listed.
+
+    Spark gives the path as a URI, in which a space is ``%20`` and a plus sign is itself.
+    """
+    return _relative(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), base)
+
+
 def scan_landing(spark: SparkSession, folder: str, pattern: str = "*.jsonl") -> tuple[DataFrame, DataFrame]:
     """The files of ``folder`` matching ``pattern`` (at any depth) and their lines.
 
@@ -40,6 +48,6 @@ def scan_landing(spark: SparkSession, folder: str, pattern: str = "*.jsonl") ->
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
         .text(folder)
-        .select(_relative(F.col("_metadata.file_path"), parent).alias("path"), F.col("value").alias("line"))
+        .select(read_path(parent).alias("path"), F.col("value").alias("line"))
     )
     return listing, lines

@@ -8,6 +8,8 @@ the changed accounts in the summary table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,13 +43,13 @@ def exposure_query(spark: SparkSession, store_path: str, summary_path: str, chec
     def merge(batch: DataFrame, batch_id: int) -> None:
         # Changed accounts replace their old rows in a new version of the
         # table; the pointer names the current version, so readers see
-        # either the old or the new table, and a replayed batch rewrites
-        # the same version.
+        # either the old or the new table. A replayed batch writes a version
+        # of its own, as it may read the one its first attempt wrote.
         current = read_summary(spark, summary_path)
         merged = current.join(batch.select("account_id"), "account_id", "left_anti").unionByName(
             batch.select(*SUMMARY_COLUMNS)
         )
-        version = f"v{batch_id:010d}"
+        version = f"v{batch_id:010d}-{uuid.uuid4().hex[:8]}"
         merged.write.mode("overwrite").parquet(f"{summary_path}/{version}")
         fs.write_text(spark, f"{summary_path}/_current", version)
 

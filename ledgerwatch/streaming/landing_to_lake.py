@@ -18,6 +18,8 @@ from ledgerwatch import fs
 from ledgerwatch.operators import landing as ld
 from ledgerwatch.schemas import LAKE_PARTITIONS, TRANSACTION_FIELDS
 from ledgerwatch.sinks import commit
+from ledgerwatch.sources.landing import read_path
+from ledgerwatch.streaming.runner import batch_name
 
 
 def landing_stream(spark: SparkSession, folder: str, pattern: str = "*.jsonl",
@@ -30,7 +32,7 @@ def landing_stream(spark: SparkSession, folder: str, pattern: str = "*.jsonl",
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.text(folder)
     return lines.select(
-        F.substring(F.col("_metadata.file_path"), len(parent) + 2, 1 << 30).alias("path"),
+        read_path(parent).alias("path"),
         F.col("value").alias("line"),
     )
 
@@ -52,7 +54,7 @@ def landing_lake_query(spark: SparkSession, folder: str, lake_root: str, withhel
     def convert(batch: DataFrame, batch_id: int) -> None:
         # foreachBatch may run a batch again after a failure; the commit
         # marker of the batch makes its lake files and its report appear once.
-        run = f"{name}-batch-{batch_id:012d}"
+        run = batch_name(spark, checkpoint, batch_id)
         if commit.is_committed(spark, lake_root, run):
             commit.publish(spark, lake_root, run)
             commit.publish(spark, withheld_path, run)

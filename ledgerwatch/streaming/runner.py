@@ -11,6 +11,8 @@ as input of the topic.
 from __future__ import annotations
 
 import datetime as dt
+import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
@@ -40,16 +42,25 @@ def parse_progress_time(ts: str) -> dt.datetime:
     return dt.datetime.fromisoformat(ts.replace("Z", "+00:00")).astimezone(dt.timezone.utc).replace(tzinfo=None)
 
 
-def latest_event_time(query: StreamingQuery) -> dt.datetime | None:
-    """Greatest event time or watermark reported by the query's recent progress."""
+def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name for a micro-batch that no other checkpoint's batches have."""
+    return f"{json.loads(fs.read_text(spark, f'{checkpoint}/metadata'))['id']}-batch-{batch_id:012d}"
+
+
+def latest_event_time(query: StreamingQuery, delay: dt.timedelta = dt.timedelta(0)) -> dt.datetime | None:
+    """Greatest event time in the query's recent progress.
+
+    The watermark stands ``delay`` behind the greatest event time of all runs.
+    """
     best = None
     for p in query.recentProgress:
         et = p.eventTime or {}
         for k in ("max", "watermark"):
             if et.get(k):
                 v = parse_progress_time(et[k])
-                if v.year > 1970 and (best is None or v > best):
-                    best = v
+                if v.year > 1970:
+                    v += delay if k == "watermark" else dt.timedelta(0)
+                    best = v if best is None else max(best, v)
     return best
 
 
@@ -61,15 +72,19 @@ def run_to_end(query: StreamingQuery) -> None:
         query.stop()
 
 
-def flush_windows(spark: SparkSession, query: StreamingQuery, folder: str, past: dt.timedelta) -> None:
+def flush_windows(spark: SparkSession, query: StreamingQuery, folder: str, past: dt.timedelta,
+                  read_before: Callable[[], dt.datetime | None] = lambda: None) -> None:
     """Close every window still open: one flush row past the last event time.
 
     Its batch moves the watermark; the engine then runs a batch without data
     under the new watermark, which emits the windows it closed, before
     ``processAllAvailable`` returns. After a flush the watermark stands at the
     flush time, so a later restart must not bring rows older than it.
+
+    A query that was started again and got no new rows reports no event time; then
+    ``read_before`` gives that of the rows read earlier.
     """
-    last = latest_event_time(query)
+    last = latest_event_time(query, past) or read_before()
     if last is None:
         return
     append_flush_row(spark, folder, last + past)

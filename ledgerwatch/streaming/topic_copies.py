@@ -11,7 +11,7 @@ from ledgerwatch.schemas import LAKE_PARTITIONS
 from ledgerwatch.sinks import commit
 from ledgerwatch.sinks.lake import spread_over_hours
 from ledgerwatch.streaming.detector import decoded_stream
-from ledgerwatch.streaming.runner import count_metric
+from ledgerwatch.streaming.runner import batch_name, count_metric
 
 
 def bronze_query(messages: DataFrame, path: str, checkpoint: str, name: str = "bronze") -> StreamingQuery:
@@ -54,7 +54,7 @@ def lake_rows_query(messages: DataFrame, path: str, checkpoint: str, name: str =
     n = writers or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        run = f"{name}-batch-{batch_id:012d}"
+        run = batch_name(spark, checkpoint, batch_id)
         if commit.is_committed(spark, path, run):
             commit.publish(spark, path, run)
             return

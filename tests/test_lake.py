@@ -108,3 +108,14 @@ def test_a_half_done_swap_is_finished(spark):
     assert read_lake(spark, root).where("day = 6").count() == 0
     compact_lake(spark, root)
     assert _multiset(read_lake(spark, root)) == before
+
+
+def test_rows_appended_during_a_rewrite_survive(spark, monkeypatch):
+    from ledgerwatch.sinks import lake as sink
+
+    root = _lake(spark)
+    late = spark.createDataFrame(ROWS[:1], LAKE_ROW)
+    swap = sink._swap
+    monkeypatch.setattr(sink, "_swap", lambda *args: (write_lake(late, root), swap(*args)))
+    compact_lake(spark, root)
+    assert _multiset(read_lake(spark, root)) == sorted((tuple(r) for r in ROWS * 3 + ROWS[:1]), key=repr)

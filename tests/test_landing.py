@@ -119,3 +119,50 @@ def test_command_line_sync(spark, capsys):
     main(["sync", "--landing", folder, "--lake", f"{work}/lake", "--ledger", f"{work}/ledger"])
     assert "rows written: 5" in capsys.readouterr().out
     assert read_lake(spark, f"{work}/lake").count() == 5
+
+
+def test_odd_names_and_files_filled_later_reach_the_lake(spark):
+    """Made-up files: names that a URI spells differently, and an empty file that gets its rows later."""
+    parent = work_dir(spark, "test odd names")
+    folder = f"{parent}/landing zone"
+    _write(folder, "with space+plus%20.jsonl", _line("s1") + "\n", 60)
+    _write(folder, "later.jsonl", "", 60)
+    sync = lambda: sync_landing(spark, folder, f"{parent}/lake", f"{parent}/ledger", as_of=AS_OF.replace(tzinfo=None),
+                                ingested_at="2026-02-21 09:05:00").rows_written
+    assert sync() == 1
+    _write(folder, "later.jsonl", _line("l1") + "\n", 50)
+    assert sync() == 1
+    # Another checkpoint on the same lake is another stream, whose batches count too.
+    for k in range(2):
+        run_to_end(landing_lake_query(spark, folder, f"{parent}/streamed", f"{parent}/withheld", f"{parent}/ck{k}"))
+    for lake, copies in (("lake", 1), ("streamed", 2)):
+        ids = sorted(r.transaction_id for r in read_lake(spark, f"{parent}/{lake}").collect())
+        assert ids == sorted(["l1", "s1"] * copies)
+
+
+def test_what_the_stream_lands_is_what_the_sync_takes(spark):
+    from ledgerwatch.sources.topic import stream_topic_files
+    from ledgerwatch.streaming.detector import landing_query
+    from tests.helpers import payload, timed_messages
+
+    work = work_dir(spark, "test-landed-sync")
+    items = [(f"2026-02-21 10:00:0{k}", payload(f"ACC-{k}", 5.5, tid=f"t{k}")) for k in range(5)]
+    timed_messages(spark, items).write.parquet(f"{work}/topic")
+    run_to_end(landing_query(stream_topic_files(spark, f"{work}/topic"), f"{work}/landing", f"{work}/ck"))
+    report = sync_landing(spark, f"{work}/landing", f"{work}/lake", f"{work}/ledger", as_of="2999-01-01 00:00:00",
+                          ingested_at="2026-02-21 11:00:00", pattern="*.json")
+    assert report.rows_written == 5
+    assert sorted(r.transaction_id for r in read_lake(spark, f"{work}/lake").collect()) == [f"t{k}" for k in range(5)]
+
+
+def test_landing_lines_are_read_exactly(spark):
+    """Made-up lines: text after an object, repeated keys, and amounts that are no finite decimal number."""
+    from ledgerwatch.operators import landing as ld
+
+    lines = {'{"a":1}{bad': True, '{"a":1}]x': True, '{"a":1},{}': True, '{"a":1} {}': True, '[{}]': True,
+             '{"a":1,"a":2}': False, ' {"a":[1]} \r': False, "": False}
+    frame = spark.createDataFrame([("f", x) for x in lines], "path string, line string")
+    assert {r.line: r.bad for r in ld.classify_lines(frame).collect()} == lines
+    amounts = {'"NaN"': None, "1e999": None, '"12.5d"': None, '"12.5"': 12.5, "-3": -3.0, "true": None, "null": None}
+    frame = spark.createDataFrame([(k, '{"amount":%s}' % k) for k in amounts], "path string, line string")
+    assert {r.path: r.amount for r in ld.parse_landed(frame).collect()} == amounts

@@ -161,3 +161,11 @@ def test_windows_stay_open_between_runs_and_files_may_come_out_of_order(spark):
     assert sorted((r.account_id, float(r.total_amount)) for r in stored.collect()) == [
         ("ACC-1", 12000.0), ("ACC-2", 11000.0), ("ACC-4", 12000.0),
     ]
+
+
+def test_a_restart_without_new_messages_closes_the_last_windows(spark):
+    work = work_dir(spark, "test-late-flush")
+    timed_messages(spark, [("2026-02-21 10:00:05", payload("ACC-1", 11000.0))]).write.parquet(f"{work}/topic")
+    run = lambda ended: run_detector(spark, f"{work}/topic", f"{work}/job", input_ended=ended, land=False).store.read().count()
+    assert run(False) == 0
+    assert run(True) == 1
