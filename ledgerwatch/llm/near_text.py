@@ -10,16 +10,16 @@ What remains is confirmed on the full sets.
 A band value shared by many texts would give a square number of pairs. So each
 text of a band is first held against the band's smallest id only. Groups of
 copies then fall into one component, and only texts of a band that are still in
-different components are compared further, inside tasks of bounded size.
+different components are compared further, each with each, inside tasks of bounded
+size. These tasks hold the full sets of their texts, so they give only the links
+that join components, however many candidates there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -32,10 +32,11 @@ BANDS, ROWS = 45, 5
 SKETCH_WORDS = 16
 #: Estimated similarity below which a candidate is dropped: four standard errors of the signature under the threshold.
 SURELY_BELOW = 0.63
-#: Pairs that a component offers per band and round; the next number is used once the last one brings no new link.
-TRIES = (1, 5)
-BLOCK = 2048
+#: Texts, and shingles of them, up to which a band is compared as a whole; larger ones are compared block against block.
+BLOCK, BLOCK_SHINGLES = 2048, 1 << 22
 SALT_ROWS = 1000
+#: What tells the groups of texts apart that are compared each with each: a band's value and two of its blocks.
+GROUP = ["bucket", "left", "right"]
 
 _rng = np.random.default_rng(7)
 _FLIPS = _rng.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
@@ -93,16 +94,27 @@ def _alike(a: str, b: str) -> Column:
     return (small * 100 >= large * PERCENT) & (differing <= largest_difference())
 
 
-def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch, "text"):
+            sets = [s.tobytes() for s in shingle_sets(*text_buffer(part.column("text")), WORDS)]
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sets, pa.binary())], ["id", "shingles"])
+
+
+def _sets_of(part: pa.RecordBatch) -> list[np.ndarray]:
+    return [np.frombuffer(s, U) for s in part.column("shingles").to_pylist()]
+
+
+def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity.
 
-    Texts travel to the task of their ``a``, whose own set is built once there.
+    Sets travel to the task of their ``a``, whose own set is sent once.
     An ``a`` with many partners is spread over several tasks.
     """
     crowd = pairs.groupBy("a").agg(F.ceil(F.count("*") / SALT_ROWS).alias("salts"))
     dealt = pairs.join(crowd, "a").withColumn("salt", F.pmod(F.xxhash64("b"), "salts"))
     wanted = dealt.select("a", "salt", F.col("b").alias("id")).union(dealt.select("a", "salt", "a").distinct())
-    rows = wanted.join(texts, "id").select("a", "salt", "id", "text")
+    rows = wanted.join(sets, "id").select("a", "salt", "id", "shingles")
     rows = rows.repartition("a", "salt").sortWithinPartitions("a", "salt", F.col("a") != F.col("id"))
     return rows.mapInArrow(_confirm, "a bigint, b bigint")
 
@@ -110,11 +122,10 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hub, own = None, None
     for batch in batches:
-        for part in slices(batch, "text"):
-            sets = shingle_sets(*text_buffer(part.column("text")), WORDS)
+        for part in slices(batch, "shingles"):
             keys = zip(part.column("a").to_pylist(), part.column("salt").to_pylist(), part.column("id").to_pylist())
             found = []
-            for (a, salt, b), other in zip(keys, sets):
+            for (a, salt, b), other in zip(keys, _sets_of(part)):
                 if a == b:
                     hub, own = (a, salt), other
                 elif hub == (a, salt):
@@ -125,37 +136,70 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def _still_apart(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Likely pairs among the texts of each group that are in different components.
-
-    A component needs one link to grow. So for each of them only its ``most``
-    likeliest pairs are given, and as many with the group's largest component.
-    """
+def _still_apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts of each group that could be alike to one of another component."""
     limit = largest_difference()
-    for table, starts in whole_groups(batches, ["bucket", "left", "right"]):
-        ids, comp, size = (table.column(c).to_numpy() for c in ("id", "component_id", "n_shingles"))
-        sketch = table.column("sketch").combine_chunks().flatten().to_numpy().reshape(-1, SKETCH_WORDS)
-        found = []
-        for lo, hi in zip(starts, [*starts[1:], len(ids)]):
-            names, n = np.unique(comp[lo:hi], return_counts=True)
-            largest = names[n.argmax()]
+    for table, starts in whole_groups(batches, GROUP):
+        comp, size = (table.column(c).to_numpy() for c in ("component_id", "n_shingles"))
+        sketch = table.column("sketch").combine_chunks().flatten().to_numpy().view(U).reshape(-1, SKETCH_WORDS)
+        likely = np.zeros(len(comp), bool)
+        for lo, hi in zip(starts, [*starts[1:], len(comp)]):
             for k in range(lo, hi - 1, 256):
                 rows = np.arange(k, min(k + 256, hi - 1))
-                x, y = np.nonzero((comp[rows][:, None] != comp[lo:hi]) & (rows[:, None] < np.arange(lo, hi)))
-                x, y = x + k, y + lo
+                x, y = np.nonzero((comp[rows][:, None] != comp[k:hi]) & (rows[:, None] < np.arange(k, hi)))
+                x, y = x + k, y + k
                 fit = 100 * np.minimum(size[x], size[y]) >= PERCENT * np.maximum(size[x], size[y])
                 x, y = x[fit], y[fit]
                 apart = np.zeros(len(x), np.int64)
                 for w in range(SKETCH_WORDS):
                     apart += np.bitwise_count(sketch[x, w] ^ sketch[y, w])
-                fit = apart <= limit
-                x, y = x[fit], y[fit]
-                found.append((x, y, apart[fit], (comp[x] == largest) | (comp[y] == largest)))
-        x, y, apart, large = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int),) * 4
-        pairs = pd.DataFrame({"a": ids[x], "b": ids[y], "ca": comp[x], "cb": comp[y], "apart": apart, "large": large})
-        pairs = pairs.sort_values("apart", kind="stable").drop_duplicates(["a", "b"])
-        best = (pairs.groupby(["ca", "large"]).cumcount() < most) | (pairs.groupby(["cb", "large"]).cumcount() < most)
-        yield pa.RecordBatch.from_pandas(pairs.loc[best, ["a", "b"]], preserve_index=False)
+                likely[x[apart <= limit]] = likely[y[apart <= limit]] = True
+        yield from table.select([*GROUP, "id", "component_id"]).filter(pa.array(likely)).to_batches()
+
+
+def joining_links(ids: np.ndarray, component: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Pairs of alike sets that join the components of a group as far as all its alike pairs do.
+
+    Every pair is compared unless links found before have put it into one component.
+    """
+    component = component.copy()
+    size = np.array([len(s) for s in sets])
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    codes = np.split(codes, np.cumsum(size)[:-1])
+    own, found = np.zeros(size.sum(), bool), []
+    for k in range(len(ids) - 1):
+        other = k + 1 + np.flatnonzero(component[k + 1 :] != component[k])
+        other = other[100 * np.minimum(size[k], size[other]) >= PERCENT * np.maximum(size[k], size[other])]
+        if not len(other):
+            continue
+        own[codes[k]] = True
+        both = np.array([np.count_nonzero(own[codes[j]]) for j in other])
+        own[codes[k]] = False
+        other = other[100 * both >= PERCENT * (size[k] + size[other] - both)]
+        joined, at = np.unique(component[other], return_index=True)
+        found += [(int(ids[k]), int(ids[j])) for j in other[at]]
+        component[np.isin(component, joined)] = component[k]
+    return found
+
+
+def _join_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def links() -> pa.RecordBatch:
+        ids, component, sets = zip(*members)
+        a, b = zip(*found) if (found := joining_links(np.array(ids), np.array(component), sets)) else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    group, members = None, []
+    for batch in batches:
+        for part in slices(batch, "shingles"):
+            keys = zip(*(part.column(c).to_pylist() for c in GROUP))
+            for key, *member in zip(keys, part.column("id").to_pylist(), part.column("component_id").to_pylist(), _sets_of(part)):
+                if key != group and members:
+                    yield links()
+                    members = []
+                group = key
+                members.append(member)
+    if members:
+        yield links()
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -179,9 +223,10 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "classes",
     )
     sketches = classes.select("id", "n_shingles", "sketch")
-    banded = classes.select("id", F.explode("bands").alias("bucket"))
-    shared = banded.groupBy("bucket").agg(F.min("id").alias("low"), F.count("*").alias("crowd")).filter("crowd > 1")
-    banded = staged(banded.join(shared, "bucket"), "bands")
+    banded = classes.select("id", "n_shingles", F.explode("bands").alias("bucket"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    shared = banded.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"), blocks.alias("blocks")).filter("low < high")
+    banded = staged(banded.drop("n_shingles").join(shared.drop("high"), "bucket"), "bands")
 
     stars = banded.filter("id <> low").select(F.col("low").alias("a"), F.col("id").alias("b")).distinct()
     stars = (
@@ -190,17 +235,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .filter(_alike("x", "y"))
         .select("a", "b")
     )
-    texts = staged(plain.join(banded.select("id").distinct(), "id"), "texts")
-    links = staged(confirm(stars, texts), "links")
-    # Until the likeliest pairs of all components, over all bands, bring no new link.
-    groups, tries = staged(components(links), "components"), list(TRIES)
-    while tries:
-        new = staged(confirm(_leftovers(banded, groups, sketches, tries[0]).distinct(), texts), "links")
-        if new.isEmpty():
-            tries.pop(0)
-        else:
-            links = links.union(new)
-            groups = staged(components(links), "components")
+    sets = staged(plain.join(banded.select("id").distinct(), "id").mapInArrow(_full_sets, "id bigint, shingles binary"), "sets")
+    links = staged(confirm(stars, sets), "links")
+    groups = staged(components(links), "components")
+    links = staged(links.union(_leftovers(banded, groups, sketches, sets)), "links")
+    groups = components(links)
 
     joined = classes.select(*same, F.col("id").alias("_class")).join(groups.withColumnRenamed("id", "_class"), "_class", "left")
     joined = joined.select(*same, F.coalesce("component_id", "_class").alias("component_id"))
@@ -218,17 +257,18 @@ def keep_first_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     return docs.join(copies, docs[id_column] == copies["_copy"], "left_anti")
 
 
-def _leftovers(banded: DataFrame, groups: DataFrame, sketches: DataFrame, most: int) -> DataFrame:
-    """Likely pairs within bands whose texts are in different components so far."""
-    member = banded.join(groups, "id", "left").select("bucket", "id", "crowd", F.coalesce("component_id", "id").alias("component_id"))
+def _leftovers(banded: DataFrame, groups: DataFrame, sketches: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links within bands that join what is in different components so far."""
+    member = banded.join(groups, "id", "left").select("bucket", "id", "blocks", F.coalesce("component_id", "id").alias("component_id"))
     mixed = member.groupBy("bucket").agg(F.min("component_id").alias("c1"), F.max("component_id").alias("c2")).filter("c1 < c2")
-    blocks = F.ceil(F.col("crowd") / BLOCK).cast("int")
     rows = (
         member.join(mixed.select("bucket"), "bucket")
         .join(sketches, "id")
-        .withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("bucket", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), "id", "component_id", "n_shingles", "sketch")
     )
-    rows = rows.repartition("bucket", "left", "right").sortWithinPartitions("bucket", "left", "right")
-    return rows.mapInArrow(partial(_still_apart, most=most), "a bigint, b bigint")
+    rows = rows.repartition(*GROUP).sortWithinPartitions(*GROUP)
+    likely = staged(rows.mapInArrow(_still_apart, "bucket bigint, left int, right int, id bigint, component_id bigint"), "likely")
+    rows = likely.join(sets, "id").select(*GROUP, "id", "component_id", "shingles")
+    return rows.repartition(*GROUP).sortWithinPartitions(*GROUP, "id").mapInArrow(_join_groups, "a bigint, b bigint")

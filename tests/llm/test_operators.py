@@ -78,6 +78,27 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert near_text.keep_first_copies(docs).count() == len(set(root.values()))
 
 
+def test_rare_links_among_many_unlike_candidates(spark):
+    """Texts of one template, most pairs just below the similarity: a text's few links are not its likeliest candidates."""
+    rng = random.Random(8)
+    template = [f"w{k}" for k in range(400)]
+    rows, held = [], np.zeros((700, 396), np.float32)
+    for i in range(700):
+        own = template.copy()
+        for k in rng.sample(range(400), 8):
+            own[k] = f"{i}x{k}"
+        rows.append((i, " ".join(own)))
+        held[i, [k for k in range(396) if own[k : k + 5] == template[k : k + 5]]] = 1
+    both = held @ held.T
+    linked = 100 * both >= 75 * (2 * 396 - both)
+    np.fill_diagonal(linked, True)
+    group = np.arange(700)
+    for _ in range(700):
+        group = np.where(linked, group, 700).min(axis=1)
+    got = near_text.near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == dict(enumerate(group.tolist()))
+
+
 def test_repeats_equal_a_count_of_all_strings(docs, texts, monkeypatch):
     seen = Counter()
     for _, t in texts:
