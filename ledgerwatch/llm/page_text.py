@@ -20,7 +20,7 @@ from zlib import crc32
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerwatch.llm.batches import slices, staged
 
@@ -45,7 +45,7 @@ FURNITURE = frozenset(
     "sponsor sponsored subscribe teaser toolbar widget".split()
 )
 SLOT = "#"
-#: From so many pages on, a slot with the same text on all of them is a notice.
+#: From so many different pages on, a slot with the same text on all of them is a notice. Copies of a page count once.
 SAME_ON = 5
 
 
@@ -155,13 +155,13 @@ def _wrap(host: pd.DataFrame) -> pd.DataFrame:
     slots = {t: [p for p, token in zip(places[t], t.split("\n")) if token == SLOT] for t in streams}
     around = {t: _surroundings(t.split("\n")) for t in streams}
 
-    pages, chars, texts = Counter(), Counter(), {}
-    for t, k, n, size, low, high in host[["stream", "slot", "pages", "chars", "low", "high"]].itertuples(index=False):
+    chars, texts, different = Counter(), {}, {}
+    for t, k, size, low, high, contents in host[["stream", "slot", "chars", "low", "high", "contents"]].itertuples(index=False):
         p = slots[t][k]
-        pages[p] += n
         chars[p] += size
         texts.setdefault(p, set()).update((low, high))
-    fixed = {p for p in pages if pages[p] >= SAME_ON and len(texts[p]) == 1}
+        different.setdefault(p, set()).update(contents)
+    fixed = {p for p in texts if len(different[p]) >= SAME_ON and len(texts[p]) == 1}
     out = []
     for t in streams:
         core = any(c and not bad for bad, c, _ in around[t])
@@ -205,7 +205,11 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     counted = slots.groupBy("host", "stream", "slot").agg(
         F.count("*").alias("pages"), F.sum("own.chars").alias("chars"), F.min("own.hash").alias("low"), F.max("own.hash").alias("high")
     )
-    wrappers = counted.groupBy("host").applyInPandas(_wrap, "host string, stream string, fit array<boolean>")
+    # A few different pages of each layout are enough to tell whether a slot is on SAME_ON of them.
+    contents = read.select("host", "stream", F.xxhash64("hashes").alias("content")).distinct()
+    nth = F.row_number().over(Window.partitionBy("host", "stream").orderBy("content"))
+    contents = contents.withColumn("nth", nth).filter(F.col("nth") <= SAME_ON).groupBy("host", "stream").agg(F.collect_list("content").alias("contents"))
+    wrappers = counted.join(contents, ["host", "stream"]).groupBy("host").applyInPandas(_wrap, "host string, stream string, fit array<boolean>")
     text = F.array_join(F.filter("slots", lambda slot, i: F.get("fit", i)), "\n\n")
     return read.join(wrappers, ["host", "stream"], "left").select(
         F.col("id").alias("page_id"), "url", F.coalesce(text, F.lit("")).alias("text"), F.length(F.coalesce(text, F.lit(""))).cast("bigint").alias("n_chars")
