@@ -12,7 +12,6 @@ furniture.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from html import unescape
@@ -124,8 +123,8 @@ def align(wrapper: list[str], stream: list[str]) -> tuple[list[str], list[int],
     return merged, old, new
 
 
-def _surroundings(stream: list[str]) -> list[tuple[bool, bool, str]]:
-    """For each slot: inside furniture, inside an article or main part, and the containers around it."""
+def _surroundings(stream: list[str]) -> list[tuple[bool, bool]]:
+    """For each slot: inside furniture, and inside an article or main part."""
     out, open_ = [], []
     for token in stream:
         if token == SLOT:
@@ -133,7 +132,7 @@ def _surroundings(stream: list[str]) -> list[tuple[bool, bool, str]]:
             core = any(t in ("article", "main") for t in tags)
             bad = any(t in FURNITURE_TAGS or not FURNITURE.isdisjoint(rest) for t, *rest in (x.split() for x in open_ if not x.startswith("body")))
             bad |= "header" in tags and "article" not in tags[: tags.index("header")]
-            out.append((bad, core, " > ".join(open_)))
+            out.append((bad, core))
         elif token.startswith("/"):
             open_.pop()
         else:
@@ -155,24 +154,17 @@ def _wrap(host: pd.DataFrame) -> pd.DataFrame:
     slots = {t: [p for p, token in zip(places[t], t.split("\n")) if token == SLOT] for t in streams}
     around = {t: _surroundings(t.split("\n")) for t in streams}
 
-    chars, texts, different = Counter(), {}, {}
-    for t, k, size, low, high, contents in host[["stream", "slot", "chars", "low", "high", "contents"]].itertuples(index=False):
+    texts, different = {}, {}
+    for t, k, low, high, contents in host[["stream", "slot", "low", "high", "contents"]].itertuples(index=False):
         p = slots[t][k]
-        chars[p] += size
         texts.setdefault(p, set()).update((low, high))
         different.setdefault(p, set()).update(contents)
     fixed = {p for p in texts if len(different[p]) >= SAME_ON and len(texts[p]) == 1}
     out = []
     for t in streams:
-        core = any(c and not bad for bad, c, _ in around[t])
-        fit = [not bad and (c if core else p not in fixed) for p, (bad, c, _) in zip(slots[t], around[t])]
-        if not core and any(fit):
-            # No part is marked as the article: take the containers that hold most text over all pages.
-            weight = Counter()
-            for ok, p, (_, _, path) in zip(fit, slots[t], around[t]):
-                weight[path] += ok * chars[p]
-            best = weight.most_common(1)[0][0]
-            fit = [ok and path.startswith(best) for ok, (_, _, path) in zip(fit, around[t])]
+        core = any(c and not bad for bad, c in around[t])
+        # Where no part is marked as the article, all but furniture and notices is its text.
+        fit = [not bad and (c if core else p not in fixed) for p, (bad, c) in zip(slots[t], around[t])]
         out.append((host["host"].iloc[0], t, fit))
     return pd.DataFrame(out, columns=["host", "stream", "fit"])
 
@@ -201,9 +193,9 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     read = plain.mapInArrow(_read, f"id {kind}, url string, stream string, slots array<string>, hashes array<bigint>")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/]*//([^/?#]*)", 1))
     read = staged(read.withColumn("host", host), "pages")
-    slots = read.select("host", "stream", F.posexplode(F.arrays_zip(F.transform("slots", F.length).alias("chars"), F.col("hashes").alias("hash"))).alias("slot", "own"))
+    slots = read.select("host", "stream", F.posexplode("hashes").alias("slot", "hash"))
     counted = slots.groupBy("host", "stream", "slot").agg(
-        F.count("*").alias("pages"), F.sum("own.chars").alias("chars"), F.min("own.hash").alias("low"), F.max("own.hash").alias("high")
+        F.count("*").alias("pages"), F.min("hash").alias("low"), F.max("hash").alias("high")
     )
     # A few different pages of each layout are enough to tell whether a slot is on SAME_ON of them.
     contents = read.select("host", "stream", F.xxhash64("hashes").alias("content")).distinct()

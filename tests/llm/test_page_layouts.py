@@ -11,3 +11,11 @@ def texts(spark, pages):
 def test_copies_of_a_page_keep_their_text(spark):
     page = "<body><div class=post><p>A story told once.</p></div>"
     assert texts(spark, [page] * 7) == ["A story told once."] * 7
+
+
+def test_introduction_and_sibling_sections_are_kept(spark):
+    page = (
+        "<body><div class=menu>Home</div><div class=content><p>Introduction {0}.</p><div class=body><p>The long middle part of story {0}.</p></div>"
+        "<div class=sources><p>Sources {0}.</p></div></div>"
+    )
+    assert texts(spark, [page.format(i) for i in range(6)]) == [f"Introduction {i}.\n\nThe long middle part of story {i}.\n\nSources {i}." for i in range(6)]
