@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from ledgerwatch.llm.embedding_links import near_duplicate_vectors
 from ledgerwatch.llm.language_id import identify_languages
 from ledgerwatch.llm.language_model import score_texts
+from ledgerwatch.llm.licenses import scan_licenses
 from ledgerwatch.llm.near_text import near_duplicates
 from ledgerwatch.llm.packing import pack_documents
 from ledgerwatch.llm.page_text import extract_main_text
 from ledgerwatch.llm.piece_codec import code_digests
 from ledgerwatch.llm.quality_model import classify_quality
 from ledgerwatch.llm.quality_rules import judge_quality
+from ledgerwatch.llm.ranked_search import search_texts
 from ledgerwatch.llm.repeats import repeat_digests
 from ledgerwatch.session import table_path
 
@@ -84,3 +86,13 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     return repeat_digests(_table(spark, root, "documents"))
+
+
+def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return scan_licenses(_table(spark, root, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents most like each benchmark item, to find items that leaked into the corpus."""
+    return search_texts(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
