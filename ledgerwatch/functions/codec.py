@@ -1,6 +1,6 @@
 """Transaction records as JSON text and bytes."""
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerwatch.schemas import TRANSACTION_FIELDS
 
@@ -25,14 +25,17 @@ def utf8_text(b: Column) -> Column:
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
-def only_value(text: Column) -> Column:
-    """The JSON value that makes up the whole of ``text`` as a variant, else null.
+def with_only_value(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """``rows`` with the JSON value that makes up the whole of ``text`` as variant ``name``, else null.
 
     The parser stops after the first value. So the text is read as an array's first
     element with its own hash as the second, which is lost if anything ends the
-    array before it.
+    array before it. The array has a projection of its own, so each text is parsed
+    once however often the value is used.
     """
     mark = F.xxhash64(text)
-    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
-    whole = (F.try_variant_get(both, "$[1]", "bigint") == mark) & F.variant_get(both, "$[2]", "variant").isNull()
-    return F.when(whole, F.variant_get(both, "$[0]", "variant"))
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    value = F.col("_array")
+    whole = (F.try_variant_get(value, "$[1]", "bigint") == F.col("_mark")) & F.variant_get(value, "$[2]", "variant").isNull()
+    parsed = rows.select("*", array.alias("_array"), mark.alias("_mark"))
+    return parsed.select(*rows.columns, F.when(whole, F.variant_get(value, "$[0]", "variant")).alias(name))

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ledgerwatch.functions.codec import DECIMAL_TEXT, only_value
+from ledgerwatch.functions.codec import DECIMAL_TEXT, with_only_value
 from ledgerwatch.functions.instants import parse_instant
 
 ACCEPTED = "accepted"
@@ -42,22 +42,20 @@ def _text(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "string")
 
 
-# Numeric account ids as written in the payload.
-_NUMERIC_ACCOUNT = r'"account_id"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+#: A numeric account id with its key; inside a JSON string the key's quotes would be escaped.
+_NUMERIC_ACCOUNT = r'(?<!\\)("account_id"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
 
 
 def _account_text(text: Column) -> Column:
     """``account_id`` as text: strings as they are, numbers and booleans as written.
 
     The variant keeps a number's value, not its spelling (0.0 would read back
-    as 0), so a numeric id is taken from the payload text itself.
+    as 0). So payloads with a numeric id are read again with such ids in quotes.
     """
-    numeric = F.col("_acc_t").rlike(_NUMBER_TYPE)
+    quoted = F.regexp_replace(text, _NUMERIC_ACCOUNT, '$1"$2"')
+    written = F.from_json(quoted, "account_id string")["account_id"]
     as_variant = F.variant_get("_acc", "$", "string")
-    # Nested objects can have the key too: the spelling must have the field's own value.
-    same = lambda found: found.try_cast("double") == as_variant.try_cast("double")
-    literal = F.get(F.filter(F.regexp_extract_all(text, F.lit(_NUMERIC_ACCOUNT), F.lit(1)), same), F.lit(0))
-    return F.when(numeric, F.coalesce(literal, as_variant)).otherwise(as_variant)
+    return F.when(F.col("_acc_t").rlike(_NUMBER_TYPE), F.coalesce(written, as_variant)).otherwise(as_variant)
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -71,10 +69,8 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     Decoded fields are null unless the outcome is ``accepted``.
     """
     text = F.col("value").cast("string")
-    parsed = messages.withColumnRenamed("timestamp", "arrival").select(
-        "*",
-        F.when(F.is_valid_utf8(text), only_value(text)).alias("_v"),
-    )
+    valid = F.when(F.is_valid_utf8(text), text)
+    parsed = with_only_value(messages.withColumnRenamed("timestamp", "arrival"), valid, "_v")
     typed = parsed.select(
         "*",
         F.schema_of_variant("_v").alias("_top"),

@@ -96,3 +96,11 @@ def test_exact_reading(spark, payload, outcome, account, amount):
     configure(spark)
     row = dec.classify_messages(messages(spark, [payload])).first()
     assert (row.outcome, row.account_id, row.amount) == (outcome, account, amount)
+
+
+def test_a_numeric_account_is_the_last_one_of_the_payload_itself(spark):
+    """Neither an equal number in a nested object nor an overridden one lends its spelling."""
+    payloads = ['{"x":{"account_id":1.0},"account_id":1}', '{"account_id":1.0,"account_id":1}', '{"account_id":1,"x":[{"account_id":1.0}]}',
+                '{"account_id":1.50e1}', '{"account_id":-0.0}', '{"account_id":12345678901234567890123}', '{"account_id":true}']
+    got = [r.account_id for r in dec.decode_transactions(messages(spark, payloads)).orderBy("offset").collect()]
+    assert got == ["1", "1", "1", "1.50e1", "-0.0", "12345678901234567890123", "true"]
