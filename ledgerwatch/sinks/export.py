@@ -5,27 +5,24 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
-from ledgerwatch import fs
+from ledgerwatch.schemas import STORED_ALERT
+from ledgerwatch.sinks import snapshots
 
+EXPORT = StructType([*STORED_ALERT.fields, StructField("detected_date", DateType())])
 
-def replace_table(df: DataFrame, target: str, partition_by: list[str] | None = None) -> None:
+
+def replace_table(df: DataFrame, target: str, partition_by: list[str]) -> None:
     """Write ``df`` as Parquet at ``target``, replacing what was there as a whole.
 
-    The new table is written next to the target and renamed into place;
-    an existing table is first renamed aside to ``<target>.retired-<run>``.
-    Readers never list a half-written table.
+    One new snapshot takes all earlier files out and the new ones in, so a reader
+    finds the old table or the new one at every moment.
     """
-    spark = df.sparkSession
-    run = uuid.uuid4().hex[:12]
-    staged = f"{target.rstrip('/')}.staged-{run}"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staged)
-    if fs.exists(spark, target):
-        fs.rename(spark, target, f"{target.rstrip('/')}.retired-{run}")
-    fs.rename(spark, staged, target)
+    spark, target = df.sparkSession, target.rstrip("/")
+    before = snapshots.current(spark, target)
+    everything = snapshots.live_folders(spark, target, before)
+    snapshots.replace(df, target, partition_by, before, everything, f"export-{uuid.uuid4().hex[:12]}")
 
 
 def export_alerts(alerts: DataFrame, target: str) -> None:
@@ -34,4 +31,4 @@ def export_alerts(alerts: DataFrame, target: str) -> None:
 
 
 def read_export(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target)
+    return snapshots.read(spark, target, EXPORT)

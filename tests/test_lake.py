@@ -1,10 +1,13 @@
 """Lake rewrites: compaction keeps every row, de-duplication is idempotent, scans prune."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import lake as lk
-from ledgerwatch.schemas import LAKE_ROW
+from ledgerwatch.schemas import LAKE_ROW, STORED_ALERT
 from ledgerwatch.session import work_dir
+from ledgerwatch.sinks import snapshots
+from ledgerwatch.sinks.export import export_alerts, read_export
 from ledgerwatch.sinks.lake import compact_lake, dedup_lake, file_sizes, read_lake, write_lake
 from ledgerwatch.plans.lake_files import ingest_day
 from tests.helpers import ts
@@ -110,12 +113,70 @@ def test_a_half_done_swap_is_finished(spark):
     assert _multiset(read_lake(spark, root)) == before
 
 
-def test_rows_appended_during_a_rewrite_survive(spark, monkeypatch):
-    from ledgerwatch.sinks import lake as sink
+def _during_publish(monkeypatch, action):
+    """Run ``action`` once, between the writing of a rewrite's files and its snapshot."""
+    publish = snapshots.publish
+
+    def held(*args):
+        monkeypatch.setattr(snapshots, "publish", publish)
+        action()
+        return publish(*args)
+
+    monkeypatch.setattr(snapshots, "publish", held)
 
+
+def test_rows_appended_during_a_rewrite_survive(spark, monkeypatch):
     root = _lake(spark)
-    late = spark.createDataFrame(ROWS[:1], LAKE_ROW)
-    swap = sink._swap
-    monkeypatch.setattr(sink, "_swap", lambda *args: (write_lake(late, root), swap(*args)))
+    _during_publish(monkeypatch, lambda: write_lake(spark.createDataFrame(ROWS[:1], LAKE_ROW), root))
     compact_lake(spark, root)
     assert _multiset(read_lake(spark, root)) == sorted((tuple(r) for r in ROWS * 3 + ROWS[:1]), key=repr)
+    # The next rewrite takes the appended file in with the rewritten ones of its hour.
+    assert compact_lake(spark, root) == [(2026, 3, 5, 1)]
+    assert _multiset(read_lake(spark, root)) == sorted((tuple(r) for r in ROWS * 3 + ROWS[:1]), key=repr)
+
+
+def test_readers_see_the_old_or_the_new_table(spark, monkeypatch):
+    root = _lake(spark)
+    old, seen = read_lake(spark, root), []
+    _during_publish(monkeypatch, lambda: seen.append(read_lake(spark, root).count()))
+    dedup_lake(spark, root)
+    assert seen == [len(ROWS) * 3]
+    assert read_lake(spark, root).count() == 3 + 2 * 3
+    assert old.count() == len(ROWS) * 3
+    gone = snapshots.unused_files(spark, root)
+    assert len(gone) > 0 and all("_rewritten" not in path for path in gone)
+
+
+def test_a_stopped_rewrite_changes_nothing(spark, monkeypatch):
+    root = _lake(spark)
+
+    def stop():
+        raise KeyboardInterrupt
+
+    _during_publish(monkeypatch, stop)
+    with pytest.raises(KeyboardInterrupt):
+        compact_lake(spark, root)
+    assert _multiset(read_lake(spark, root)) == sorted((tuple(r) for r in ROWS * 3), key=repr)
+    compact_lake(spark, root)
+    assert _multiset(read_lake(spark, root)) == sorted((tuple(r) for r in ROWS * 3), key=repr)
+
+
+def test_two_rewrites_of_the_same_files_cannot_both_count(spark, monkeypatch):
+    root = _lake(spark)
+    _during_publish(monkeypatch, lambda: dedup_lake(spark, root))
+    with pytest.raises(snapshots.ConcurrentRewrite):
+        compact_lake(spark, root)
+    assert read_lake(spark, root).count() == 3 + 2 * 3
+
+
+def test_an_export_is_replaced_as_a_whole(spark, monkeypatch):
+    target = f"{work_dir(spark, 'test-export')}/alerts"
+    rows = [(k, "A", None, 1, None, None, ts(f"2026-03-0{k} 10:00:00")) for k in (1, 2, 3)]
+    export_alerts(spark.createDataFrame(rows, STORED_ALERT), target)
+    seen = []
+    _during_publish(monkeypatch, lambda: seen.append(sorted(r.id for r in read_export(spark, target).collect())))
+    export_alerts(spark.createDataFrame([(9, *rows[0][1:])], STORED_ALERT), target)
+    assert seen == [[1, 2, 3]]
+    assert [(r.id, str(r.detected_date)) for r in read_export(spark, target).collect()] == [(9, "2026-03-01")]
+    export_alerts(spark.createDataFrame([], STORED_ALERT), target)
+    assert read_export(spark, target).count() == 0
