@@ -21,6 +21,7 @@ from ledgerwatch.schemas import ALERT_COLUMNS, MESSAGE
 from ledgerwatch.session import configure, table_path, work_dir
 from ledgerwatch.sinks.alert_store import AlertStore
 from ledgerwatch.sinks.lake import read_lake
+from ledgerwatch.sinks.landing_sync import SyncReport, sync_landing
 from ledgerwatch.sources.topic import stream_topic_files
 from ledgerwatch.streaming import detector as det
 from ledgerwatch.streaming.exposure import exposure_query, read_summary
@@ -145,6 +146,29 @@ def topic_to_lake(spark: SparkSession, root: str) -> DataFrame:
     return read_lake(spark, f"{work}/lake")
 
 
+def carry_to_lake(spark: SparkSession, topic_path: str, work: str, ingested_at=None,
+                  max_files_per_trigger: int | None = None) -> SyncReport:
+    """Land what is new in the topic, then convert what has landed; returns the sync's report.
+
+    The landing stream remembers in its checkpoint which messages it has landed, and
+    in its commit log which files are complete. The sync takes exactly those, without
+    waiting for them to settle, and remembers them in its ledger. So either half can
+    stop anywhere: the next call goes on, and every message is in the lake once.
+    """
+    run_to_end(det.landing_query(stream_topic_files(spark, topic_path, max_files_per_trigger), f"{work}/landing",
+                                 f"{work}/checkpoints/landing"))
+    return sync_landing(spark, f"{work}/landing", f"{work}/lake", f"{work}/ledger", ingested_at=ingested_at,
+                        idle_seconds=0, pattern="*.json")
+
+
+@with_state_partitions
+def topic_landing_lake_job(spark: SparkSession, root: str, ingested_at: str = "2026-03-09 00:05:00") -> DataFrame:
+    """Carry the topic through the landing directory into the lake; return the lake read back."""
+    work, topic = _start(spark, root, "landing-lake")
+    carry_to_lake(spark, topic, work, ingested_at)
+    return read_lake(spark, f"{work}/lake")
+
+
 @with_state_partitions
 def read_topic(spark: SparkSession, root: str) -> DataFrame:
     """Read the whole topic as a restartable stream and count messages per partition."""

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from ledgerwatch.session import work_dir
 from ledgerwatch.sinks.lake import read_lake
 from ledgerwatch.sinks.landing_sync import sync_landing
@@ -166,3 +168,35 @@ def test_landing_lines_are_read_exactly(spark):
     amounts = {'"NaN"': None, "1e999": None, '"12.5d"': None, '"12.5"': 12.5, "-3": -3.0, "true": None, "null": None}
     frame = spark.createDataFrame([(k, '{"amount":%s}' % k) for k in amounts], "path string, line string")
     assert {r.path: r.amount for r in ld.parse_landed(frame).collect()} == amounts
+
+
+def test_either_half_of_the_way_to_the_lake_can_stop(spark, monkeypatch):
+    """Made-up messages land and reach the lake once, whatever the stream or the sync left unfinished."""
+    from ledgerwatch.plans.streams import carry_to_lake
+    from ledgerwatch.sinks import landing_sync
+    from tests.helpers import payload, timed_messages
+
+    work = work_dir(spark, "test-carry")
+
+    def arrive(first, n):
+        items = [(f"2026-02-21 10:00:{k:02d}", payload("ACC-1", 5.5, tid=f"t{k}")) for k in range(first, first + n)]
+        timed_messages(spark, items, first_offset=first).repartition(2).write.mode("append").parquet(f"{work}/topic")
+
+    arrive(0, 4)
+    assert carry_to_lake(spark, f"{work}/topic", work, "2026-02-21 11:00:00").rows_written == 4
+    # A file of a micro-batch that never finished: complete lines, but not in the commit log.
+    _write(f"{work}/landing", "part-99999-stopped.json", _line("never committed") + "\n", 60)
+    # The sync stops after its commit, before its files are in place.
+    arrive(4, 3)
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        def stop(*args, **kwargs):
+            raise KeyboardInterrupt
+        stopped.setattr(landing_sync.commit, "publish", stop)
+        carry_to_lake(spark, f"{work}/topic", work, "2026-02-21 12:00:00")
+    arrive(7, 2)
+    # More files than fit one commit.
+    monkeypatch.setattr(landing_sync, "FILES_PER_COMMIT", 1)
+    assert carry_to_lake(spark, f"{work}/topic", work, "2026-02-21 13:00:00").rows_written == 2
+    assert carry_to_lake(spark, f"{work}/topic", work, "2026-02-21 14:00:00").rows_written == 0
+    lake = [(r.transaction_id, r.hour) for r in read_lake(spark, f"{work}/lake").collect()]
+    assert sorted(lake) == [(f"t{k}", 11 if k < 4 else 12 if k < 7 else 13) for k in range(9)]
