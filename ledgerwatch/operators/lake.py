@@ -132,3 +132,16 @@ def topic_lake_coverage(tx: DataFrame, lake: DataFrame) -> DataFrame:
         F.count_if(has_id & F.col("_in_lake").isNotNull()).alias("in_lake"),
         F.count_if(has_id & F.col("_in_lake").isNull()).alias("missing_from_lake"),
     )
+
+
+def missing_from_lake(tx: DataFrame, lake: DataFrame) -> DataFrame:
+    """The first accepted message of every transaction id that no lake row has, as a lake row without its hour.
+
+    Ids are compared exactly. Messages without an id are left out, as nothing tells
+    whether they landed.
+    """
+    known = lake.where(F.col("transaction_id").isNotNull()).select("transaction_id")
+    lost = tx.where(F.col("transaction_id").isNotNull()).join(known, "transaction_id", "left_anti")
+    row = F.struct("account_id", "amount", "currency", "merchant_category", F.col("event_time").alias("timestamp"))
+    first = lost.groupBy("transaction_id").agg(F.min_by(row, F.struct("arrival", "partition", "offset")).alias("row"))
+    return first.select("transaction_id", "row.*").select(*TRANSACTION_FIELDS)

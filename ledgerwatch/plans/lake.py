@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import lake as lk
-from ledgerwatch.schemas import LAKE_ROW
+from ledgerwatch.operators import lake as lk, velocity
+from ledgerwatch.schemas import LAKE_ROW, STORED_ALERT
 from ledgerwatch.session import configure
 from ledgerwatch.sources.tables import read_table
 
@@ -47,3 +47,15 @@ def topic_lake_coverage(spark: SparkSession, root: str) -> DataFrame:
     from ledgerwatch.plans.topic import accepted_transactions
 
     return lk.topic_lake_coverage(accepted_transactions(spark, root), lake_rows(spark, root))
+
+
+def account_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction with its account's activity in the 24 hours before, to tell a burst from usual spending."""
+    return velocity.account_velocity(lake_rows(spark, root))
+
+
+def landing_to_alert_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour, the time from a landed transaction until the alert on its window was stored."""
+    configure(spark)
+    landed = read_table(spark, root, "landed_transactions", LAKE_ROW)
+    return velocity.alert_latency(landed, read_table(spark, root, "landed_alerts", STORED_ALERT))

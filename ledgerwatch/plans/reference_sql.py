@@ -478,3 +478,64 @@ FROM accepted a GROUP BY ALL
 """
 
 BY_QUERY["topic_lake_coverage"] = TOPIC_LAKE_COVERAGE_SQL
+
+# Each distinct transaction with a scan of its account's earlier ones.
+ACCOUNT_VELOCITY_SQL = _DISTINCT_LAKE + """
+, t AS (SELECT * FROM kept WHERE account_id IS NOT NULL AND "timestamp" IS NOT NULL),
+i AS (SELECT account_id, "timestamp" AS at, count(*) AS n, coalesce(sum(amount), 0.0) AS amount FROM t GROUP BY ALL),
+s AS (
+    SELECT a.account_id, a.at,
+           coalesce(sum(b.n) FILTER (WHERE b.at >= a.at - INTERVAL 24 HOURS), 0) AS prior_count,
+           coalesce(sum(b.amount) FILTER (WHERE b.at >= a.at - INTERVAL 24 HOURS), 0.0) AS prior_amount,
+           epoch_us(a.at) - max(epoch_us(b.at)) AS since
+    FROM i a LEFT JOIN i b ON a.account_id = b.account_id AND b.at < a.at GROUP BY a.account_id, a.at
+)
+SELECT t.*, CAST(prior_count AS BIGINT) AS prior_count, prior_amount, since / 1e6 AS seconds_since_previous
+FROM t JOIN s ON t.account_id = s.account_id AND t."timestamp" = s.at
+"""
+
+LANDING_TO_ALERT_LATENCY_SQL = """
+WITH t AS (
+    SELECT DISTINCT transaction_id, account_id, amount, currency, merchant_category, "timestamp" AS sent
+    FROM landed_transactions WHERE account_id IS NOT NULL AND "timestamp" IS NOT NULL
+), a AS (
+    SELECT account_id, window_start, window_end, min(id) AS id, arg_min(detected_at, id) AS detected_at
+    FROM landed_alerts GROUP BY account_id, window_start, window_end
+)
+SELECT date_trunc('hour', timezone('UTC', sent)) AS hour_start, count(*) AS transactions, count(DISTINCT id) AS alerts,
+       avg((epoch_us(detected_at) - epoch_us(sent)) / 1e6) AS mean_latency_seconds,
+       max((epoch_us(detected_at) - epoch_us(sent)) / 1e6) AS max_latency_seconds
+FROM t JOIN a ON t.account_id = a.account_id AND sent >= window_start AND sent < window_end
+GROUP BY 1
+"""
+
+# Every accepted message in the one hour in which the sync converts them.
+TOPIC_LANDING_LAKE_SQL = CLASSIFIED_MESSAGES_CTE + """
+SELECT transaction_id, account_id, amount, currency, merchant_category, event_time AS "timestamp",
+       2026 AS year, 3 AS month, 9 AS day, 0 AS hour
+FROM accepted
+"""
+
+BY_QUERY.update({
+    "account_velocity": ACCOUNT_VELOCITY_SQL,
+    "landing_to_alert_latency": LANDING_TO_ALERT_LATENCY_SQL,
+    "topic_landing_lake_job": TOPIC_LANDING_LAKE_SQL,
+})
+
+# Rows read and alerts raised per hour.
+STREAM_METRICS_SQL = _with_totals() + """
+, r AS (
+    SELECT date_trunc('hour', arrival) AS hour_start, count(*) AS rows_read,
+           count(*) FILTER (WHERE outcome = 'accepted') AS transactions
+    FROM classified GROUP BY ALL
+), a AS (
+    SELECT date_trunc('hour', window_end) AS hour_start, count(*) AS alerts_raised, sum(total_amount) AS at_risk_volume
+    FROM alerts GROUP BY ALL
+)
+SELECT coalesce(r.hour_start, a.hour_start) AS hour_start, coalesce(rows_read, 0) AS rows_read,
+       coalesce(transactions, 0) AS transactions, coalesce(alerts_raised, 0) AS alerts_raised,
+       CAST(coalesce(at_risk_volume, 0) AS DECIMAL(22,2)) AS at_risk_volume
+FROM r FULL OUTER JOIN a ON r.hour_start = a.hour_start
+"""
+
+BY_QUERY["stream_metrics_job"] = STREAM_METRICS_SQL

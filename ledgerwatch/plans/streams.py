@@ -25,6 +25,7 @@ from ledgerwatch.sinks.landing_sync import SyncReport, sync_landing
 from ledgerwatch.sources.topic import stream_topic_files
 from ledgerwatch.streaming import detector as det
 from ledgerwatch.streaming.exposure import exposure_query, read_summary
+from ledgerwatch.streaming.metrics import LateRows, MeteredStore, MetricsTable, message_counts_query
 from ledgerwatch.streaming.processing_time import processing_time_alerts
 from ledgerwatch.streaming.runner import (
     MetricTotals, flush_windows, latest_event_time, parse_progress_time, run_to_end, with_state_partitions,
@@ -58,23 +59,30 @@ class DetectorRun:
 
 def run_detector(spark: SparkSession, topic_path: str, work: str, *, time_col: str = "arrival",
                  size: str = "1 minute", delay: str = det.DEFAULT_DELAY, on_error: str = "quarantine", input_ended: bool = True,
-                 land: bool = True, max_files_per_trigger: int | None = None) -> DetectorRun:
+                 land: bool = True, max_files_per_trigger: int | None = None, metrics: MetricsTable | None = None) -> DetectorRun:
     """Run the detector with its quarantine and landing branches until the topic is read.
 
     Each branch has its own checkpoint under ``work``; rerunning with the
     same ``work`` resumes from the checkpoints. Metrics are summed from every
     progress event of the alert query. Windows still filling are closed only if
     ``input_ended``: pass False when a later run is to go on with the topic.
+    ``metrics`` takes the counts of every batch as it ends.
     """
     store = AlertStore(spark, f"{work}/alerts", on_error)
     listener = MetricTotals()
-    spark.streams.addListener(listener)
+    late = LateRows(metrics) if metrics else None
+    for each in filter(None, (listener, late)):
+        spark.streams.addListener(each)
     name = f"alerts-{work.rstrip('/').rpartition('/')[2]}"
     alerts = det.alert_query(
-        stream_topic_files(spark, topic_path, max_files_per_trigger), store, f"{work}/checkpoints/alerts",
+        stream_topic_files(spark, topic_path, max_files_per_trigger),
+        MeteredStore(store, metrics, f"{work}/checkpoints/alerts") if metrics else store, f"{work}/checkpoints/alerts",
         time_col=time_col, size=size, delay=delay, on_error=on_error, flush_folder=f"{work}/flush", name=name,
     )
     branches = []
+    if metrics:
+        branches.append(message_counts_query(stream_topic_files(spark, topic_path, max_files_per_trigger), metrics,
+                                             f"{work}/checkpoints/message-counts", name=f"counts-{name}"))
     if on_error == "quarantine":
         branches.append(det.quarantine_query(stream_topic_files(spark, topic_path, max_files_per_trigger),
                                              f"{work}/quarantine", f"{work}/checkpoints/quarantine",
@@ -95,7 +103,8 @@ def run_detector(spark: SparkSession, topic_path: str, work: str, *, time_col: s
         for q in branches:
             q.stop()
         listener.wait_for(alerts)
-        spark.streams.removeListener(listener)
+        for each in filter(None, (listener, late)):
+            spark.streams.removeListener(each)
     return DetectorRun(
         store=store,
         messages_read=int(listener.get(name, "messages_read.rows")),
@@ -180,13 +189,26 @@ def read_topic(spark: SparkSession, root: str) -> DataFrame:
 
 @with_state_partitions
 def stream_account_exposure(spark: SparkSession, root: str) -> DataFrame:
-    """Run the detector and keep a running at-risk summary per account over its alerts."""
+    """Run the detector and, beside it, keep an at-risk summary per account that follows its alerts."""
     work, topic = _start(spark, root, "exposure")
-    store = run_detector(spark, topic, work, land=False).store
-    run_to_end(exposure_query(spark, store.path, f"{work}/summary", f"{work}/checkpoints/exposure"))
+    summary = exposure_query(spark, AlertStore(spark, f"{work}/alerts").path, f"{work}/summary", f"{work}/checkpoints/exposure")
+    try:
+        run_detector(spark, topic, work, land=False)
+    finally:
+        run_to_end(summary)
     return read_summary(spark, f"{work}/summary")
 
 
+@with_state_partitions
+def stream_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the detector, restart it once, and return its metrics table per hour."""
+    work, topic = _start(spark, root, "metrics")
+    metrics = MetricsTable(spark, f"{work}/metrics")
+    run_detector(spark, topic, work, land=False, input_ended=False, metrics=metrics)
+    run_detector(spark, topic, work, land=False, metrics=metrics)
+    return metrics.by_hour()
+
+
 @with_state_partitions
 def stream_fanout_counts(spark: SparkSession, root: str) -> DataFrame:
     """One topic stream feeding the alert and the landing branch; rows read and written per branch."""

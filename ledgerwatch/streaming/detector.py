@@ -138,7 +138,11 @@ def window_seconds(size: str) -> int:
     return int(n) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
 
 
+def delay_of(delay: str) -> dt.timedelta:
+    """A watermark delay such as '10 minutes' or '0 seconds'."""
+    return dt.timedelta(seconds=0 if delay.split()[0] == "0" else window_seconds(delay))
+
+
 def flush_margin(size: str, delay: str = DEFAULT_DELAY) -> dt.timedelta:
     """How far past the last event time a flush row must be to close its window."""
-    late = 0 if delay.split()[0] == "0" else window_seconds(delay)
-    return dt.timedelta(seconds=window_seconds(size) + late + 1)
+    return dt.timedelta(seconds=window_seconds(size) + 1) + delay_of(delay)

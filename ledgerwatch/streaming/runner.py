@@ -91,6 +91,37 @@ def flush_windows(spark: SparkSession, query: StreamingQuery, folder: str, past:
     query.processAllAvailable()
 
 
+def event_time_of_checkpoint(spark: SparkSession, checkpoint: str, delay: dt.timedelta) -> dt.datetime | None:
+    """Greatest event time of a query's earlier runs, from the watermark of its last planned batch."""
+    batches = [n for n in fs.list_names(spark, f"{checkpoint}/offsets") if n.isdigit()]
+    if not batches:
+        return None
+    lines = fs.read_text(spark, f"{checkpoint}/offsets/{max(batches, key=int)}").split("\n")
+    millis = json.loads(lines[1])["batchWatermarkMs"]
+    return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=millis) + delay if millis else None
+
+
+def close_idle_windows(spark: SparkSession, query: StreamingQuery, checkpoint: str, folder: str, past: dt.timedelta,
+                       delay: dt.timedelta, flushed: dt.datetime | None = None, now: dt.datetime | None = None) -> dt.datetime | None:
+    """Close the last windows of a running query once its topic has been idle for long enough.
+
+    Call it again and again with what it returned before. Nothing happens while
+    messages wait to be read, or until the clock is ``past`` the latest one; so a
+    message that arrives later is never late. One flush row ends an idle time. A query
+    that was stopped before its flush gets it after its restart.
+    """
+    if query.status["isDataAvailable"]:
+        return flushed
+    if flushed is None and fs.list_files(spark, folder, "*.parquet"):
+        flushed = spark.read.schema(FLUSH).parquet(folder).agg(F.max("t")).first()[0]
+    last = latest_event_time(query, delay) or event_time_of_checkpoint(spark, checkpoint, delay)
+    now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    if last is None or (flushed and last <= flushed) or now < last + past:
+        return flushed
+    append_flush_row(spark, folder, last + past)
+    return last + past
+
+
 class MetricTotals(StreamingQueryListener):
     """Sums the observed metrics of every progress event, per query name and metric."""
 

@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ("tx_messages", "alert_rows", "lake_transactions", "landing_files", "landing_lines", "events")
+TABLES = ("tx_messages", "alert_rows", "lake_transactions", "landing_files", "landing_lines", "events",
+          "landed_transactions", "landed_alerts")
 
 
 def data_dir(scale: str) -> str:

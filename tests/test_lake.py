@@ -180,3 +180,28 @@ def test_an_export_is_replaced_as_a_whole(spark, monkeypatch):
     assert [(r.id, str(r.detected_date)) for r in read_export(spark, target).collect()] == [(9, "2026-03-01")]
     export_alerts(spark.createDataFrame([], STORED_ALERT), target)
     assert read_export(spark, target).count() == 0
+
+
+def test_a_repair_adds_each_lost_transaction_once(spark, monkeypatch):
+    """Made-up topic: a landed id, one without an id, and a lost one with a retry that differs."""
+    from ledgerwatch.operators.decode import decode_transactions
+    from ledgerwatch.sinks import lake as sink
+    from tests.helpers import payload, timed_messages
+
+    root = _lake(spark, copies=1)
+    items = [("2026-03-05 10:00:02", payload("late", 2.0, tid="lost")), ("2026-03-05 10:00:01", payload("first", 1.0, tid="lost")),
+             ("2026-03-05 10:00:03", payload("A", 3.0, tid="t1")), ("2026-03-05 10:00:04", payload("A", 3.0, tid=None)),
+             ("2026-03-05 10:00:05", payload("A", 3.0, tid="T1"))]
+    tx = decode_transactions(timed_messages(spark, items))
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(sink.commit, "publish", stop)
+        sink.repair_gaps(spark, root, tx, "2026-03-09 00:05:00")
+    for _ in range(2):
+        sink.repair_gaps(spark, root, tx, "2026-03-09 01:05:00")
+    added = read_lake(spark, root).where("day = 9").collect()
+    assert sorted((r.transaction_id, r.account_id, r.hour) for r in added) == [("T1", "A", 0), ("lost", "first", 0)]
+    assert read_lake(spark, root).count() == len(ROWS) + 2

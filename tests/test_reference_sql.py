@@ -6,6 +6,7 @@ import pytest
 
 from ledgerwatch.plans import alert_store, events, lake, landing, streams, topic
 from ledgerwatch.plans.reference_sql import (
+    ACCOUNT_VELOCITY_SQL, LANDING_TO_ALERT_LATENCY_SQL, TOPIC_LANDING_LAKE_SQL,
     ACCOUNT_EXPOSURE_SQL, ALERT_EXPORT_SQL, ALERT_RECONCILIATION_SQL, ARRIVAL_ALERTS_SQL, BAD_LANDING_FILES_SQL,
     BRONZE_MESSAGES_SQL, FANOUT_COUNTS_SQL, LANDED_TRANSACTIONS_SQL, LANDING_INVENTORY_SQL, ROWS_READ_PER_FILE_SQL,
     SETTLED_LANDING_FILES_SQL, TOPIC_LAKE_ROWS_SQL, TOPIC_PARTITION_COUNTS_SQL,
@@ -49,6 +50,8 @@ CASES = [
     (lake.lake_alert_backfill, LAKE_BACKFILL_ALERTS_SQL),
     (lake.lake_hourly_volume, LAKE_HOURLY_VOLUME_SQL),
     (lake.lake_ingest_lag, LAKE_INGEST_LAG_SQL),
+    (lake.account_velocity, ACCOUNT_VELOCITY_SQL),
+    (lake.landing_to_alert_latency, LANDING_TO_ALERT_LATENCY_SQL),
     (events.normalize_events, NORMALIZED_EVENTS_SQL),
     (lake.topic_lake_coverage, TOPIC_LAKE_COVERAGE_SQL),
     (landing.settled_landing_files, SETTLED_LANDING_FILES_SQL),
@@ -66,6 +69,7 @@ STREAM_CASES = [
     (streams.landing_zone_sink_job, LANDED_TRANSACTIONS_SQL),
     (streams.topic_to_bronze, BRONZE_MESSAGES_SQL),
     (streams.topic_to_lake, TOPIC_LAKE_ROWS_SQL),
+    (streams.topic_landing_lake_job, TOPIC_LANDING_LAKE_SQL),
     (streams.read_topic, TOPIC_PARTITION_COUNTS_SQL),
     (streams.stream_account_exposure, ACCOUNT_EXPOSURE_SQL),
     (streams.stream_fanout_counts, FANOUT_COUNTS_SQL),

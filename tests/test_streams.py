@@ -1,5 +1,6 @@
 """Streaming detection: restarts, late rows, idle flushes and fan-out."""
 
+import datetime as dt
 import time
 
 from pyspark.sql import functions as F
@@ -169,3 +170,68 @@ def test_a_restart_without_new_messages_closes_the_last_windows(spark):
     run = lambda ended: run_detector(spark, f"{work}/topic", f"{work}/job", input_ended=ended, land=False).store.read().count()
     assert run(False) == 0
     assert run(True) == 1
+
+
+def test_an_idle_topic_closes_its_last_window_once(spark):
+    """Made-up message: its window closes by the clock, also after a restart, and not before."""
+    from ledgerwatch.sinks.alert_store import AlertStore
+    from ledgerwatch.streaming.runner import close_idle_windows
+
+    work = work_dir(spark, "test-idle")
+    timed_messages(spark, [("2026-02-21 10:00:05", payload("ACC-1", 11000.0))]).write.parquet(f"{work}/topic")
+    store, files = AlertStore(spark, f"{work}/alerts"), []
+    margin, delay = det.flush_margin("1 minute"), det.delay_of(det.DEFAULT_DELAY)
+    for clock, stored in (("10:11:00", 0), ("10:11:06", 1), ("10:30:00", 1)):
+        query = det.alert_query(stream_topic_files(spark, f"{work}/topic"), store, f"{work}/ck", flush_folder=f"{work}/flush")
+        try:
+            query.processAllAvailable()
+            flushed, now = None, dt.datetime.fromisoformat(f"2026-02-21 {clock}")
+            for _ in range(2):
+                flushed = close_idle_windows(spark, query, f"{work}/ck", f"{work}/flush", margin, delay, flushed, now)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        assert store.read().count() == stored
+        files.append(spark.read.parquet(f"{work}/flush").count() if flushed else 0)
+    assert files == [0, 1, 1]
+
+
+def test_metrics_outlive_a_restart_and_count_a_repeated_batch_once(spark):
+    """Made-up messages: one too late to count, one reject, and alerts in two hours."""
+    from ledgerwatch.streaming.metrics import MetricsTable
+
+    work = work_dir(spark, "test-metrics")
+    metrics = MetricsTable(spark, f"{work}/metrics")
+    assert metrics.by_hour().count() == 0 and metrics.dropped_late().count() == 0
+
+    def run(items, first, ended):
+        timed_messages(spark, items, first_offset=first).coalesce(1).write.mode("append").parquet(f"{work}/topic")
+        run_detector(spark, f"{work}/topic", f"{work}/job", input_ended=ended, land=False, metrics=metrics)
+
+    run([("2026-02-21 10:58:05", payload("ACC-1", 11000.0)), ("2026-02-21 10:59:05", payload("ACC-1", 12000.0))], 0, False)
+    run([("2026-02-21 11:30:00", "{bad"), ("2026-02-21 11:30:01", payload("ACC-2", 5.0))], 2, False)
+    run([("2026-02-21 10:00:00", payload("ACC-3", 99999.0))], 4, True)
+    metrics.add(metrics.by_hour(), "again")
+    metrics.add(metrics.by_hour(), "again")
+    got = {r.hour_start.hour: tuple(r)[1:] for r in metrics.by_hour().collect()}
+    assert {h: tuple(float(x) for x in row) for h, row in got.items()} == {
+        10: (6, 6, 2, 22000.0), 11: (4, 2, 2, 24000.0),
+    }
+    late = MetricsTable(spark, f"{work}/metrics").dropped_late().collect()
+    assert len(late) == 1 and late[0].rows_dropped_late > 0
+
+
+def test_a_summary_update_rewrites_only_the_buckets_it_touches(spark):
+    from ledgerwatch.sinks import snapshots
+    from ledgerwatch.streaming.exposure import SUMMARY, read_summary, update_summary
+
+    path = f"{work_dir(spark, 'test-summary')}/summary"
+    rows = lambda accounts, n: spark.createDataFrame([(a, n, None, n, None) for a in accounts], SUMMARY)
+    assert read_summary(spark, path).count() == 0
+    update_summary(rows([f"ACC-{k}" for k in range(200)], 1), path)
+    before = snapshots.current(spark, path).rewritten
+    update_summary(rows(["ACC-7", "ACC-new"], 2), path)
+    after = snapshots.current(spark, path).rewritten
+    assert len(set(before) - set(after)) <= 2 and len(set(before) & set(after)) > 50
+    got = {r.account_id: r.alert_count for r in read_summary(spark, path).collect()}
+    assert got == {**{f"ACC-{k}": 1 for k in range(200)}, "ACC-7": 2, "ACC-new": 2}
