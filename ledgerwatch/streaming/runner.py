@@ -156,9 +156,11 @@ class MetricTotals(StreamingQueryListener):
         """Wait until the listener has received the query's last progress event."""
         import time
 
-        last = query.lastProgress
-        if last is None:
+        # An idle query reports its next batch too, but sends no progress event for it.
+        executed = [p for p in query.recentProgress if "addBatch" in (p.durationMs or {})]
+        if not executed:
             return
+        last = executed[-1]
         name = query.name or str(query.id)
         deadline = time.time() + timeout_seconds
         while time.time() < deadline:
