@@ -139,17 +139,21 @@ def _searcher(threshold: float):
             if range_search(near, audit, graph, entry, threshold, walk).sum() >= RECALL * true.sum():
                 break
             walk *= 2
-        links, low = np.zeros(n, np.int64), np.zeros(n, np.int64)
+        links, group = np.zeros(n, np.int64), np.arange(n)
         for k in range(0, n, 500):
             queries = np.arange(k, min(k + 500, n))
             found = range_search(near, queries, graph, entry, threshold, walk)
             found[np.arange(len(queries)), queries] = True
-            low[queries] = ids[found.argmax(axis=1)]
+            # All that a vector is linked with is one group, named after its smallest id.
+            for members in (np.flatnonzero(row) for row in found[found.sum(axis=1) > 1]):
+                met_groups = np.unique(group[members])
+                if len(met_groups) > 1:
+                    group[np.isin(group, met_groups)] = met_groups[0]
             found[np.arange(len(queries)), queries] = False
             if earlier:
                 found &= met[queries] @ met.T == 0
             links[queries] = found @ copies
-        return pd.DataFrame({"id": ids, "n_links": links, "low": low})
+        return pd.DataFrame({"id": ids, "n_links": links, "low": ids[group]})
 
     return search
 
