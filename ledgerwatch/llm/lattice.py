@@ -16,7 +16,8 @@ import numpy as np
 
 from ledgerwatch.llm.words import U, Words, prefix_sums, range_hashes
 
-CHUNK_BYTES = 1 << 19
+#: Bytes of words whose arcs are built at once; they take some 600 bytes each.
+CHUNK_BYTES = 1 << 15
 FILTER_BITS = 20
 
 
