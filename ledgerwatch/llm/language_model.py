@@ -84,7 +84,7 @@ def score_texts(
     floor = n_all + n_distinct + 1
 
     log_p = fit_pieces(counts, vocabulary)
-    top = counts.select("key", "count").orderBy(F.desc("count"), "key").limit(FREQUENT).toPandas().sort_values("key")
+    top = _frequent(counts).toPandas().sort_values("key")
     shared = spark.sparkContext.broadcast((top["key"].to_numpy(), top["count"].to_numpy(), log_p))
     end_base = math.log10((n_ends + 1) / floor)
     end_share = (n_ends + 1) / (n_all + 2)
@@ -144,6 +144,18 @@ def score_texts(
     )
 
 
+def _frequent(counts: DataFrame) -> DataFrame:
+    """The most frequent words, ``FREQUENT`` at most, cut where a class of similar counts begins."""
+    band = F.floor(16 * F.log2("count")).cast("int")
+    room, lowest = FREQUENT, None
+    for value, n in counts.groupBy(band.alias("band")).count().orderBy(F.desc("band")).collect():  # a thousand bands at most
+        room -= n
+        if room < 0:
+            break
+        lowest = value
+    return counts.filter(F.lit(False) if lowest is None else band >= lowest).select("key", "count")
+
+
 def _with_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
