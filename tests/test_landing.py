@@ -200,3 +200,14 @@ def test_either_half_of_the_way_to_the_lake_can_stop(spark, monkeypatch):
     assert carry_to_lake(spark, f"{work}/topic", work, "2026-02-21 14:00:00").rows_written == 0
     lake = [(r.transaction_id, r.hour) for r in read_lake(spark, f"{work}/lake").collect()]
     assert sorted(lake) == [(f"t{k}", 11 if k < 4 else 12 if k < 7 else 13) for k in range(9)]
+
+
+def test_command_line_sync_polls(spark, capsys):
+    from ledgerwatch.__main__ import main
+
+    folder = _landing(spark)
+    work = work_dir(spark, "test-cli-polls")
+    main(["sync", "--every", "0.1", "--runs", "2", "--landing", folder, "--lake", f"{work}/lake", "--ledger", f"{work}/ledger"])
+    assert [line for line in capsys.readouterr().out.split("\n") if line.startswith("rows written")] == ["rows written: 5", "rows written: 0"]
+    main(["metrics", "--work", work])
+    assert "rows_read" in capsys.readouterr().out
