@@ -42,22 +42,27 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def linked_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate embeddings of equal label, with the component each belongs to."""
     return near_duplicate_vectors(_table(spark, root, "embeddings"))
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every web page."""
     return extract_main_text(_table(spark, root, "pages"))
 
 
 def linked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate documents, with the component each belongs to."""
     return near_duplicates(_table(spark, root, "documents"))
 
 
 def coded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document encoded into pieces and decoded again."""
     return code_digests(_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document stands in the packed training sequences."""
     return pack_documents(_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
 
 
@@ -76,6 +81,7 @@ def scored_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classified_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document by the classifier trained on heuristic votes."""
     return classify_quality(_table(spark, root, "documents"))
 
 
@@ -85,6 +91,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document once long repeated strings are removed."""
     return repeat_digests(_table(spark, root, "documents"))
 
 
