@@ -1,12 +1,17 @@
 """Main text of web pages by wrappers inferred per host.
 
 Pages of one host share a layout. Each page is reduced to a stream of container
-tags and text slots. The host's streams are aligned one after another into a
-wrapper, a regular expression without alternatives: what matches stays, what only
-some pages have becomes an optional group, and neighbouring copies of a group
-become one repeated group. Every text slot of the wrapper then has statistics from
-all pages of the host, which tell the article's slots from menus, notices and other
-furniture.
+tags and text slots, in which neighbouring copies of a group count as one repeated
+group. The host's streams are aligned one after another into a wrapper, a regular
+expression without alternatives: what matches stays, what only some pages have
+becomes an optional group. Every text slot of the wrapper then has statistics from
+all pages of the host. A slot with one text on all pages belongs to the template. Of
+the others, names and links of the containers around them tell the article's from
+menus, notices and other furniture; a container that holds the article itself is
+never furniture, whatever its name.
+
+The pages are read twice, first for the statistics and then for the text, so that no
+text has to be stored or shuffled while the wrappers are small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -19,13 +24,13 @@ from zlib import crc32
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ledgerwatch.llm.batches import slices, staged
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|textarea|select|button|head)\b.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|noscript|template|svg|iframe|textarea|select)\b.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|([^<]+|<)",
@@ -36,21 +41,30 @@ CONTAINERS = frozenset("body main article section div nav header footer aside fo
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
-FURNITURE_TAGS = frozenset("nav footer aside form".split())
+FURNITURE_TAGS = frozenset("nav header footer aside form".split())
 #: Words in class, id or role that mark a container as something other than the article.
 FURNITURE = frozenset(
-    "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer form "
-    "login menu modal nav navbar navigation newsletter notice pagination popup promo promoted related search share sharing sidebar signup social "
-    "sponsor sponsored subscribe teaser toolbar widget".split()
+    "ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer "
+    "login menu modal nav navbar navigation newsletter notice pagination popup promo promoted sidebar signup sponsor sponsored subscribe toolbar".split()
 )
+#: Words that do so only where most of the container's text is links.
+LINK_LISTS = frozenset("form related search share sharing social teaser widget".split())
 SLOT = "#"
-#: From so many different pages on, a slot with the same text on all of them is a notice. Copies of a page count once.
+#: So many different articles have to share a slot's text before it counts as part of the template.
 SAME_ON = 5
+#: Shares of the text from which on a container holds the article: of text in article tags, or of all text where there are none.
+MOST_MARKED, MOST_TEXT = 0.5, 0.75
+#: Most layouts aligned into one wrapper. Hosts with more get several wrappers.
+LAYOUTS = 500
+#: Different articles are counted by so many buckets of their hashes.
+ARTICLES = 1024
+SLOTS = pa.list_(pa.struct([("slot", pa.int32()), ("hash", pa.int64()), ("chars", pa.int64()), ("links", pa.int64())]))
 
 
-def read_page(html: str) -> tuple[list[str], list[str]]:
-    """The page as a stream of container tags and slots, and each slot's text blocks, joined by blank lines."""
-    stream, slots, blocks, text, open_ = [], [], [], [], []
+def read_page(html: str) -> tuple[list[str], list[str], list[int]]:
+    """The page as a stream of container tags and slots, each slot's text blocks, joined by blank lines, and its characters in links."""
+    stream, slots, links, blocks, text, open_ = [], [], [], [], [], []
+    linked, in_link, in_button = 0, False, False
 
     def end_block() -> None:
         block = " ".join(unescape("".join(text)).split())
@@ -59,21 +73,31 @@ def read_page(html: str) -> tuple[list[str], list[str]]:
             blocks.append(block)
 
     def end_slot() -> None:
+        nonlocal linked
         end_block()
         if blocks:
             stream.append(SLOT)
             slots.append("\n\n".join(blocks))
+            links.append(linked)
             blocks.clear()
+        linked = 0
 
     for skipped, closing, tag, attributes, plain in TOKEN.findall(html):
         if plain:
-            text.append(plain)
+            if not in_button:
+                text.append(plain)
+                linked += len(plain.strip()) * in_link
         elif tag:
             tag = tag.lower()
-            if tag == "br":
+            if tag == "a":
+                in_link = not closing
+            elif tag == "br":
                 text.append(" ")
+            elif tag == "button":
+                in_button = not closing
             elif tag in CONTAINERS:
                 end_slot()
+                in_link = in_button = False
                 if not closing:
                     names = " ".join(sorted({w for m in NAMED.findall(attributes) for w in re.split(r"[\s_-]+", "".join(m).lower()) if w and not w.isdigit()}))
                     open_.append(tag)
@@ -84,8 +108,9 @@ def read_page(html: str) -> tuple[list[str], list[str]]:
                     stream.append("/" + tag)
             elif tag not in INLINE:
                 end_block()
+                in_button = False
     end_slot()
-    return stream, slots
+    return stream, slots, links
 
 
 def folded(stream: list[str]) -> tuple[list[str], list[int]]:
@@ -123,60 +148,110 @@ def align(wrapper: list[str], stream: list[str]) -> tuple[list[str], list[int],
     return merged, old, new
 
 
-def _surroundings(stream: list[str]) -> list[tuple[bool, bool]]:
-    """For each slot: inside furniture, and inside an article or main part."""
-    out, open_ = [], []
+def article_slots(stream: list[str], weights: list[int], chars: list[int], links: list[int]) -> list[bool]:
+    """Which slots look like the article's, by the containers around them.
+
+    ``weights`` says how much of each slot counts as content, ``chars`` and ``links``
+    how long its text is and how much of it stands in links.
+    """
+    n, nodes, open_ = 0, [], []
     for token in stream:
         if token == SLOT:
-            tags = [t.split()[0] for t in open_]
-            core = any(t in ("article", "main") for t in tags)
-            bad = any(t in FURNITURE_TAGS or not FURNITURE.isdisjoint(rest) for t, *rest in (x.split() for x in open_ if not x.startswith("body")))
-            bad |= "header" in tags and "article" not in tags[: tags.index("header")]
-            out.append((bad, core))
+            n += 1
         elif token.startswith("/"):
-            open_.pop()
+            nodes[open_.pop()][3] = n
         else:
-            open_.append(token)
-    return out
+            tag, *names = token.split()
+            within = any(nodes[k][0] == "article" for k in open_)
+            named = tag != "body" and (tag in FURNITURE_TAGS and not (tag == "header" and within) or not FURNITURE.isdisjoint(names))
+            open_.append(len(nodes))
+            nodes.append([tag, named, n, None, not LINK_LISTS.isdisjoint(names)])
+    nodes = [(tag, named, start, n if end is None else end, listed) for tag, named, start, end, listed in nodes]
+
+    def inside(kind: str) -> list[bool]:
+        slots = [False] * n
+        for tag, named, start, end, listed in nodes:
+            if tag == kind and not named and not listed:
+                slots[start:end] = [True] * (end - start)
+        return slots
+
+    article, main = inside("article"), inside("main")
+    marked = article if any(article) else main
+    content = [w if m or not any(marked) else 0 for w, m in zip(weights, marked)]
+    most = (MOST_MARKED if any(marked) else MOST_TEXT) * sum(content)
+    fit = [a or m for a, m in zip(article, main)] if any(marked) else [True] * n
+    for _, named, start, end, listed in nodes:
+        listed = listed and 2 * sum(links[start:end]) > sum(chars[start:end])
+        if (named or listed) and not sum(content[start:end]) > most:
+            fit[start:end] = [False] * (end - start)
+    return fit
 
 
 def _wrap(host: pd.DataFrame) -> pd.DataFrame:
-    """Which slots of each stream of a host hold its articles' text."""
-    host = host.sort_values(["pages", "stream"], ascending=[False, True])
-    streams = host.drop_duplicates("stream")["stream"].tolist()
+    """Which slots of each layout of a host hold its articles' text."""
+    host = host.sort_values(["pages", "layout"], ascending=[False, True])
     wrapper: list[str] = []
-    places: dict[str, list[int]] = {}
-    for text in streams:
-        own, fold = folded(text.split("\n"))
-        wrapper, old, new = align(wrapper, own)
-        places = {k: [old[p] for p in v] for k, v in places.items()}
-        places[text] = [new[p] for p in fold]
-    slots = {t: [p for p, token in zip(places[t], t.split("\n")) if token == SLOT] for t in streams}
-    around = {t: _surroundings(t.split("\n")) for t in streams}
-
-    texts, different = {}, {}
-    for t, k, low, high, contents in host[["stream", "slot", "low", "high", "contents"]].itertuples(index=False):
-        p = slots[t][k]
-        texts.setdefault(p, set()).update((low, high))
-        different.setdefault(p, set()).update(contents)
-    fixed = {p for p in texts if len(different[p]) >= SAME_ON and len(texts[p]) == 1}
-    out = []
-    for t in streams:
-        core = any(c and not bad for bad, c in around[t])
-        # Where no part is marked as the article, all but furniture and notices is its text.
-        fit = [not bad and (c if core else p not in fixed) for p, (bad, c) in zip(slots[t], around[t])]
-        out.append((host["host"].iloc[0], t, fit))
-    return pd.DataFrame(out, columns=["host", "stream", "fit"])
+    places: list[list[int]] = []
+    layouts = [text.split("\n") for text in host["layout"]]
+    for layout in layouts:
+        wrapper, old, new = align(wrapper, layout)
+        places = [[old[p] for p in place] for place in places]
+        places.append([p for p, token in zip(new, layout) if token == SLOT])
+
+    texts, articles = {}, {}
+    slots = [sorted(s, key=lambda slot: slot["slot"]) for s in host["slots"]]
+    for place, found in zip(places, slots):
+        for p, slot in zip(place, found):
+            texts.setdefault(p, set()).update((slot["low"], slot["high"]))
+            articles.setdefault(p, set()).update(slot["articles"])
+    fixed = {p for p in texts if len(articles[p]) >= SAME_ON and len(texts[p]) == 1}
+    fits = []
+    for layout, place, found in zip(layouts, places, slots):
+        chars, links = [s["chars"] for s in found], [s["links"] for s in found]
+        own = article_slots(layout, [0 if p in fixed else c for p, c in zip(place, chars)], chars, links)
+        fits.append([ok and p not in fixed for ok, p in zip(own, place)])
+    return pd.DataFrame({"key": host["key"], "fit": fits})
+
+
+def _layout(html: str) -> tuple[list[str], list[str], list[int], list[int]]:
+    """The page's folded stream, its slots' texts and link characters, and the slot of the folded stream that each belongs to."""
+    stream, slots, links = read_page(html)
+    layout, places = folded(stream)
+    number, n = {}, 0
+    for p, token in enumerate(layout):
+        if token == SLOT:
+            number[p], n = n, n + 1
+    return layout, slots, links, [number[p] for p, token in zip(places, stream) if token == SLOT]
+
+
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Layout and slot statistics of each page."""
+    for batch in batches:
+        for part in slices(batch, "html", 8 << 20):
+            rows = []
+            for html in part.column("html").to_pylist():
+                layout, slots, links, own = _layout(html or "")
+                hashes, chars, linked = ([0] * layout.count(SLOT) for _ in range(3))
+                for k, text, inside in zip(own, slots, links):
+                    hashes[k] = crc32(text.encode(), hashes[k])
+                    chars[k] += len(text)
+                    linked[k] += inside
+                fit = article_slots(layout, chars, chars, linked)
+                article = crc32(repr([h for h, ok in zip(hashes, fit) if ok or not any(fit)]).encode()) % ARTICLES
+                found = [{"slot": k, "hash": h, "chars": c, "links": a} for k, (h, c, a) in enumerate(zip(hashes, chars, linked))]
+                rows.append(("\n".join(layout), article, found))
+            layouts, articles, found = zip(*rows)
+            yield pa.RecordBatch.from_arrays([part.column("host"), pa.array(layouts), pa.array(articles), pa.array(found, SLOTS)], ["host", "layout", "article", "slots"])
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Layout and texts of each page."""
     for batch in batches:
         for part in slices(batch, "html", 8 << 20):
-            read = [read_page(html or "") for html in part.column("html").to_pylist()]
-            hashes = [[crc32(s.encode()) for s in slots] for _, slots in read]
+            layouts, texts, _, own = zip(*(_layout(html or "") for html in part.column("html").to_pylist()))
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), part.column("url"), pa.array(["\n".join(s) for s, _ in read], pa.string()), pa.array([s for _, s in read], pa.list_(pa.string())), pa.array(hashes, pa.list_(pa.int64()))],
-                ["id", "url", "stream", "slots", "hashes"],
+                [*(part.column(c) for c in ("id", "url", "host")), pa.array(["\n".join(x) for x in layouts]), pa.array(texts, pa.list_(pa.string())), pa.array(own, pa.list_(pa.int32()))],
+                ["id", "url", "host", "layout", "texts", "slots"],
             )
 
 
@@ -188,21 +263,29 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     if there is none, or the page is null) and ``n_chars``. Pages without a host in
     their URL are taken as one host.
     """
-    plain = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"))
+    host = F.lower(F.regexp_extract(F.coalesce(F.col(url_column), F.lit("")), r"^[^/]*//([^/?#]*)", 1))
+    plain = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), host.alias("host"), F.col(html_column).alias("html"))
     kind = plain.schema["id"].dataType.simpleString()
-    read = plain.mapInArrow(_read, f"id {kind}, url string, stream string, slots array<string>, hashes array<bigint>")
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[^/]*//([^/?#]*)", 1))
-    read = staged(read.withColumn("host", host), "pages")
-    slots = read.select("host", "stream", F.posexplode("hashes").alias("slot", "hash"))
-    counted = slots.groupBy("host", "stream", "slot").agg(
-        F.count("*").alias("pages"), F.min("hash").alias("low"), F.max("hash").alias("high")
+    key = F.xxhash64("host", "layout").alias("key")
+
+    measured = plain.select("host", "html").mapInArrow(
+        _measure, "host string, layout string, article bigint, slots array<struct<slot: int, hash: bigint, chars: bigint, links: bigint>>"
     )
-    # A few different pages of each layout are enough to tell whether a slot is on SAME_ON of them.
-    contents = read.select("host", "stream", F.xxhash64("hashes").alias("content")).distinct()
-    nth = F.row_number().over(Window.partitionBy("host", "stream").orderBy("content"))
-    contents = contents.withColumn("nth", nth).filter(F.col("nth") <= SAME_ON).groupBy("host", "stream").agg(F.collect_list("content").alias("contents"))
-    wrappers = counted.join(contents, ["host", "stream"]).groupBy("host").applyInPandas(_wrap, "host string, stream string, fit array<boolean>")
-    text = F.array_join(F.filter("slots", lambda slot, i: F.get("fit", i)), "\n\n")
-    return read.join(wrappers, ["host", "stream"], "left").select(
-        F.col("id").alias("page_id"), "url", F.coalesce(text, F.lit("")).alias("text"), F.length(F.coalesce(text, F.lit(""))).cast("bigint").alias("n_chars")
+    slots = measured.select("host", "layout", key, "article", F.inline("slots"))
+    slots = slots.groupBy("host", "key", "slot").agg(
+        F.min("layout").alias("layout"), F.count("*").alias("pages"), F.min("hash").alias("low"), F.max("hash").alias("high"),
+        F.sum("chars").alias("chars"), F.sum("links").alias("links"), F.collect_set("article").alias("articles"),
     )
+    layouts = slots.groupBy("host", "key").agg(
+        F.min("layout").alias("layout"), F.max("pages").alias("pages"), F.collect_list(F.struct("slot", "low", "high", "chars", "links", "articles")).alias("slots")
+    )
+    layouts = staged(layouts, "layouts")
+    crowd = layouts.groupBy("host").agg(F.ceil(F.count("*") / LAYOUTS).alias("parts"))
+    parted = layouts.join(crowd, "host").withColumn("part", F.pmod("key", "parts"))
+    # Written, so that Spark knows the size and broadcasts the wrappers only while they are small.
+    wrappers = staged(parted.groupBy("host", "part").applyInPandas(_wrap, "key bigint, fit array<boolean>"), "wrappers")
+
+    read = plain.mapInArrow(_read, f"id {kind}, url string, host string, layout string, texts array<string>, slots array<int>")
+    read = read.select("id", "url", key, "texts", "slots").join(wrappers, "key", "left")
+    text = F.array_join(F.filter("texts", lambda text, i: F.get("fit", F.get("slots", i))), "\n\n")
+    return read.select(F.col("id").alias("page_id"), "url", F.coalesce(text, F.lit("")).alias("text")).withColumn("n_chars", F.length("text").cast("bigint"))
