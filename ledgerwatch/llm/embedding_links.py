@@ -5,8 +5,9 @@ built: every vector keeps near neighbours in different directions, so that greed
 steps lead anywhere. The shards' adjacency lists are united, and each shard is
 searched on the united graph: a greedy walk from the medoid brings every vector to
 its own surroundings, from where the search spreads over all neighbours that are
-near enough. A sample of the searches is audited against all vectors of the shard;
-if links are missing, the search is repeated with a wider walk.
+near enough. Cosines are computed only for the vectors that a search visits. A sample
+of the searches is audited against all vectors of the shard; while it misses a link,
+the search is repeated with a longer walk and a wider range.
 """
 
 from __future__ import annotations
@@ -20,13 +21,16 @@ from pyspark.sql import DataFrame, functions as F
 from ledgerwatch.llm.batches import staged
 from ledgerwatch.llm.components import components
 
-#: Vectors per shard aimed at, and most in one task; larger shards are compared block against block.
+#: Vectors per shard aimed at, overlaps included, and most in one task; larger shards are compared block against block.
 SHARD, MOST = 1500, 4000
 #: Vectors on which cluster centres are fitted, and most centres.
 SAMPLE, CENTRES = 40_000, 4096
-OVERLAP = 3
+OVERLAP = 4
 DEGREE, CANDIDATES, FAR = 24, 40, 12
-WALK, RECALL = 24, 0.999
+#: Steps of a walk, and how far below the threshold the search still spreads, at first.
+WALK, MARGIN = 24, 0.02
+#: Neighbours looked up at once.
+VISITS = 1 << 20
 
 
 def unit(vectors: pd.Series) -> np.ndarray:
@@ -77,27 +81,52 @@ def pruned_graph(near: np.ndarray, seed: int = 0) -> np.ndarray:
     return np.where(np.take_along_axis(taken, order, axis=1), np.take_along_axis(own, order, axis=1), -1)
 
 
-def range_search(near: np.ndarray, queries: np.ndarray, graph: np.ndarray, entry: int, threshold: float, walk: int) -> np.ndarray:
+def range_search(
+    x: np.ndarray, queries: np.ndarray, graph: tuple[np.ndarray, np.ndarray], entry: int, threshold: float, walk: int, margin: float
+) -> np.ndarray:
     """Which vectors each query reaches with at least ``threshold``, as a boolean matrix.
 
-    ``graph`` rows list neighbours, -1 for none. The walk always goes on from the
-    nearest vector not yet used; then the search spreads from all that are in range.
+    ``queries`` are rows of ``x``. ``graph`` holds all neighbours in one array, and where
+    each vector's begin. From the entry, each walk goes on from the nearest vector not
+    yet used until it meets the query itself, for ``walk`` steps at most. Then the search
+    spreads from all vectors within ``margin`` of the threshold.
     """
-    rows = np.arange(len(queries))
-    seen, used = np.zeros((len(queries), len(near) + 1), bool), np.zeros((len(queries), len(near)), bool)
-    seen[:, entry] = True
-    value = near[queries]
+    neighbours, first = graph
+    n, rows = len(x), np.arange(len(queries))
+    seen, found = np.zeros((2, len(rows), n), bool)
+    # Cosines of vectors seen but not used yet.
+    waiting = np.full((len(rows), n), -2, np.float32)
+
+    def visit(row: np.ndarray, node: np.ndarray) -> None:
+        value = np.einsum("ij,ij->i", x[queries[row]], x[node])
+        seen[row, node], waiting[row, node], found[row, node] = True, value, value >= threshold
+
+    def use(row: np.ndarray, node: np.ndarray) -> None:
+        waiting[row, node] = -2
+        count = first[node + 1] - first[node]
+        ends = np.cumsum(count)
+        start = 0
+        while start < len(row):
+            base = ends[start] - count[start]
+            stop = max(start + 1, int(np.searchsorted(ends, base + VISITS, side="right")))
+            part, own = slice(start, stop), count[start:stop]
+            at = np.arange(own.sum()) + np.repeat(first[node[part]] - (ends[part] - own - base), own)
+            new = np.zeros(seen.size, bool)
+            new[np.repeat(row[part] * n, own) + neighbours[at]] = True
+            visit(*np.divmod(np.flatnonzero(new & ~seen.ravel()), n))
+            start = stop
+
+    visit(rows, np.full(len(rows), entry))
     for _ in range(walk):
-        best = np.where(seen[:, :-1] & ~used, value, -2).argmax(axis=1)
-        used[rows, best] = True
-        seen[rows[:, None], graph[best]] = True
-    while True:
-        row, node = np.nonzero(seen[:, :-1] & ~used & (value >= threshold - 0.02))
+        row = np.flatnonzero(~seen[rows, queries])
         if not len(row):
-            return seen[:, :-1] & (value >= threshold)
-        used[row, node] = True
-        for k in range(0, len(row), 1 << 18):
-            seen[row[k : k + (1 << 18), None], graph[node[k : k + (1 << 18)]]] = True
+            break
+        node = waiting[row].argmax(axis=1)
+        going = waiting[row, node] > -2
+        use(row[going], node[going])
+    while len(near := np.flatnonzero(waiting.ravel() >= threshold - margin)):
+        use(*np.divmod(near, n))
+    return found
 
 
 def _build(shard: pd.DataFrame) -> pd.DataFrame:
@@ -116,13 +145,11 @@ def _searcher(threshold: float):
     def search(shard: pd.DataFrame) -> pd.DataFrame:
         shard = shard.sort_values("id", ignore_index=True)
         x, ids, copies, own = unit(shard["vector"]), shard["id"].to_numpy(), shard["copies"].to_numpy(), int(shard["shard"].iloc[0])
-        near, n = x @ x.T, len(ids)
-        lists = [np.asarray(a) for a in shard["next"]]
-        graph = np.full((n, max(map(len, lists), default=1) or 1), -1)
-        for i, a in enumerate(lists):
-            at = np.minimum(np.searchsorted(ids, a), n - 1)
-            at = at[ids[at] == a]
-            graph[i, : len(at)] = at
+        n = len(ids)
+        linked = np.concatenate([*shard["next"], np.zeros(0, np.int64)]).astype(np.int64)
+        at = np.minimum(np.searchsorted(ids, linked), n - 1)
+        here = ids[at] == linked
+        graph = at[here], np.cumsum([0, *here])[np.cumsum([0, *map(len, shard["next"])])]
         entry = int((x @ x.mean(axis=0)).argmax())
         # A pair that meets in several shards counts in the first of them only.
         earlier = {}
@@ -133,16 +160,15 @@ def _searcher(threshold: float):
         met = np.zeros((n, len(earlier)), np.float32)
         for k, members in enumerate(earlier.values()):
             met[members, k] = 1
-        audit, walk = np.arange(0, n, 16), WALK
-        while walk < n:
-            true = near[audit] >= threshold
-            if range_search(near, audit, graph, entry, threshold, walk).sum() >= RECALL * true.sum():
-                break
-            walk *= 2
+        audit, walk, margin = np.arange(0, n, 16), WALK, MARGIN
+        # Cosines right at the threshold can differ in their last digit between the two ways.
+        true = x[audit] @ x.T >= threshold + 1e-9
+        while margin < 2 and (true & ~range_search(x, audit, graph, entry, threshold, walk, margin)).any():
+            walk, margin = walk * 2, margin * 2
         links, group = np.zeros(n, np.int64), np.arange(n)
         for k in range(0, n, 500):
             queries = np.arange(k, min(k + 500, n))
-            found = range_search(near, queries, graph, entry, threshold, walk)
+            found = range_search(x, queries, graph, entry, threshold, walk, margin)
             found[np.arange(len(queries)), queries] = True
             # All that a vector is linked with is one group, named after its smallest id.
             for members in (np.flatnonzero(row) for row in found[found.sum(axis=1) > 1]):
@@ -178,7 +204,7 @@ def near_duplicate_vectors(
     sized = classes.withColumn("room", F.xxhash64("label", F.size("vector")))
 
     largest = sized.groupBy("room", F.size("vector").alias("size")).count().agg(F.max("count")).first()[0] or 0
-    k = min(CENTRES, math.ceil(largest / SHARD))
+    k = 1 if largest <= SHARD else min(CENTRES, math.ceil(largest * OVERLAP / SHARD))
     centres: dict[int, np.ndarray] = {}
     if k > 1:
         share = min(1.0, SAMPLE / sized.count())
