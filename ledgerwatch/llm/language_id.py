@@ -19,23 +19,25 @@ from ledgerwatch.llm.batches import add_columns, slices, text_buffer
 from ledgerwatch.llm.lattice import WordScores, expected_uses, read_pieces, reestimated
 from ledgerwatch.llm.words import find_words
 
-#: About how many labelled documents the piece probabilities are fitted to.
-TRAINING_DOCUMENTS = 20_000
-#: Most languages learned; the most frequent in the training documents.
-LANGUAGES = 256
+#: About how many labelled documents of each language its piece probabilities are fitted to.
+TRAINING_DOCUMENTS = 5_000
 UNKNOWN = "und"
 
 
 def fit_languages(labelled: DataFrame, vocabulary: str, documents: int = TRAINING_DOCUMENTS) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Languages, their log shares, and log piece probabilities with a column for each.
 
-    ``labelled`` has ``id``, ``text`` and a non-null ``lang``. When it has more
-    than ``documents`` rows, those with the smallest id hashes are used.
+    ``labelled`` has ``id``, ``text`` and a non-null ``lang``. Every language in it is
+    learned, at the cost of one number per piece of the vocabulary. From languages
+    with more than ``documents`` rows, about that many, with the smallest id hashes,
+    are used. The languages' shares are those of all rows.
     """
-    total = labelled.count()
-    if total > documents:
-        share = int(documents / total * 2**32)
-        labelled = labelled.filter(F.pmod(F.xxhash64("id"), F.lit(2**32)) < share)
+    sizes = {lang: n for lang, n in labelled.groupBy("lang").count().collect()}
+    langs = sorted(sizes)
+    large = {lang: int(documents / n * 2**32) for lang, n in sizes.items() if n > documents}
+    if large:
+        limit = F.create_map(*[F.lit(x) for pair in large.items() for x in pair])[F.col("lang")]
+        labelled = labelled.filter(F.pmod(F.xxhash64("id"), F.lit(2**32)) < F.coalesce(limit, F.lit(2**32)))
     pieces = read_pieces(vocabulary)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,22 +49,17 @@ def fit_languages(labelled: DataFrame, vocabulary: str, documents: int = TRAININ
                     words = find_words(*text_buffer(rows.column("text")))
                     _, at, n = np.unique(words.hashes, return_index=True, return_counts=True)
                     words.starts, words.ends = words.starts[at], words.ends[at]
-                    old = uses.get(lang, (0, 0))
-                    uses[lang] = old[0] + expected_uses(own, words, n, own.scores), old[1] + rows.num_rows
-        for lang, (found, n) in uses.items():
+                    uses[lang] = uses.get(lang, 0) + expected_uses(own, words, n, own.scores)
+        for lang, found in uses.items():
             used = np.flatnonzero(found)
-            yield pa.RecordBatch.from_pydict(
-                {"lang": [lang] * (len(used) + 1), "piece": [-1, *used.tolist()], "uses": [float(n), *found[used].tolist()]}
-            )
+            yield pa.RecordBatch.from_pydict({"lang": [lang] * len(used), "piece": used, "uses": found[used]})
 
     found = labelled.select("text", "lang").mapInArrow(expect, "lang string, piece bigint, uses double")
     found = found.groupBy("lang", "piece").agg(F.sum("uses").alias("uses"))
-    sizes = found.filter("piece = -1").orderBy(F.desc("uses"), "lang").limit(LANGUAGES).toPandas()
-    langs = sorted(sizes["lang"])
-    share = sizes.set_index("lang")["uses"].reindex(langs).to_numpy(float)
+    share = np.array([sizes[lang] for lang in langs], float)
     uses = np.zeros((pieces.size, len(langs)))
-    rows = found.filter("piece >= 0").filter(F.col("lang").isin(langs)).toPandas() if langs else found.limit(0).toPandas()
-    uses[rows["piece"].astype(int), [langs.index(x) for x in rows["lang"]]] = rows["uses"]
+    rows = found.toPandas()
+    uses[rows["piece"].astype(int), np.searchsorted(np.array(langs, object), rows["lang"].to_numpy(object)).astype(int)] = rows["uses"]
     everywhere = reestimated(uses.sum(axis=1), pieces.scores, 1000) if langs else pieces.scores
     log_p = np.stack([reestimated(uses[:, k], everywhere, 1000) for k in range(len(langs))], axis=1) if langs else uses
     return langs, np.log(share / share.sum()), log_p

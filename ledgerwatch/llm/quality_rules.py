@@ -105,17 +105,25 @@ def log_ratios(texts: DataFrame) -> list[float]:
 
 
 def judge_quality(docs: DataFrame, trusted: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Counts, rule outcome and verdict for every text.
+    """Counts, rule outcome and verdict for every text, as ``judge_by_ratios`` returns them.
 
     ``trusted`` is a condition on ``docs`` that marks the trusted documents.
+    """
+    marked = docs.select(F.col(text_column).alias("text"), F.coalesce(trusted, F.lit(False)).alias("trusted"))
+    return judge_by_ratios(docs, log_ratios(marked), id_column, text_column)
+
+
+def judge_by_ratios(docs: DataFrame, log_ratio: list[float], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Counts, rule outcome and verdict for every text, given the log ratio of each bucket.
+
     Returns ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``
     (lines with a word that equal an earlier one), ``n_repeat_words`` (words inside
     eight-word windows found at least twice in the text), ``base_failed`` (fewer
     than 20 words, or more than 30 % repeated), ``importance`` (mean log ratio per
     n-gram) and ``kept``. A null text has no words, so it fails.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.coalesce(trusted, F.lit(False)).alias("trusted"))
-    ratios = F.array(*[F.lit(x) for x in log_ratios(texts)])
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    ratios = F.array(*[F.lit(x) for x in log_ratio])
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     scored = _measured(texts).withColumn("grams", _grams("hashes"))
     total = F.aggregate("grams", F.lit(0.0), lambda a, bucket: a + F.get(ratios, bucket))

@@ -19,14 +19,11 @@ from ledgerwatch.llm.packing import pack_documents
 from ledgerwatch.llm.page_text import extract_main_text
 from ledgerwatch.llm.piece_codec import code_digests
 from ledgerwatch.llm.quality_model import classify_quality
-from ledgerwatch.llm.quality_rules import judge_quality
+from ledgerwatch.llm.quality_rules import judge_by_ratios, log_ratios
 from ledgerwatch.llm.ranked_search import search_texts
 from ledgerwatch.llm.repeats import repeat_digests
 from ledgerwatch.session import table_path
 
-#: Labelled good documents that define the trusted side of the quality rules; their ids are broadcast.
-TRUSTED_DOCUMENTS = 20_000
-
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -68,11 +65,11 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def judged_documents(spark: SparkSession, root: str) -> DataFrame:
     """Quality rules with the documents labelled good and not toxic as the trusted ones."""
-    labels = _table(spark, root, "labels").filter("quality = 1 and toxic = 0")
-    trusted = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS).select("doc_id").distinct()
+    good = _table(spark, root, "labels").filter("quality = 1 and toxic = 0").select("doc_id").distinct()
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    docs = docs.join(F.broadcast(trusted.withColumn("trusted", F.lit(True))), "doc_id", "left")
-    return judge_quality(docs, F.col("trusted"))
+    # Only the n-gram counts need the labels; the verdicts are given without a join.
+    marked = docs.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    return judge_by_ratios(docs, log_ratios(marked.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))))
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:
