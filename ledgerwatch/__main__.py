@@ -73,6 +73,12 @@ def _sync(spark: SparkSession, args) -> None:
         time.sleep(args.every)
 
 
+def _import(spark: SparkSession, args) -> None:
+    from ledgerwatch.sinks.legacy_import import import_legacy_lake
+
+    print(f"files imported: {import_legacy_lake(spark, args.source, args.lake, args.ledger)}")
+
+
 def _metrics(spark: SparkSession, args) -> None:
     from ledgerwatch.streaming.metrics import MetricsTable
 
@@ -115,6 +121,10 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--every", type=float, help="seconds between runs; without it there is one run")
     s.add_argument("--runs", type=int, help="stop after so many runs; by default never")
     s.add_argument("--pattern", default="*.jsonl", help="files to take; '*.json' for those that detect lands")
+    i = sub.add_parser("import")
+    i.add_argument("--source", required=True, help="an older lake with folders YYYY/MM/DD/HH")
+    i.add_argument("--lake", required=True)
+    i.add_argument("--ledger", required=True, help="folder that records imported files; not that of sync")
     m = sub.add_parser("metrics")
     m.add_argument("--work", required=True, help="the folder given to detect")
     r = sub.add_parser("report")
@@ -126,7 +136,7 @@ def main(argv: list[str] | None = None) -> None:
     from ledgerwatch.session import configure
 
     spark = configure(SparkSession.builder.appName(f"ledgerwatch-{args.command}").getOrCreate())
-    {"detect": _detect, "sync": _sync, "metrics": _metrics, "report": _report}[args.command](spark, args)
+    {"detect": _detect, "sync": _sync, "import": _import, "metrics": _metrics, "report": _report}[args.command](spark, args)
 
 
 if __name__ == "__main__":

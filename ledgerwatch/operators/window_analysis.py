@@ -98,16 +98,15 @@ def alert_drilldown(tx: DataFrame, threshold: float = DEFAULT_THRESHOLD, size: s
                     time_col: str = "arrival") -> DataFrame:
     """The transactions behind every alert, one row per transaction.
 
-    The window total is a window aggregate over (account, window start) on
-    the transactions themselves, so the input is read and decoded once and
-    shuffled once, with no join back to a separately computed alert table.
-    A partition holds one account's traffic in one window.
+    Windows are totalled first, which combines an account's traffic before the
+    shuffle, and the few alerts are joined back to the transactions. Where they are
+    small enough to broadcast, no transaction is shuffled; otherwise an account's busy
+    minute is split like any skewed join key.
     """
-    w = Window.partitionBy("account_id", "window_start")
+    alerts = to_alerts(window_totals(tx, time_col, size), threshold).select("account_id", "window_start", "total_amount")
     keyed = tx.withColumn("window_start", window_of(time_col, size))
-    total = round_cents(F.sum(F.coalesce("amount", F.lit(0.0))).over(w))
-    return keyed.withColumn("_total", total).where(F.col("_total") > F.lit(float(threshold))).select(
-        "account_id", "window_start", to_money(F.col("_total")).alias("total_amount"), "partition", "offset",
+    return keyed.join(alerts, ["account_id", "window_start"]).select(
+        "account_id", "window_start", "total_amount", "partition", "offset",
         "arrival", "transaction_id", "amount", "currency", "merchant_category",
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwatch.operators import alerts as al
 from ledgerwatch.operators import reports as rp
 from ledgerwatch.schemas import STORED_ALERT
-from ledgerwatch.session import configure
+from ledgerwatch.session import configure, work_dir
 from ledgerwatch.sources.tables import read_table
 
 ALERT_TABLE = "alert_rows"
@@ -19,9 +19,17 @@ def stored_alerts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, ALERT_TABLE, STORED_ALERT)
 
 
-def conform_alerts(spark: SparkSession, root: str, on_error: str = "quarantine") -> DataFrame:
-    """Stored alerts that meet the table contract, with a stable ``alert_id``."""
-    accepted, _ = al.conform_alerts(stored_alerts(spark, root), on_error=on_error)
+def conform_alerts(spark: SparkSession, root: str, on_error: str = "fail", rejects: str | None = None) -> DataFrame:
+    """Stored alerts that meet the table contract, with a stable ``alert_id``.
+
+    The first violation stops the job. With ``on_error="quarantine"`` violating rows are
+    appended to the folder ``rejects`` instead, each with the rule it breaks.
+    """
+    if on_error == "quarantine" and rejects is None:
+        raise ValueError("quarantine needs a folder for the rejected alerts")
+    accepted, rejected = al.conform_alerts(stored_alerts(spark, root), on_error=on_error)
+    if rejected is not None:
+        rejected.write.mode("append").parquet(rejects)
     return accepted
 
 
@@ -58,9 +66,16 @@ def approx_accounts_flagged_by_hour(spark: SparkSession, root: str) -> DataFrame
 
 
 def hourly_dashboard_job(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
-    """Dashboard rows for the reporting hour, in order of exposure, with display text."""
-    rows, _ = rp.hourly_dashboard(stored_alerts(spark, root), as_of)
-    return rows
+    """Dashboard rows for the reporting hour, in order of exposure, with display text.
+
+    The report is kept under a new work folder: ``accounts`` holds these rows and
+    ``headline`` the one row of totals above them.
+    """
+    report = work_dir(spark, "dashboard")
+    rows, totals = rp.hourly_dashboard(stored_alerts(spark, root), as_of)
+    rows.write.parquet(f"{report}/accounts")
+    totals.write.parquet(f"{report}/headline")
+    return rp.by_exposure(spark.read.schema(rows.schema).parquet(f"{report}/accounts"))
 
 
 def headline_totals(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
@@ -76,7 +91,6 @@ def alert_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_store_export(spark: SparkSession, root: str) -> DataFrame:
     """Copy the alert table into a Parquet table partitioned by detection date; return it read back."""
-    from ledgerwatch.session import work_dir
     from ledgerwatch.sinks.export import export_alerts, read_export
 
     target = f"{work_dir(spark, 'alert-export')}/alerts"

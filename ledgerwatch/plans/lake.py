@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators import lake as lk, velocity
-from ledgerwatch.schemas import LAKE_ROW, STORED_ALERT
-from ledgerwatch.session import configure
+from ledgerwatch.schemas import ALERT_COLUMNS, LAKE_ROW, STORED_ALERT
+from ledgerwatch.session import configure, work_dir
+from ledgerwatch.sinks.alert_store import AlertStore
 from ledgerwatch.sources.tables import read_table
 
 LAKE_TABLE = "lake_transactions"
@@ -32,9 +33,19 @@ def lake_ingest_lag(spark: SparkSession, root: str) -> DataFrame:
     return lk.ingest_lag(lake_rows(spark, root))
 
 
-def lake_alert_backfill(spark: SparkSession, root: str) -> DataFrame:
-    """Threshold alerts rebuilt from the lake on transaction time."""
-    return lk.backfill_alerts(lake_rows(spark, root))
+def lake_alert_backfill(spark: SparkSession, root: str, store: AlertStore | None = None) -> DataFrame:
+    """Threshold alerts rebuilt from the lake on transaction time and added to ``store``.
+
+    Windows that the store holds already are not stored again. Without a store the
+    alerts start a new one. All rebuilt alerts are returned, stored now or before.
+    """
+    alerts = lk.backfill_alerts(lake_rows(spark, root))
+    if store is not None:
+        store.append(alerts)
+        return alerts
+    store = AlertStore(spark, work_dir(spark, "backfill"))
+    store.append(alerts)
+    return store.read().select(*ALERT_COLUMNS)
 
 
 def keyed_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ledgerwatch.operators import window_analysis as wa
 from ledgerwatch.operators.detect import DEFAULT_THRESHOLD, detect_alerts, window_totals as totals_of
 from ledgerwatch.operators.reports import account_summary, by_exposure, current_hour
 from ledgerwatch.schemas import MESSAGE
-from ledgerwatch.session import configure
+from ledgerwatch.session import configure, work_dir
 from ledgerwatch.sources.tables import read_table
 
 TOPIC_TABLE = "tx_messages"
@@ -32,9 +32,16 @@ def decode_transactions(spark: SparkSession, root: str) -> DataFrame:
     return accepted_transactions(spark, root).select(*dec.DECODED_COLUMNS)
 
 
-def quarantine_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Every rejected message with its reason and raw bytes."""
-    return dec.rejected(dec.classify_messages(messages(spark, root)))
+def quarantine_messages(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Every rejected message with its reason and raw bytes, written to the quarantine table ``table``.
+
+    Without a name the table gets a new work folder. Jobs that don't ask for a
+    quarantine stop at the first rejected message (see ``operators.decode``).
+    """
+    rejected = dec.rejected(dec.classify_messages(messages(spark, root)))
+    table = table or work_dir(spark, "quarantine")
+    rejected.write.mode("overwrite").parquet(table)
+    return spark.read.schema(rejected.schema).parquet(table)
 
 
 def payload_rejects_by_hour(spark: SparkSession, root: str) -> DataFrame:

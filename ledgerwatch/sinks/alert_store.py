@@ -82,20 +82,24 @@ class AlertStore:
         accepted, rejected = conform_alerts(alerts.select(*ALERT_COLUMNS), self.on_error)
         if rejected is not None:
             rejected.write.mode("append").parquet(self.rejected_path)
-        alerts = accepted.select(*ALERT_COLUMNS)
-        for attempt in range(retries + 1):
-            try:
-                stored = self.read()
-                new = unseen_alerts(alerts, stored)
-                metrics = Observation(f"alert_append_{uuid.uuid4().hex[:8]}")
-                staged = with_new_ids(new, stored).observe(metrics, F.count(F.lit(1)).alias("rows"))
-                staged.write.mode("append").parquet(self.path)
-                return int(metrics.get.get("rows", 0))
-            except Exception:
-                if attempt == retries:
-                    raise
-                time.sleep(min(2 ** attempt, 30))
-        return 0
+        # An append reads its alerts several times; their source is read once.
+        alerts = accepted.select(*ALERT_COLUMNS).persist()
+        try:
+            for attempt in range(retries + 1):
+                try:
+                    stored = self.read()
+                    new = unseen_alerts(alerts, stored)
+                    metrics = Observation(f"alert_append_{uuid.uuid4().hex[:8]}")
+                    staged = with_new_ids(new, stored).observe(metrics, F.count(F.lit(1)).alias("rows"))
+                    staged.write.mode("append").parquet(self.path)
+                    return int(metrics.get.get("rows", 0))
+                except Exception:
+                    if attempt == retries:
+                        raise
+                    time.sleep(min(2 ** attempt, 30))
+            return 0
+        finally:
+            alerts.unpersist()
 
     def merge(self, computed: DataFrame) -> None:
         """Upsert computed alerts (see :func:`ledgerwatch.operators.alerts.merge_alerts`) as a new version."""

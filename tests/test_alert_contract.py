@@ -109,3 +109,32 @@ def test_store_quarantines_alerts_that_break_the_contract(spark):
     assert rules == ["account_id_too_long", "total_amount_out_of_range"]
     with pytest.raises(Exception):
         AlertStore(spark, work_dir(spark, "test-store-fail")).append(alerts)
+
+
+def test_job_stops_at_a_violation_or_reports_it(spark, tmp_path):
+    from ledgerwatch.plans.alert_store import conform_alerts
+
+    root, rejects = str(tmp_path), str(tmp_path / "rejects")
+    spark.createDataFrame([(1, "A", D("1.00"), 1, W0, W1, W1), (2, None, D("1.00"), 1, W0, W1, W1)],
+                          STORED_ALERT).write.parquet(f"{root}/alert_rows.parquet")
+    with pytest.raises(Exception, match="contract"):
+        conform_alerts(spark, root).collect()
+    with pytest.raises(ValueError):
+        conform_alerts(spark, root, "quarantine")
+    assert [r["id"] for r in conform_alerts(spark, root, "quarantine", rejects).collect()] == [1]
+    assert [(r["id"], r["rule"]) for r in spark.read.parquet(rejects).collect()] == [(2, "account_id_null")]
+
+
+def test_backfill_stores_only_new_windows(spark, tmp_path):
+    from ledgerwatch.plans.lake import lake_alert_backfill
+    from ledgerwatch.schemas import LAKE_ROW
+
+    root = str(tmp_path)
+    spark.createDataFrame([
+        ("t1", "A", 20000.0, "MYR", "retail", W0, 2026, 3, 2, 10), ("t2", "B", 30000.0, "MYR", "retail", W0, 2026, 3, 2, 10),
+    ], LAKE_ROW).write.parquet(f"{root}/lake_transactions.parquet")
+    store = AlertStore(spark, work_dir(spark, "test-backfill"))
+    store.seed(spark.createDataFrame([(10, "A", D("20000.00"), 1, W0, W1, W1)], STORED_ALERT))
+    for _ in range(2):
+        assert sorted(r["account_id"] for r in lake_alert_backfill(spark, root, store).collect()) == ["A", "B"]
+        assert sorted((r["id"], r["account_id"]) for r in store.read().collect()) == [(10, "A"), (11, "B")]
