@@ -59,14 +59,20 @@ def anchors(data: np.ndarray, offsets: np.ndarray, sums: np.ndarray) -> tuple[np
 
 
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size and digest of every text, the anchors in it, each once, and those that it holds more than once."""
     for batch in batches:
         for part in slices(batch, "text"):
             data, offsets = text_buffer(part.column("text"))
             found, text, *_ = anchors(data, offsets, prefix_sums(data))
             raw = data.tobytes()
             digest = [hashlib.sha256(raw[a:b]).hexdigest() for a, b in zip(offsets[:-1], offsets[1:])]
-            keys = long_lists(found.view(np.int64), np.searchsorted(text, np.arange(len(offsets))))
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(offsets)), pa.array(digest, pa.string()), keys], ["id", "n_bytes", "sha256", "keys"])
+            order = np.lexsort((found, text))
+            found, text = found[order], text[order]
+            new = (np.diff(found, prepend=U(0)) != 0) | (np.diff(text, prepend=-1) != 0)
+            first = np.flatnonzero(new)
+            often = first[np.diff(np.append(first, len(found))) > 1]
+            keys, again = (long_lists(found[at].view(np.int64), np.searchsorted(text[at], np.arange(len(offsets)))) for at in (first, often))
+            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(offsets)), pa.array(digest, pa.string()), keys, again], ["id", "n_bytes", "sha256", "keys", "again"])
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,10 +201,13 @@ def repeated_strings(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``docs`` has ``id`` bigint and ``text``. The second table has ``id``, ``text``
     and ``spans``, an array of (low, high): first and last start of repeated strings.
     """
-    marked = staged(docs.mapInArrow(_mark, "id bigint, n_bytes bigint, sha256 string, keys array<bigint>"), "anchors")
-    keys = marked.select("id", F.explode("keys").alias("key"))
-    repeated = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    wanted = keys.join(repeated, "key").groupBy("id").agg(F.collect_set("key").alias("keys"))
+    marked = staged(docs.mapInArrow(_mark, "id bigint, n_bytes bigint, sha256 string, keys array<bigint>, again array<bigint>"), "anchors")
+    # A text counts twice at most for an anchor, however often it repeats it.
+    counted = marked.select(F.explode(F.concat("keys", "again")).alias("key")).groupBy("key").agg(F.count("*").alias("n"))
+    # As a table of its own, it leaves Spark free to split the texts that share one anchor.
+    repeated = staged(counted.filter("n > 1").select("key"), "repeated")
+    wanted = marked.select("id", F.explode("keys").alias("key")).join(repeated, "key", "left_semi")
+    wanted = wanted.groupBy("id").agg(F.collect_list("key").alias("keys"))
     texts = staged(docs.join(wanted, "id").select("id", "text", "keys"), "texts")
 
     kind = "id bigint, core bigint, whole bigint, anchor bigint, near bigint, far bigint, low bigint, high bigint"
