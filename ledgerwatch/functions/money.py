@@ -1,6 +1,7 @@
 """Money arithmetic with the detector's rounding rule."""
 
 from pyspark.sql import Column, functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerwatch.schemas import MONEY
 
@@ -16,6 +17,6 @@ def round_cents(x: Column) -> Column:
     return F.floor(x * F.lit(100.0) + F.lit(0.5)) / F.lit(100.0)
 
 
-def to_money(x: Column) -> Column:
-    """A double already at cents as ``decimal(12,2)``; null when it does not fit."""
-    return x.try_cast(MONEY)
+def to_money(x: Column, money: DecimalType = MONEY) -> Column:
+    """A double already at cents as a decimal; null when it does not fit."""
+    return x.try_cast(money)

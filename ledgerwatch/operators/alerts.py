@@ -11,6 +11,7 @@ is combined map-side like any other key.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerwatch.operators.ids import assign_ids
 from ledgerwatch.schemas import ALERT_COLUMNS, ALERT_KEY, MONEY, STORED_ALERT_COLUMNS
@@ -18,13 +19,13 @@ from ledgerwatch.schemas import ALERT_COLUMNS, ALERT_KEY, MONEY, STORED_ALERT_CO
 ACCOUNT_MAX_CHARS = 20
 
 
-def contract_rules() -> list[tuple[str, Column]]:
+def contract_rules(money: DecimalType = MONEY) -> list[tuple[str, Column]]:
     """Rules of the alert table, checked in this order: (name, broken when)."""
     return [
         ("account_id_null", F.col("account_id").isNull()),
         ("account_id_too_long", F.length("account_id") > ACCOUNT_MAX_CHARS),
         ("total_amount_null", F.col("total_amount").isNull()),
-        ("total_amount_out_of_range", F.col("total_amount").try_cast(MONEY).isNull()),
+        ("total_amount_out_of_range", F.col("total_amount").try_cast(money).isNull()),
         ("transaction_count_null", F.col("transaction_count").isNull()),
         ("window_start_null", F.col("window_start").isNull()),
         ("window_end_null", F.col("window_end").isNull()),
@@ -48,24 +49,24 @@ def alert_identity(account: Column, start: Column, end: Column) -> Column:
     return F.sha2(text, 256)
 
 
-def _broken_rule() -> Column:
+def _broken_rule(money: DecimalType) -> Column:
     expr = F.lit(None).cast("string")
-    for name, broken in reversed(contract_rules()):
+    for name, broken in reversed(contract_rules(money)):
         expr = F.when(F.coalesce(broken, F.lit(False)), F.lit(name)).otherwise(expr)
     return expr
 
 
-def conform_alerts(alerts: DataFrame, on_error: str = "fail") -> tuple[DataFrame, DataFrame | None]:
+def conform_alerts(alerts: DataFrame, on_error: str = "fail", money: DecimalType = MONEY) -> tuple[DataFrame, DataFrame | None]:
     """Check alerts against the table contract and add ``alert_id``.
 
     Returns ``(accepted, rejected)``. Accepted rows keep their columns, with a
     missing ``detected_at`` set to ``window_end`` and ``total_amount`` as
-    ``decimal(12,2)``. With ``on_error="fail"`` (the default) the job stops
+    ``money``. With ``on_error="fail"`` (the default) the job stops
     at the first violation and ``rejected`` is ``None``; with
     ``"quarantine"`` violating rows are returned in ``rejected`` with a
     ``rule`` column naming the first rule they break.
     """
-    checked = alerts.withColumn("rule", _broken_rule())
+    checked = alerts.withColumn("rule", _broken_rule(money))
     if on_error == "fail":
         checked = checked.where(
             F.when(
@@ -84,7 +85,7 @@ def conform_alerts(alerts: DataFrame, on_error: str = "fail") -> tuple[DataFrame
         *lead,
         alert_identity(F.col("account_id"), F.col("window_start"), F.col("window_end")).alias("alert_id"),
         "account_id",
-        F.col("total_amount").try_cast(MONEY).alias("total_amount"),
+        F.col("total_amount").try_cast(money).alias("total_amount"),
         F.col("transaction_count").cast("int").alias("transaction_count"),
         "window_start",
         "window_end",
@@ -135,6 +136,7 @@ def merge_alerts(stored: DataFrame, computed: DataFrame) -> DataFrame:
     windows stay as they are. Running the merge again changes nothing.
     """
     base = first_copies(stored).drop("copies")
+    money = stored.schema["total_amount"].dataType
     c = computed.select(
         *ALERT_KEY,
         F.col("total_amount").alias("_c_total"),
@@ -144,7 +146,7 @@ def merge_alerts(stored: DataFrame, computed: DataFrame) -> DataFrame:
     kept = joined.where(F.col("id").isNotNull()).select(
         "id",
         "account_id",
-        F.coalesce("_c_total", "total_amount").cast(MONEY).alias("total_amount"),
+        F.coalesce("_c_total", "total_amount").cast(money).alias("total_amount"),
         F.coalesce("_c_count", "transaction_count").cast("int").alias("transaction_count"),
         "window_start",
         "window_end",
@@ -152,7 +154,7 @@ def merge_alerts(stored: DataFrame, computed: DataFrame) -> DataFrame:
     )
     inserted = joined.where(F.col("id").isNull()).select(
         "account_id",
-        F.col("_c_total").cast(MONEY).alias("total_amount"),
+        F.col("_c_total").cast(money).alias("total_amount"),
         F.col("_c_count").cast("int").alias("transaction_count"),
         "window_start",
         "window_end",

@@ -11,8 +11,10 @@ refund or a small amount can move a total either way.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerwatch.functions.money import round_cents, to_money
+from ledgerwatch.schemas import MONEY
 
 DEFAULT_WINDOW = "1 minute"
 DEFAULT_THRESHOLD = 10_000.0
@@ -50,17 +52,17 @@ def window_totals(
     )
 
 
-def to_alerts(totals: DataFrame, threshold: float = DEFAULT_THRESHOLD, keep: list[str] | None = None) -> DataFrame:
+def to_alerts(totals: DataFrame, threshold: float = DEFAULT_THRESHOLD, keep: list[str] | None = None, money: DecimalType = MONEY) -> DataFrame:
     """Alerts from window totals: rounded total strictly above ``threshold``.
 
     ``total_amount`` is the total rounded to cents (see
-    :func:`ledgerwatch.functions.round_cents`) as ``decimal(12,2)``;
+    :func:`ledgerwatch.functions.round_cents`) as ``money``, null when it does not fit;
     ``detected_at`` is the window end, so a replay gives the same alerts.
     """
     rounded = round_cents(F.col("amount_sum"))
     return totals.where(rounded > F.lit(float(threshold))).select(
         "account_id",
-        to_money(rounded).alias("total_amount"),
+        to_money(rounded, money).alias("total_amount"),
         F.col("transaction_count").cast("int").alias("transaction_count"),
         "window_start",
         "window_end",

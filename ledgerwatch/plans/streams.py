@@ -11,13 +11,12 @@ what it wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerwatch.operators.decode import accepted, classify_messages
-from ledgerwatch.schemas import ALERT_COLUMNS, MESSAGE
+from ledgerwatch.schemas import ALERT_COLUMNS, MESSAGE, MONEY_SUM
 from ledgerwatch.session import configure, table_path, work_dir
 from ledgerwatch.sinks.alert_store import AlertStore
 from ledgerwatch.sinks.lake import read_lake
@@ -26,9 +25,9 @@ from ledgerwatch.sources.topic import stream_topic_files
 from ledgerwatch.streaming import detector as det
 from ledgerwatch.streaming.exposure import exposure_query, read_summary
 from ledgerwatch.streaming.metrics import LateRows, MeteredStore, MetricsTable, message_counts_query
-from ledgerwatch.streaming.processing_time import processing_time_alerts
+from ledgerwatch.streaming.processing_time import processing_time_alerts, wait_until_closed
 from ledgerwatch.streaming.runner import (
-    MetricTotals, flush_windows, latest_event_time, parse_progress_time, run_to_end, with_state_partitions,
+    MetricTotals, flush_windows, run_to_end, with_state_partitions,
 )
 from ledgerwatch.streaming.topic_copies import bronze_query, lake_rows_query, partition_counts_query
 
@@ -247,7 +246,7 @@ def stream_alerts_processing_time(spark: SparkSession, root: str, size: str = "1
                                   timeout_seconds: float = 600.0) -> DataFrame:
     """Alerts on windows of processing time, closed by heartbeats; returns the alerts of the run."""
     work, topic = _start(spark, root, "processing-time")
-    store = AlertStore(spark, f"{work}/alerts")
+    store = AlertStore(spark, f"{work}/alerts", money=MONEY_SUM)
     query = (
         processing_time_alerts(stream_topic_files(spark, topic), size=size)
         .writeStream.outputMode("append")
@@ -256,25 +255,7 @@ def stream_alerts_processing_time(spark: SparkSession, root: str, size: str = "1
         .start()
     )
     try:
-        query.processAllAvailable()
-        # Everything present has been read and stamped; wait until the
-        # watermark passes the end of the window of the latest stamp, so every
-        # window holding topic rows has closed and been stored.
-        last = latest_event_time(query)
-        if last is not None:
-            seconds = det.window_seconds(size)
-            epoch = int(last.replace(tzinfo=dt.timezone.utc).timestamp())
-            window_end = dt.datetime.fromtimestamp((epoch // seconds + 1) * seconds, dt.timezone.utc).replace(tzinfo=None)
-            deadline = time.time() + timeout_seconds
-            while time.time() < deadline:
-                progress = query.lastProgress
-                mark = (progress.eventTime or {}).get("watermark") if progress else None
-                if mark and parse_progress_time(mark) >= window_end:
-                    query.processAllAvailable()
-                    break
-                time.sleep(1.0)
-            else:
-                raise TimeoutError(f"windows up to {window_end} were still open after {timeout_seconds:g} s")
+        wait_until_closed(query, size, timeout_seconds)
     finally:
         query.stop()
     return store.read().select(*ALERT_COLUMNS)

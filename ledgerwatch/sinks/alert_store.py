@@ -18,10 +18,11 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from ledgerwatch import fs
 from ledgerwatch.operators.alerts import conform_alerts, merge_alerts, unseen_alerts, with_new_ids
-from ledgerwatch.schemas import ALERT_COLUMNS, STORED_ALERT, STORED_ALERT_COLUMNS
+from ledgerwatch.schemas import ALERT_COLUMNS, MONEY, STORED_ALERT, STORED_ALERT_COLUMNS
 from ledgerwatch.session import empty_frame
 
 DEFAULT_RETRIES = 3
@@ -35,12 +36,15 @@ class AlertStore:
     readers take the highest pointer. Appends add files to the current
     version; a merge writes a whole new version and then adds its pointer,
     so readers switch from the old table to the new one in one step.
+    ``money`` is the type of ``total_amount``; always open a store with its own.
     """
 
-    def __init__(self, spark: SparkSession, root: str, on_error: str = "fail"):
+    def __init__(self, spark: SparkSession, root: str, on_error: str = "fail", money: DecimalType = MONEY):
         self.spark = spark
         self.root = root.rstrip("/")
         self.on_error = on_error
+        self.money = money
+        self.schema = StructType([StructField(f.name, money) if f.name == "total_amount" else f for f in STORED_ALERT])
 
     def version(self) -> int:
         names = fs.list_names(self.spark, self.root)
@@ -55,8 +59,8 @@ class AlertStore:
     def read(self) -> DataFrame:
         path = self.path
         if not fs.exists(self.spark, path):
-            return empty_frame(self.spark, STORED_ALERT)
-        return self.spark.read.schema(STORED_ALERT).parquet(path)
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(path)
 
     def _publish(self, version: int) -> None:
         fs.write_text(self.spark, f"{self.root}/_version={version}", "")
@@ -79,7 +83,7 @@ class AlertStore:
         violation stops the write; with ``on_error="quarantine"`` violating
         alerts go to :attr:`rejected_path` instead.
         """
-        accepted, rejected = conform_alerts(alerts.select(*ALERT_COLUMNS), self.on_error)
+        accepted, rejected = conform_alerts(alerts.select(*ALERT_COLUMNS), self.on_error, self.money)
         if rejected is not None:
             rejected.write.mode("append").parquet(self.rejected_path)
         # An append reads its alerts several times; their source is read once.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators.decode import decode_transactions
 from ledgerwatch.operators.detect import detect_alerts
-from ledgerwatch.plans.streams import run_detector
+from ledgerwatch.plans.streams import run_detector, stream_alerts_processing_time
 from ledgerwatch.session import work_dir
 from ledgerwatch.sinks.alert_store import AlertStore
 from ledgerwatch.sources.topic import stream_topic_files
@@ -102,6 +102,16 @@ def test_processing_time_window_closes_while_idle(spark):
     assert len(rows) == 1 and rows[0]["account_id"] == "ACC-1" and float(rows[0]["total_amount"]) == 20000.0
 
 
+def test_processing_time_backlog_beyond_the_usual_total(spark):
+    # Made-up amounts: read at once, they add up to more than decimal(12,2) holds.
+    root = work_dir(spark, "test-backlog")
+    items = [("2026-02-21 10:00:00", payload("ACC-1", 9e9)), ("2026-02-21 11:00:00", payload("ACC-1", 9e9)),
+             ("2026-02-21 12:00:00", payload("ACC-2", 5.0))]
+    timed_messages(spark, items).coalesce(1).write.parquet(f"{root}/tx_messages.parquet")
+    rows = stream_alerts_processing_time(spark, root, size="2 seconds").collect()
+    assert [(r["account_id"], str(r["total_amount"]), r["transaction_count"]) for r in rows] == [("ACC-1", "18000000000.00", 2)]
+
+
 def test_landing_branch_writes_every_accepted_row_with_nulls(spark):
     work = work_dir(spark, "test-landing-sink")
     source = f"{work}/topic"
