@@ -20,6 +20,8 @@ BUCKETS = 1 << 14
 #: Mean log-likelihood ratio per n-gram below which a text is unlike the trusted ones.
 THRESHOLD = -0.1
 WINDOW = 8
+#: Bits of the map that tells most untrusted documents apart; 64 of them make a row.
+MAP_BITS = 1 << 25
 
 
 def _size(items: str | Column) -> Column:
@@ -87,6 +89,27 @@ def _grams(hashes: str) -> Column:
     return F.concat(single, pairs)
 
 
+def split_by_map(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Documents that may be among ``ids``, and those that surely are not, without a shuffle of ``docs``.
+
+    Hashed ids set bits of a map, which is broadcast. Its size is bounded, so the more
+    ids there are, the more other documents may be among them.
+    """
+    placed = lambda rows: rows.withColumn("_bit", F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(MAP_BITS)))
+    row, place = F.shiftright("_bit", 6), (F.col("_bit") % 64).cast("int")
+    bits = placed(ids).select(row.alias("_row"), place.alias("_place")).groupBy("_row").agg(F.expr("bit_or(shiftleft(1L, _place))").alias("_bits"))
+    found = placed(docs).withColumn("_row", row).join(F.broadcast(bits), "_row", "left")
+    maybe = F.coalesce(F.getbit("_bits", place), F.lit(0)) == 1
+    return found.where(maybe).select(*docs.columns), found.where(~maybe).select(*docs.columns)
+
+
+def mark_trusted(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``text`` and ``trusted`` of every document; ``ids`` has each trusted ``doc_id`` once."""
+    maybe, others = split_by_map(docs, ids)
+    joined = maybe.join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    return joined.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")).union(others.select("text", F.lit(False)))
+
+
 def log_ratios(texts: DataFrame) -> list[float]:
     """Per bucket the log of its probability in trusted texts over that in all texts.
 

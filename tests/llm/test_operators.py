@@ -184,6 +184,15 @@ def test_plan_is_near_the_lower_bound():
     assert sum(n for _, n in chosen) <= 1.005 * (counts * np.arange(257)).sum() / 256 + 1
 
 
+def test_few_untrusted_texts_are_joined_with_labels(spark):
+    docs = spark.range(3000).selectExpr("nullif(id, 7) AS doc_id", "string(id) AS text").union(spark.createDataFrame([(9, "9")] * 2, "doc_id bigint, text string"))
+    ids = spark.range(0, 3500, 3).withColumnRenamed("id", "doc_id")
+    maybe, others = quality_rules.split_by_map(docs, ids)
+    assert maybe.count() < 1100 and maybe.count() + others.count() == 3002
+    marked = Counter(map(tuple, quality_rules.mark_trusted(docs, ids).collect()))
+    assert marked == Counter([(str(i), i % 3 == 0) for i in range(3000)] + [("9", True)] * 2)
+
+
 def test_quality_rules_count_as_written(docs, texts):
     got = {r.doc_id: r for r in quality_rules.judge_quality(docs, F.col("doc_id") % 2 == 0).collect()}
     for i, t in texts:
