@@ -17,6 +17,9 @@ from ledgerwatch.llm.queries import tokenizer_file
 from ledgerwatch.llm.repeats import without_repeats
 from ledgerwatch.session import table_path
 
+#: Bytes of a repeated passage. Fifty words of English take more, nearly always.
+PASSAGE = 240
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
@@ -35,7 +38,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def no_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur more than once out of the texts."""
-    return without_repeats(docs)
+    return without_repeats(docs, length=PASSAGE)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerwatch.llm import embedding_links, near_text, packing, page_text, quality_model, quality_rules, repeats
 from ledgerwatch.llm.byte_codec import ByteCodec
 from ledgerwatch.llm.language_id import identify_languages, keep_identified
@@ -121,6 +122,17 @@ def test_repeats_equal_a_count_of_all_strings(docs, texts, monkeypatch):
     assert shorter.filter("text is null").count() == 1
 
 
+def test_passages_of_fifty_words_are_cut_by_the_pipeline(spark):
+    # Made-up words: one passage of 51 of them, shorter than 400 bytes, stands in two texts.
+    rng = random.Random(5)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(n))
+    passage, rest = words(51), [words(80) for _ in range(5)]
+    texts = [f"{rest[0]} {passage} {rest[1]}", f"{rest[2]} {passage} {rest[3]}", rest[4]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = dict(corpus_pipeline.no_repeats(spark, docs, "").collect())
+    assert got == {0: rest[0] + rest[1], 1: rest[2] + rest[3], 2: rest[4]}
+
+
 def test_suffix_groups_find_equal_strings():
     rng = np.random.default_rng(2)
     data = np.tile(rng.integers(97, 99, 30, dtype=np.uint8), 60)
